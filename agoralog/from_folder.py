@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agoralog.operators import metrics, quality, sequence
+from pyspark.sql import functions as F
+
+from agoralog.operators import activity, approx, audit, graph, integrity, metrics, prepare, quality, sequence
 from agoralog.plans.periods import observed_period
 from agoralog.schemas import LOG_COLUMNS
 from agoralog.sources.tables import forum_tables
@@ -104,3 +106,167 @@ def check_login_required(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_logs(spark: SparkSession, folder: str) -> DataFrame:
     t = forum_tables(spark, folder)
     return quality.quarantine_logs(t.logs).rejected.select(*LOG_COLUMNS, "violations")
+
+
+def filter_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful topic creations, the selection the reporting job uses most."""
+    t = forum_tables(spark, folder)
+    return prepare.filter_events(t.logs, types=["create_topic"], response="success")
+
+
+def normalize_users(spark: SparkSession, folder: str) -> DataFrame:
+    return prepare.normalize_users(forum_tables(spark, folder).users)
+
+
+def derive_object_type(spark: SparkSession, folder: str) -> DataFrame:
+    return prepare.derive_object_type(forum_tables(spark, folder).logs)
+
+
+def attach_users(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return prepare.attach_users(t.logs, t.users)
+
+
+def busiest_registration_day(logs: DataFrame):
+    """The day with the most registration events (earliest on ties), for cohort follow-up."""
+    row = (
+        logs.filter((F.col("event_type") == "registration") & F.col("log_time").isNotNull())
+        .groupBy(F.to_date("log_time").alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.col("n").desc(), F.col("day").asc())
+        .first()
+    )
+    return None if row is None else row["day"]
+
+
+def cohort_events(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    day = busiest_registration_day(t.logs)
+    if day is None:
+        return t.logs.select(*LOG_COLUMNS).limit(0)
+    return prepare.cohort_events(t.logs, day)
+
+
+def extract_logs(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    start, end = observed_period(t.logs)
+    return prepare.extract_logs(t.logs, t.users, start, end)
+
+
+def dedupe_logs(spark: SparkSession, folder: str) -> DataFrame:
+    return prepare.dedupe_logs(forum_tables(spark, folder).logs)
+
+
+def user_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.user_timeline(forum_tables(spark, folder).logs)
+
+
+def error_events(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    start, end = observed_period(t.logs)
+    return audit.error_events(t.logs, start, end)
+
+
+def object_history(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.object_history(forum_tables(spark, folder).logs, "topic")
+
+
+def latest_first_visits(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.latest_first_visits(forum_tables(spark, folder).logs, 100)
+
+
+def latest_events_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.latest_events_by_type(forum_tables(spark, folder).logs, 10)
+
+
+def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.check_primary_key(forum_tables(spark, folder).logs)
+
+
+def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return integrity.check_foreign_key(t.logs, t.users, t.topics, t.messages)
+
+
+def check_formats(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return integrity.check_formats(t.logs, t.users, t.topics, t.messages)
+
+
+def check_quotas(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    start, end = observed_period(t.logs)
+    return quality.check_quotas(t.logs, t.users, start, end)
+
+
+def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    start, end = observed_period(t.logs)
+    return activity.daily_active_users(t.logs, t.users, start, end)
+
+
+def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return activity.user_activity_summary(t.logs, t.users)
+
+
+def topic_activity(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return activity.topic_activity(t.topics, t.logs, t.users, t.messages)
+
+
+def top_topics_daily(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return activity.top_topics_daily(t.logs, t.users, 10)
+
+
+def retention_curve(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return activity.retention_curve(t.logs, t.users)
+
+
+def registration_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return activity.registration_funnel(t.logs, t.users)
+
+
+def hourly_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return activity.hourly_event_counts(t.logs, t.users)
+
+
+def error_rate_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return activity.error_rate_by_type(t.logs, t.users)
+
+
+def deleted_topic_activity(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return activity.deleted_topic_activity(t.logs, t.users, t.messages)
+
+
+def peak_concurrent_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.peak_concurrent_sessions(forum_tables(spark, folder).logs)
+
+
+def monthly_metrics_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return activity.monthly_metrics_rollup(t.logs, t.users)
+
+
+def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return approx.approx_daily_active_users(t.logs, t.users)
+
+
+def approx_session_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_session_percentiles(forum_tables(spark, folder).logs)
+
+
+def approx_top_topics(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return approx.approx_top_topics(t.logs, t.users)
+
+
+def co_participation_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.co_participation_components(forum_tables(spark, folder).messages)

@@ -295,3 +295,57 @@ SELECT user_id, event_type, object_type, object_id, server_response, response_de
        log_time, loaded_at, username
 FROM v"""
 )
+
+
+# Per-day data requirements: at least this many events of every type, at
+# least this many refused anonymous topic creations, and an anonymous share
+# of messages within this range (percent).
+MIN_EVENTS_PER_TYPE = 5
+MIN_REFUSED_ANON_TOPICS = 2
+MESSAGE_SPLIT_PCT = (35.0, 65.0)
+
+
+def check_quotas(logs: DataFrame, users: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """``(day, check_name, observed)`` for every day of the period and requirement it misses.
+
+    Events are stage-1 rows (one per key) dated in the period. A day without
+    events misses every requirement.
+    """
+    from agoralog.functions.columns import day_spine, percent
+
+    rows = with_usernames(keyed_events(logs, start, end), users).filter(
+        (F.col("_day") >= F.lit(start)) & (F.col("_day") <= F.lit(end))
+    )
+    et = F.col("event_type")
+    aggs = [F.count_if(et == name).alias(f"min_{name}") for name in EVENT_TYPES]
+    aggs += [
+        F.count_if((et == "create_topic") & (F.col("server_response") == "error") & F.col("username").isNull()).alias(
+            "min_refused_anon_topics"
+        ),
+        F.count_if(et == "write_message").alias("_messages"),
+        F.count_if((et == "write_message") & F.col("username").isNull()).alias("_anon"),
+    ]
+    per_day = rows.groupBy(F.col("_day").alias("day")).agg(*aggs)
+    spine = logs.sparkSession.range(1).select(day_spine(start, end).alias("day"))
+    m = spine.join(per_day, "day", "left")
+    checks = []
+    for name in EVENT_TYPES:
+        observed = F.coalesce(F.col(f"min_{name}"), F.lit(0)).cast("double")
+        checks.append((f"min_{name}", observed, observed < MIN_EVENTS_PER_TYPE))
+    refused = F.coalesce(F.col("min_refused_anon_topics"), F.lit(0)).cast("double")
+    checks.append(("min_refused_anon_topics", refused, refused < MIN_REFUSED_ANON_TOPICS))
+    share = percent(F.coalesce(F.col("_anon"), F.lit(0)), F.coalesce(F.col("_messages"), F.lit(0)))
+    lo, hi = MESSAGE_SPLIT_PCT
+    checks.append(("message_split", share, share.isNull() | (share < lo) | (share > hi)))
+    stacked = m.select(
+        "day",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(n).alias("check_name"), v.alias("observed"), F.coalesce(f, F.lit(True)).alias("failed"))
+                    for n, v, f in checks
+                ]
+            )
+        ).alias("c"),
+    )
+    return stacked.filter("c.failed").select("day", "c.check_name", "c.observed")
