@@ -24,6 +24,7 @@ from agoralog.functions.columns import (
 from agoralog.operators.metrics import day_facts, user_day_facts
 from agoralog.operators.quality import keyed_events, validated_context
 from agoralog.operators.sequence import session_flag, sessions_from_context, with_previous_auth
+from agoralog.operators.validation_sql import validated_sql
 
 
 def whole_log_events(logs: DataFrame, users: DataFrame) -> DataFrame:
@@ -299,3 +300,177 @@ def monthly_metrics_rollup(logs: DataFrame, users: DataFrame) -> DataFrame:
         percent(F.col("anon_messages"), F.col("total_messages")).alias("anon_messages_pct"),
         truncated_mean_seconds(F.col("session_micros"), F.col("sessions")).alias("avg_session_duration_sec"),
     )
+
+
+def _whole_l1() -> str:
+    return "WITH " + validated_sql(period=False, lookback_days=1)
+
+
+# Active users per day of the observed period, registered and anonymous.
+DAILY_ACTIVE_USERS_SQL = (
+    "WITH "
+    + validated_sql(True, 1)
+    + """,
+days AS (
+  SELECT CAST(unnest(generate_series(start_day, end_day, INTERVAL 1 DAY)) AS DATE) AS day FROM bounds
+),
+a AS (SELECT DISTINCT CAST(log_time AS DATE) AS day, user_id, username IS NOT NULL AS reg FROM v)
+SELECT d.day, count(a.user_id) AS active_users, count(a.user_id) FILTER (WHERE a.reg) AS registered_users,
+       count(a.user_id) FILTER (WHERE NOT a.reg) AS anonymous_users
+FROM days d LEFT JOIN a ON a.day = d.day GROUP BY d.day"""
+)
+
+# One profile row per account with validated events.
+USER_ACTIVITY_SUMMARY_SQL = (
+    _whole_l1()
+    + """
+SELECT user_id, bool_or(username IS NOT NULL) AS is_registered, min(log_time) AS first_seen,
+  max(log_time) AS last_seen, count(*) AS events, count(DISTINCT CAST(log_time AS DATE)) AS active_days,
+  count(*) FILTER (WHERE event_type = 'write_message') AS messages,
+  count(*) FILTER (WHERE event_type = 'create_topic' AND server_response = 'success') AS topics_created,
+  count(*) FILTER (WHERE event_type = 'logout' AND prev_type = 'login') AS sessions,
+  avg(CASE WHEN event_type = 'logout' AND prev_type = 'login'
+           THEN date_diff('microsecond', prev_time, log_time) / 1000000.0 END) AS avg_session_sec
+FROM v GROUP BY user_id"""
+)
+
+# Views, messages, authors and latest message per topic.
+TOPIC_ACTIVITY_SQL = (
+    _whole_l1()
+    + """,
+vw AS (
+  SELECT lower(object_id) AS topic_id, count(*) AS views FROM v
+  WHERE event_type = 'view_topic' AND server_response = 'success' AND object_id IS NOT NULL GROUP BY 1
+),
+m AS (
+  SELECT lower(topic_id) AS topic_id, count(*) AS messages, count(DISTINCT user_id) AS authors,
+         max(created_at) AS last_message_at
+  FROM messages WHERE topic_id IS NOT NULL GROUP BY 1
+)
+SELECT t.id, t.title, t.is_deleted, coalesce(vw.views, 0) AS views, coalesce(m.messages, 0) AS messages,
+       coalesce(m.authors, 0) AS authors, m.last_message_at
+FROM topics t LEFT JOIN vw ON vw.topic_id = lower(t.id) LEFT JOIN m ON m.topic_id = lower(t.id)"""
+)
+
+# The ten most viewed topics of each day.
+TOP_TOPICS_DAILY_SQL = (
+    _whole_l1()
+    + """,
+c AS (
+  SELECT CAST(log_time AS DATE) AS day, lower(object_id) AS topic_id, count(*) AS views FROM v
+  WHERE event_type = 'view_topic' AND server_response = 'success' AND object_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT day, row_number() OVER (PARTITION BY day ORDER BY views DESC, topic_id) AS rank, topic_id, views
+FROM c QUALIFY rank <= 10"""
+)
+
+# Day-1, day-7 and day-30 retention of each registration cohort.
+RETENTION_CURVE_SQL = (
+    _whole_l1()
+    + """,
+a AS (SELECT DISTINCT user_id, CAST(log_time AS DATE) AS day FROM v),
+c AS (SELECT DISTINCT user_id, CAST(log_time AS DATE) AS cohort_day FROM v WHERE event_type = 'registration'),
+last AS (SELECT max(day) AS last_day FROM a),
+r AS (
+  SELECT c.cohort_day, count(*) AS cohort_size,
+    count(*) FILTER (WHERE EXISTS (SELECT 1 FROM a WHERE a.user_id = c.user_id AND a.day = c.cohort_day + 1)) AS r1,
+    count(*) FILTER (WHERE EXISTS (SELECT 1 FROM a WHERE a.user_id = c.user_id AND a.day = c.cohort_day + 7)) AS r7,
+    count(*) FILTER (WHERE EXISTS (SELECT 1 FROM a WHERE a.user_id = c.user_id AND a.day = c.cohort_day + 30)) AS r30
+  FROM c GROUP BY c.cohort_day
+)
+SELECT r.cohort_day, r.cohort_size,
+  CASE WHEN r.cohort_day + 1 <= l.last_day THEN r.r1 END AS retained_d1,
+  CASE WHEN r.cohort_day + 1 <= l.last_day THEN CAST(r.r1 AS DOUBLE) * 100 / r.cohort_size END AS d1_pct,
+  CASE WHEN r.cohort_day + 7 <= l.last_day THEN r.r7 END AS retained_d7,
+  CASE WHEN r.cohort_day + 7 <= l.last_day THEN CAST(r.r7 AS DOUBLE) * 100 / r.cohort_size END AS d7_pct,
+  CASE WHEN r.cohort_day + 30 <= l.last_day THEN r.r30 END AS retained_d30,
+  CASE WHEN r.cohort_day + 30 <= l.last_day THEN CAST(r.r30 AS DOUBLE) * 100 / r.cohort_size END AS d30_pct
+FROM r, last l"""
+)
+
+# New visitors per first day and how many registered within a week.
+REGISTRATION_FUNNEL_SQL = (
+    _whole_l1()
+    + """,
+f AS (SELECT user_id, min(CAST(log_time AS DATE)) AS first_day FROM v GROUP BY 1),
+g AS (
+  SELECT f.first_day, f.user_id,
+    EXISTS (SELECT 1 FROM v WHERE v.user_id = f.user_id AND v.event_type = 'registration'
+            AND v.server_response = 'success'
+            AND CAST(v.log_time AS DATE) BETWEEN f.first_day AND f.first_day + 7) AS converted
+  FROM f
+)
+SELECT first_day, count(*) AS new_visitors, count(*) FILTER (WHERE converted) AS registered_7d,
+       CAST(count(*) FILTER (WHERE converted) AS DOUBLE) * 100 / count(*) AS conversion_pct
+FROM g GROUP BY first_day"""
+)
+
+# Events and distinct users per hour and event type.
+HOURLY_EVENT_COUNTS_SQL = (
+    _whole_l1()
+    + """
+SELECT date_trunc('hour', log_time) AS hour, event_type, count(*) AS events, count(DISTINCT user_id) AS users
+FROM v GROUP BY 1, 2"""
+)
+
+# Daily error share per event type.
+ERROR_RATE_BY_TYPE_SQL = (
+    _whole_l1()
+    + """
+SELECT CAST(log_time AS DATE) AS day, event_type, count(*) AS events,
+  count(*) FILTER (WHERE server_response = 'error') AS errors,
+  CAST(count(*) FILTER (WHERE server_response = 'error') AS DOUBLE) / count(*) AS error_rate
+FROM v GROUP BY 1, 2"""
+)
+
+# Topics with messages written after their first successful deletion.
+DELETED_TOPIC_ACTIVITY_SQL = (
+    _whole_l1()
+    + """,
+d AS (
+  SELECT lower(object_id) AS topic_id, min(log_time) AS deleted_at FROM v
+  WHERE event_type = 'delete_topic' AND server_response = 'success' AND object_id IS NOT NULL GROUP BY 1
+)
+SELECT d.topic_id, d.deleted_at, count(*) AS messages_after
+FROM d JOIN messages m ON lower(m.topic_id) = d.topic_id AND m.created_at > d.deleted_at
+GROUP BY 1, 2"""
+)
+
+# Peak number of simultaneously open sessions per day, by brute force over candidate instants.
+PEAK_CONCURRENT_SESSIONS_SQL = (
+    "WITH "
+    + validated_sql(False, 1)
+    + """,
+s AS (SELECT prev_time AS login_time, log_time AS logout_time FROM pk
+      WHERE event_type = 'logout' AND prev_type = 'login'),
+cand AS (
+  SELECT DISTINCT login_time AS t FROM s
+  UNION
+  SELECT DISTINCT CAST(CAST(logout_time AS DATE) AS TIMESTAMP) FROM s
+  WHERE CAST(logout_time AS DATE) > CAST(login_time AS DATE)
+    AND logout_time > CAST(CAST(logout_time AS DATE) AS TIMESTAMP)
+),
+o AS (
+  SELECT CAST(c.t AS DATE) AS day, c.t, count(*) AS open
+  FROM cand c JOIN s ON s.login_time <= c.t AND c.t < s.logout_time GROUP BY 1, 2
+)
+SELECT day, max(open) AS peak_sessions, arg_min(t, struct_pack(neg := -open, t := t)) AS peak_at
+FROM o GROUP BY day"""
+)
+
+# Monthly summary of the validated log.
+MONTHLY_METRICS_ROLLUP_SQL = (
+    _whole_l1()
+    + """
+SELECT strftime(log_time, '%Y-%m') AS month, count(DISTINCT user_id) AS active_users,
+  count(*) FILTER (WHERE event_type = 'registration') AS new_accounts,
+  count(*) FILTER (WHERE event_type = 'write_message') AS total_messages,
+  CASE WHEN count(*) FILTER (WHERE event_type = 'write_message') > 0
+       THEN CAST(count(*) FILTER (WHERE event_type = 'write_message' AND username IS NULL) AS DOUBLE) * 100
+            / count(*) FILTER (WHERE event_type = 'write_message') END AS anon_messages_pct,
+  CAST(sum(CASE WHEN event_type = 'logout' AND prev_type = 'login'
+                THEN date_diff('microsecond', prev_time, log_time) END)
+       // (count(*) FILTER (WHERE event_type = 'logout' AND prev_type = 'login') * 1000000) AS BIGINT)
+    AS avg_session_duration_sec
+FROM v GROUP BY 1"""
+)

@@ -83,13 +83,16 @@ def object_history(logs: DataFrame, object_type: str, object_id: str | None = No
         F.col("user_id").asc_nulls_first(),
         F.col("event_type").asc_nulls_first(),
         F.col("loaded_at").asc_nulls_first(),
+        F.col("server_response").asc_nulls_first(),
     ]
     out = number_within(rows, ["object_type", "object_id"], order)
     return out.select("object_type", "object_id", "seq", "user_id", "event_type", "server_response", "log_time", "loaded_at")
 
 
-def _latest_order() -> list[Column]:
-    return [F.col("log_time").desc(), F.col("user_id").asc_nulls_last(), F.col("loaded_at").asc()]
+def _latest_order(*tie_breakers: str) -> list[Column]:
+    """Newest first, then user id (NULL last), then arrival; extra columns only break exact ties."""
+    order = [F.col("log_time").desc(), F.col("user_id").asc_nulls_last(), F.col("loaded_at").asc()]
+    return order + [F.col(c).asc_nulls_first() for c in tie_breakers]
 
 
 def latest_first_visits(logs: DataFrame, n: int = 100) -> DataFrame:
@@ -99,10 +102,11 @@ def latest_first_visits(logs: DataFrame, n: int = 100) -> DataFrame:
     """
     top = (
         logs.filter((F.col("event_type") == "first_visit") & F.col("log_time").isNotNull())
-        .orderBy(*_latest_order())
+        .orderBy(*_latest_order("server_response", "response_details"))
         .limit(n)
     )
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*_latest_order())).cast("long"))
+    rank_order = Window.orderBy(*_latest_order("server_response", "response_details"))
+    ranked = top.withColumn("rank", F.row_number().over(rank_order).cast("long"))
     return ranked.select("rank", "user_id", "log_time", "server_response", "response_details", "loaded_at")
 
 
@@ -112,9 +116,55 @@ def latest_events_by_type(logs: DataFrame, n: int = 10) -> DataFrame:
     A rank filter over a window lets Spark apply a per-task group limit before
     the shuffle, so a large event type sends only ``n`` rows per task.
     """
-    w = Window.partitionBy("event_type").orderBy(*_latest_order())
+    w = Window.partitionBy("event_type").orderBy(*_latest_order("object_id", "server_response"))
     rows = logs.filter(F.col("event_type").isNotNull() & F.col("log_time").isNotNull())
     ranked = rows.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
     return ranked.select(
         "event_type", F.col("rank").cast("long").alias("rank"), "user_id", "object_id", "server_response", "log_time", "loaded_at"
     )
+
+
+# Each user's rows numbered in time order.
+USER_TIMELINE_SQL = """
+SELECT user_id,
+  row_number() OVER (PARTITION BY user_id ORDER BY log_time, event_type NULLS FIRST, loaded_at NULLS FIRST,
+    object_type NULLS FIRST, object_id NULLS FIRST, server_response NULLS FIRST, response_details NULLS FIRST) AS seq,
+  event_type, object_type, object_id, server_response, response_details, log_time, loaded_at
+FROM logs WHERE user_id IS NOT NULL AND log_time IS NOT NULL"""
+
+# Error rows of the observed period.
+ERROR_EVENTS_SQL = """
+WITH bounds AS (
+  SELECT min(CAST(log_time AS DATE)) AS start_day, max(CAST(log_time AS DATE)) AS end_day
+  FROM logs WHERE loaded_at >= log_time AND loaded_at <= log_time + INTERVAL 14 DAY
+)
+SELECT user_id, event_type, object_type, object_id, server_response, response_details, log_time, loaded_at
+FROM logs, bounds b
+WHERE server_response = 'error' AND log_time >= b.start_day AND log_time < b.end_day + INTERVAL 1 DAY
+ORDER BY log_time, user_id NULLS LAST"""
+
+# Topic histories numbered per lower-cased topic id.
+OBJECT_HISTORY_SQL = """
+SELECT object_type, lower(object_id) AS object_id,
+  row_number() OVER (PARTITION BY object_type, lower(object_id)
+    ORDER BY log_time, user_id NULLS FIRST, event_type NULLS FIRST, loaded_at NULLS FIRST,
+             server_response NULLS FIRST) AS seq,
+  user_id, event_type, server_response, log_time, loaded_at
+FROM logs WHERE object_type = 'topic' AND object_id IS NOT NULL AND log_time IS NOT NULL"""
+
+# The 100 newest first visits.
+LATEST_FIRST_VISITS_SQL = """
+SELECT row_number() OVER (ORDER BY log_time DESC, user_id NULLS LAST, loaded_at, server_response NULLS FIRST,
+                                   response_details NULLS FIRST) AS rank,
+  user_id, log_time, server_response, response_details, loaded_at
+FROM logs WHERE event_type = 'first_visit' AND log_time IS NOT NULL
+QUALIFY rank <= 100"""
+
+# The 10 newest rows of each stored event type.
+LATEST_EVENTS_BY_TYPE_SQL = """
+SELECT event_type,
+  row_number() OVER (PARTITION BY event_type ORDER BY log_time DESC, user_id NULLS LAST, loaded_at,
+                     object_id NULLS FIRST, server_response NULLS FIRST) AS rank,
+  user_id, object_id, server_response, log_time, loaded_at
+FROM logs WHERE event_type IS NOT NULL AND log_time IS NOT NULL
+QUALIFY rank <= 10"""

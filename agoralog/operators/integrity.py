@@ -138,3 +138,49 @@ def apply_deletions(outcomes: DataFrame, users: DataFrame, messages: DataFrame)
         ]
     )
     return kept_users, detached
+
+
+# Duplicated or incomplete (user_id, log_time) keys.
+CHECK_PRIMARY_KEY_SQL = """
+SELECT user_id, log_time, count(*) AS rows FROM logs GROUP BY ALL
+HAVING count(*) > 1 OR user_id IS NULL OR log_time IS NULL"""
+
+# References to missing accounts and topics.
+CHECK_FOREIGN_KEY_SQL = """
+SELECT 'logs.user_id' AS relation, user_id AS missing_value, count(*) AS rows FROM logs
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM users) GROUP BY 2
+UNION ALL
+SELECT 'topics.user_id', user_id, count(*) FROM topics
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM users) GROUP BY 2
+UNION ALL
+SELECT 'messages.user_id', user_id, count(*) FROM messages
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM users) GROUP BY 2
+UNION ALL
+SELECT 'messages.topic_id', topic_id, count(*) FROM messages
+WHERE topic_id IS NOT NULL AND topic_id NOT IN (SELECT id FROM topics WHERE id IS NOT NULL) GROUP BY 2"""
+
+_UUID_SQL = "'^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$'"
+
+# Malformed identifiers, over-long names and e-mails, and details that are not JSON.
+CHECK_FORMATS_SQL = " UNION ALL ".join(
+    [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value, count(*) AS rows FROM {t} "
+        f"WHERE {c} IS NOT NULL AND NOT regexp_matches({c}, {_UUID_SQL}) GROUP BY {c}"
+        for t, c in [
+            ("logs", "user_id"),
+            ("logs", "object_id"),
+            ("users", "user_id"),
+            ("topics", "id"),
+            ("topics", "user_id"),
+            ("messages", "id"),
+            ("messages", "topic_id"),
+            ("messages", "user_id"),
+        ]
+    ]
+    + [
+        "SELECT 'users', 'username', username, count(*) FROM users WHERE length(username) > 50 GROUP BY username",
+        "SELECT 'users', 'email', email, count(*) FROM users WHERE length(email) > 100 GROUP BY email",
+        "SELECT 'logs', 'response_details', response_details, count(*) FROM logs "
+        "WHERE response_details IS NOT NULL AND NOT json_valid(response_details) GROUP BY response_details",
+    ]
+)

@@ -22,7 +22,8 @@ from agoralog.functions.columns import (
     percent,
     truncated_mean_seconds,
 )
-from agoralog.operators.quality import validated_context, validated_sql
+from agoralog.operators.quality import validated_context
+from agoralog.operators.validation_sql import validated_sql
 from agoralog.operators.sequence import auth_gap_micros, session_flag
 
 DAILY_METRIC_COLUMNS = (
@@ -339,3 +340,118 @@ LEFT JOIN ret r ON r.day = d.day
 LEFT JOIN coh c ON c.day = d.day - 1
 ORDER BY d.day"""
 )
+
+
+_DAYS_SQL = """
+days AS (
+  SELECT CAST(unnest(generate_series(start_day, end_day, INTERVAL 1 DAY)) AS DATE) AS day FROM bounds
+)"""
+
+# Daily error share of validated events over the observed period.
+ERROR_RATE_SQL = (
+    "WITH "
+    + validated_sql(period=True, lookback_days=1)
+    + ","
+    + _DAYS_SQL
+    + """
+SELECT d.day, count(v.user_id) AS events,
+  count(v.user_id) FILTER (WHERE v.server_response = 'error') AS errors,
+  CASE WHEN count(v.user_id) > 0
+       THEN CAST(count(v.user_id) FILTER (WHERE v.server_response = 'error') AS DOUBLE) / count(v.user_id) END
+    AS error_rate
+FROM days d LEFT JOIN v ON CAST(v.log_time AS DATE) = d.day
+GROUP BY d.day"""
+)
+
+# Mean gap between consecutive validated logins/logouts within D-1 and D, per day D.
+AVG_AUTH_GAP_SEC_SQL = (
+    "WITH "
+    + validated_sql(period=True, lookback_days=1)
+    + ","
+    + _DAYS_SQL
+    + """,
+a AS (SELECT user_id, log_time, event_type FROM v WHERE event_type IN ('login', 'logout')),
+g AS (
+  SELECT d.day, a.user_id,
+    date_diff('microsecond', lag(a.log_time) OVER (PARTITION BY d.day, a.user_id ORDER BY a.log_time, a.event_type),
+              a.log_time) AS gap
+  FROM days d JOIN a ON CAST(a.log_time AS DATE) BETWEEN d.day - 1 AND d.day
+)
+SELECT d.day, CAST(sum(g.gap) // count(g.gap) // 1000000 AS BIGINT) AS avg_auth_gap_sec
+FROM days d LEFT JOIN g ON g.day = d.day
+GROUP BY d.day"""
+)
+
+# Users registering on D who were active on D-1.
+PRIOR_DAY_REGISTRANTS_SQL = (
+    "WITH "
+    + validated_sql(period=True, lookback_days=1)
+    + ","
+    + _DAYS_SQL
+    + """,
+r AS (SELECT DISTINCT user_id, CAST(log_time AS DATE) AS day FROM v WHERE event_type = 'registration'),
+a AS (SELECT DISTINCT user_id, CAST(log_time AS DATE) AS day FROM v),
+pr AS (SELECT r.day, r.user_id FROM r JOIN a ON a.user_id = r.user_id AND a.day = r.day - 1)
+SELECT d.day, count(pr.user_id) AS prior_day_registrants
+FROM days d LEFT JOIN pr ON pr.day = d.day GROUP BY d.day"""
+)
+
+# Distinct (day, user) registrations from the day before the period to its end.
+REGISTRATION_COHORT_SQL = (
+    "WITH "
+    + validated_sql(period=True, lookback_days=1)
+    + """
+SELECT DISTINCT CAST(v.log_time AS DATE) AS day, v.user_id
+FROM v, bounds b
+WHERE v.event_type = 'registration' AND CAST(v.log_time AS DATE) <= b.end_day"""
+)
+
+# Days whose anonymous message share or error rate exceeds the default thresholds.
+DETECT_ANOMALIES_SQL = (
+    "WITH "
+    + validated_sql(period=True, lookback_days=1)
+    + """,
+c AS (
+  SELECT CAST(v.log_time AS DATE) AS day,
+    count(*) AS events,
+    count(*) FILTER (WHERE server_response = 'error') AS errors,
+    count(*) FILTER (WHERE event_type = 'write_message') AS msgs,
+    count(*) FILTER (WHERE event_type = 'write_message' AND username IS NULL) AS anon
+  FROM v, bounds b WHERE CAST(v.log_time AS DATE) BETWEEN b.start_day AND b.end_day GROUP BY 1
+),
+s AS (
+  SELECT day, 'anon_share' AS rule, CASE WHEN msgs > 0 THEN CAST(anon AS DOUBLE) / msgs END AS value,
+         0.8 AS threshold FROM c
+  UNION ALL
+  SELECT day, 'error_rate', CASE WHEN events > 0 THEN CAST(errors AS DOUBLE) / events END, 0.5 FROM c
+)
+SELECT day, rule, value, CAST(threshold AS DOUBLE) AS threshold FROM s WHERE value > threshold"""
+)
+
+# Daily metric values outside their admissible ranges.
+CHECK_METRIC_RANGES_SQL = f"""
+WITH dm AS ({DAILY_METRICS_SQL}),
+s AS (
+  SELECT day, 'new_accounts' AS metric, CAST(new_accounts AS DOUBLE) AS value FROM dm
+  UNION ALL SELECT day, 'total_messages', CAST(total_messages AS DOUBLE) FROM dm
+  UNION ALL SELECT day, 'avg_session_duration_sec', CAST(avg_session_duration_sec AS DOUBLE) FROM dm
+  UNION ALL SELECT day, 'anon_messages_pct', anon_messages_pct FROM dm
+  UNION ALL SELECT day, 'd1_retention_pct', d1_retention_pct FROM dm
+  UNION ALL SELECT day, 'topics_growth_pct', topics_growth_pct FROM dm
+)
+SELECT day, metric, value FROM s
+WHERE (metric IN ('new_accounts', 'total_messages', 'avg_session_duration_sec') AND value < 0)
+   OR (metric IN ('anon_messages_pct', 'd1_retention_pct') AND (value < 0 OR value > 100))
+   OR (metric = 'topics_growth_pct' AND value < -100)"""
+
+# Whether each day of the observed period has any row.
+DATA_AVAILABILITY_SQL = (
+    "WITH "
+    + validated_sql(period=True, lookback_days=1)
+    + ","
+    + _DAYS_SQL
+    + """
+SELECT d.day, count(l.loaded_at) > 0 AS has_data, count(l.loaded_at) AS events
+FROM days d LEFT JOIN logs l ON CAST(l.log_time AS DATE) = d.day
+GROUP BY d.day"""
+)

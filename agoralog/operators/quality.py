@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from agoralog.functions.columns import ts_lit
 from agoralog.operators.sequence import keep_first_per_key, with_previous_auth
+from agoralog.operators.validation_sql import validated_sql
 from agoralog.schemas import EVENT_TYPES, LOG_COLUMNS, OBJECT_TYPES, SERVER_RESPONSES
 
 
@@ -227,65 +228,6 @@ def check_login_required(logs: DataFrame, lookback_days: int | None = None) -> D
     return ctx.filter(needs_login & ~logged_in).select(*LOG_COLUMNS)
 
 
-def validated_sql(period: bool, lookback_days: int | None) -> str:
-    """DuckDB CTEs ending in ``v``: the validated rows, with ``prev_type``/``prev_time``.
-
-    Written as the plain definition (one unbounded window per user) so it
-    checks the bucketed scan above. With ``period`` the rows are those of the
-    ``bounds`` CTE's observed period plus the day before; the caller's SQL
-    supplies nothing else. Tables are the views ``logs`` and ``users``.
-    """
-    window = (
-        "AND l.log_time >= b.start_day - INTERVAL 1 DAY AND l.log_time < b.end_day + INTERVAL 1 DAY"
-        if period
-        else ""
-    )
-    keep = "TRUE" if lookback_days is None else f"CAST(ptime AS DATE) >= CAST(log_time AS DATE) - {int(lookback_days)}"
-    return f"""
-bounds AS (
-  SELECT min(CAST(log_time AS DATE)) AS start_day, max(CAST(log_time AS DATE)) AS end_day
-  FROM logs WHERE loaded_at >= log_time AND loaded_at <= log_time + INTERVAL 14 DAY
-),
-s1 AS (
-  SELECT l.user_id, l.event_type, l.object_type, l.object_id, l.server_response,
-         l.response_details, l.log_time, l.loaded_at
-  FROM logs l, bounds b
-  WHERE l.user_id IS NOT NULL AND l.log_time IS NOT NULL AND l.response_details IS NOT NULL
-    AND l.event_type IN ('first_visit', 'registration', 'login', 'logout', 'create_topic',
-                         'view_topic', 'delete_topic', 'write_message')
-    AND l.server_response IN ('success', 'error')
-    AND (l.object_type IS NULL OR l.object_type IN ('topic', 'message'))
-    {window}
-),
-k AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY user_id, log_time
-      ORDER BY loaded_at, event_type, object_type NULLS FIRST, object_id NULLS FIRST,
-               server_response NULLS FIRST, response_details NULLS FIRST) AS rn
-    FROM s1) WHERE rn = 1
-),
-p AS (
-  SELECT k.*,
-    last_value(CASE WHEN event_type IN ('login', 'logout') THEN event_type END IGNORE NULLS) OVER w AS pt,
-    last_value(CASE WHEN event_type IN ('login', 'logout') THEN log_time END IGNORE NULLS) OVER w AS ptime
-  FROM k
-  WINDOW w AS (PARTITION BY user_id ORDER BY log_time, event_type
-               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-),
-pk AS (
-  SELECT * EXCLUDE (pt, ptime),
-    CASE WHEN {keep} THEN pt END AS prev_type,
-    CASE WHEN {keep} THEN ptime END AS prev_time
-  FROM p
-),
-v AS (
-  SELECT pk.*, u.username FROM pk LEFT JOIN users u ON u.user_id = pk.user_id
-  WHERE NOT (pk.event_type = 'logout' AND coalesce(pk.prev_type = 'logout', FALSE))
-    AND NOT (pk.event_type = 'create_topic' AND u.username IS NULL)
-)"""
-
-
 # The validated rows of the whole table, unbounded lookback.
 VALIDATE_LOGS_SQL = (
     "WITH "
@@ -349,3 +291,108 @@ def check_quotas(logs: DataFrame, users: DataFrame, start: dt.date, end: dt.date
         ).alias("c"),
     )
     return stacked.filter("c.failed").select("day", "c.check_name", "c.observed")
+
+
+_LOG_COLS_SQL = "user_id, event_type, object_type, object_id, server_response, response_details, log_time, loaded_at"
+
+# Every stage-1 row with its previous login or logout, unbounded lookback.
+PREVIOUS_AUTH_EVENT_SQL = (
+    "WITH "
+    + validated_sql(period=False, lookback_days=None)
+    + f"\nSELECT {_LOG_COLS_SQL}, prev_type AS prev_auth_type, prev_time AS prev_auth_time FROM pk"
+)
+
+# Logouts whose previous auth event is a logout, unbounded lookback.
+CHECK_REPEATED_LOGOUT_SQL = (
+    "WITH "
+    + validated_sql(period=False, lookback_days=None)
+    + f"\nSELECT {_LOG_COLS_SQL} FROM pk WHERE event_type = 'logout' AND prev_type = 'logout'"
+)
+
+# Topic creations by accounts without a users row or with a NULL name.
+CHECK_ANONYMOUS_TOPIC_SQL = (
+    "WITH "
+    + validated_sql(period=False, lookback_days=None)
+    + """
+SELECT k.user_id, k.event_type, k.object_type, k.object_id, k.server_response, k.response_details,
+       k.log_time, k.loaded_at, u.username
+FROM k LEFT JOIN users u ON u.user_id = k.user_id
+WHERE k.event_type = 'create_topic' AND u.username IS NULL"""
+)
+
+# Logouts and topic creations not preceded by a login, unbounded lookback.
+CHECK_LOGIN_REQUIRED_SQL = (
+    "WITH "
+    + validated_sql(period=False, lookback_days=None)
+    + f"""
+SELECT {_LOG_COLS_SQL} FROM pk
+WHERE event_type IN ('logout', 'create_topic') AND prev_type IS DISTINCT FROM 'login'"""
+)
+
+# Rows breaking a column or domain rule, with all broken rule names.
+QUARANTINE_LOGS_SQL = f"""
+SELECT * FROM (
+  SELECT {_LOG_COLS_SQL},
+    list_filter([
+      CASE WHEN event_type IS NOT NULL AND event_type NOT IN ('first_visit', 'registration', 'login', 'logout',
+        'create_topic', 'view_topic', 'delete_topic', 'write_message') THEN 'bad_event_type' END,
+      CASE WHEN object_type IS NOT NULL AND object_type NOT IN ('topic', 'message') THEN 'bad_object_type' END,
+      CASE WHEN server_response IS NOT NULL AND server_response NOT IN ('success', 'error')
+           THEN 'bad_server_response' END,
+      CASE WHEN event_type IS NULL THEN 'null_event_type' END,
+      CASE WHEN log_time IS NULL THEN 'null_log_time' END,
+      CASE WHEN response_details IS NULL THEN 'null_response_details' END,
+      CASE WHEN server_response IS NULL THEN 'null_server_response' END,
+      CASE WHEN user_id IS NULL THEN 'null_user_id' END], lambda x: x IS NOT NULL) AS violations
+  FROM logs)
+WHERE len(violations) > 0"""
+
+# Days of the observed period missing a data requirement.
+CHECK_QUOTAS_SQL = (
+    "WITH "
+    + validated_sql(period=True, lookback_days=None)
+    + """,
+days AS (
+  SELECT CAST(unnest(generate_series(start_day, end_day, INTERVAL 1 DAY)) AS DATE) AS day FROM bounds
+),
+e AS (
+  SELECT k.*, u.username, CAST(k.log_time AS DATE) AS day
+  FROM k LEFT JOIN users u ON u.user_id = k.user_id, bounds b
+  WHERE CAST(k.log_time AS DATE) BETWEEN b.start_day AND b.end_day
+),
+c AS (
+  SELECT d.day,
+    count(e.event_type) FILTER (WHERE e.event_type = 'first_visit') AS min_first_visit,
+    count(e.event_type) FILTER (WHERE e.event_type = 'registration') AS min_registration,
+    count(e.event_type) FILTER (WHERE e.event_type = 'login') AS min_login,
+    count(e.event_type) FILTER (WHERE e.event_type = 'logout') AS min_logout,
+    count(e.event_type) FILTER (WHERE e.event_type = 'create_topic') AS min_create_topic,
+    count(e.event_type) FILTER (WHERE e.event_type = 'view_topic') AS min_view_topic,
+    count(e.event_type) FILTER (WHERE e.event_type = 'delete_topic') AS min_delete_topic,
+    count(e.event_type) FILTER (WHERE e.event_type = 'write_message') AS min_write_message,
+    count(e.event_type) FILTER (WHERE e.event_type = 'create_topic' AND e.server_response = 'error'
+                                AND e.username IS NULL) AS min_refused_anon_topics,
+    count(e.event_type) FILTER (WHERE e.event_type = 'write_message') AS msgs,
+    count(e.event_type) FILTER (WHERE e.event_type = 'write_message' AND e.username IS NULL) AS anon
+  FROM days d LEFT JOIN e ON e.day = d.day GROUP BY d.day
+),
+s AS (
+  SELECT day, unnest([
+    {'check_name': 'min_first_visit', 'observed': CAST(min_first_visit AS DOUBLE)},
+    {'check_name': 'min_registration', 'observed': CAST(min_registration AS DOUBLE)},
+    {'check_name': 'min_login', 'observed': CAST(min_login AS DOUBLE)},
+    {'check_name': 'min_logout', 'observed': CAST(min_logout AS DOUBLE)},
+    {'check_name': 'min_create_topic', 'observed': CAST(min_create_topic AS DOUBLE)},
+    {'check_name': 'min_view_topic', 'observed': CAST(min_view_topic AS DOUBLE)},
+    {'check_name': 'min_delete_topic', 'observed': CAST(min_delete_topic AS DOUBLE)},
+    {'check_name': 'min_write_message', 'observed': CAST(min_write_message AS DOUBLE)},
+    {'check_name': 'min_refused_anon_topics', 'observed': CAST(min_refused_anon_topics AS DOUBLE)}
+  ], recursive := true) FROM c
+  UNION ALL
+  SELECT day, 'message_split', CASE WHEN msgs > 0 THEN CAST(anon AS DOUBLE) * 100 / msgs END FROM c
+)
+SELECT day, check_name, observed FROM s
+WHERE (check_name = 'min_refused_anon_topics' AND observed < 2)
+   OR (check_name LIKE 'min_%' AND check_name <> 'min_refused_anon_topics' AND observed < 5)
+   OR (check_name = 'message_split' AND (observed IS NULL OR observed < 35 OR observed > 65))"""
+)

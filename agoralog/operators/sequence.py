@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agoralog.functions.columns import is_auth, micros_between, seconds_between
+from agoralog.operators.validation_sql import validated_sql
 from agoralog.schemas import LOG_COLUMNS
 
 BUCKET = ("user_id", "_day", "_hour")
@@ -145,3 +146,28 @@ def auth_gap_micros(auth_rows: DataFrame) -> DataFrame:
         F.col("prev_auth_time").alias("prev_time"),
         micros_between(F.col("prev_auth_time"), F.col("log_time")).alias("gap_micros"),
     )
+
+
+def _prelude(lookback_days):
+    return "WITH " + validated_sql(period=False, lookback_days=lookback_days)
+
+
+# Sessions of the whole log, one-day lookback.
+SESSIONS_SQL = (
+    _prelude(1)
+    + """
+SELECT user_id, prev_time AS login_time, log_time AS logout_time, CAST(log_time AS DATE) AS day,
+       date_diff('microsecond', prev_time, log_time) / 1000000.0 AS duration_sec
+FROM pk WHERE event_type = 'logout' AND prev_type = 'login'"""
+)
+
+# Gaps between consecutive logins/logouts of each user.
+AUTH_GAPS_SQL = (
+    _prelude(None)
+    + """
+SELECT user_id, log_time, event_type,
+  lag(event_type) OVER w AS prev_event_type,
+  date_diff('microsecond', lag(log_time) OVER w, log_time) / 1000000.0 AS gap_sec
+FROM k WHERE event_type IN ('login', 'logout')
+WINDOW w AS (PARTITION BY user_id ORDER BY log_time, event_type)"""
+)
