@@ -10,13 +10,28 @@ read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agoralog.operators import activity, approx, audit, graph, integrity, metrics, prepare, quality, sequence
+from agoralog.operators import (
+    activity,
+    approx,
+    audit,
+    generate,
+    graph,
+    integrity,
+    metrics,
+    prepare,
+    quality,
+    sequence,
+)
+from agoralog.plans import accounts, aggregation, generation, requests
 from agoralog.plans.periods import observed_period
 from agoralog.schemas import LOG_COLUMNS
+from agoralog.session import work_area
+from agoralog.sources import batches, store
 from agoralog.sources.tables import forum_tables
 
 
@@ -103,11 +118,6 @@ def check_login_required(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_login_required(t.logs)
 
 
-def quarantine_logs(spark: SparkSession, folder: str) -> DataFrame:
-    t = forum_tables(spark, folder)
-    return quality.quarantine_logs(t.logs).rejected.select(*LOG_COLUMNS, "violations")
-
-
 def filter_events(spark: SparkSession, folder: str) -> DataFrame:
     """Successful topic creations, the selection the reporting job uses most."""
     t = forum_tables(spark, folder)
@@ -270,3 +280,101 @@ def approx_top_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 def co_participation_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.co_participation_components(forum_tables(spark, folder).messages)
+
+
+def _run_time_after(end):
+    """A repeatable run time: midnight after the period's last day."""
+    return dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
+
+
+def quarantine_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the log into valid and rejected rows in one pass; return the rejected rows read back."""
+    t = forum_tables(spark, folder)
+    paths = quality.write_quarantine(t.logs, work_area(spark, "quarantine"))
+    return spark.read.parquet(paths["rejected"]).select(*LOG_COLUMNS, "violations")
+
+
+def write_logs_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    root = work_area(spark, "store")
+    store.write_logs_partitioned(t.logs, root, mode="append")
+    return store.read_store(spark, root)
+
+
+def append_log_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the log's daily arrival batches to a fresh batch store; return the store."""
+    t = forum_tables(spark, folder)
+    root = work_area(spark, "batches")
+    batches.append_log_batches(t.logs, root)
+    return batches.read_batches(spark, root)
+
+
+def ingest_raw_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the whole feed into a fresh store in one catch-up run; return the store."""
+    t = forum_tables(spark, folder)
+    root = work_area(spark, "ingest")
+    batches.ingest_raw_logs(t.logs, root)
+    return batches.read_ingested(spark, root)
+
+
+def load_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return generation.load_dataset(t.users, t.logs, work_area(spark, "load")).logs
+
+
+def run_aggregation(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    start, end = observed_period(t.logs)
+    result = aggregation.run_aggregation(
+        t.logs, t.users, work_area(spark, "report"), start, end, run_time=_run_time_after(end)
+    )
+    return result.metrics
+
+
+def register_unknown_users(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return accounts.merge_unknown_users(t.users, t.logs, work_area(spark, "users") + "/users")
+
+
+def delete_users(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    result = accounts.delete_users(t.deletion_requests, t.users, t.logs, t.topics, t.messages, work_area(spark, "deletion"))
+    return result.outcomes
+
+
+def run_report_requests(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return requests.serve_report_requests(t.report_requests, t.logs, t.users, work_area(spark, "requests"))
+
+
+def restate_late_days(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return requests.restate_late_days(t.logs, t.report_requests)
+
+
+def generate_users(spark: SparkSession, folder: str) -> DataFrame:
+    """As many synthetic accounts as the folder's users table holds."""
+    n = forum_tables(spark, folder).users.count()
+    return generate.generate_users(spark, n)
+
+
+def generate_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Synthetic visits of the folder's accounts over the log's observed period."""
+    t = forum_tables(spark, folder)
+    start, end = observed_period(t.logs)
+    return generate.generate_events(t.users, end, (end - start).days + 1)
+
+
+def top_up_quotas(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's log plus the events each day of its period lacks to meet the quotas."""
+    t = forum_tables(spark, folder)
+    start, end = observed_period(t.logs)
+    return generate.top_up_quotas(t.logs, t.users, start, end)
+
+
+def run_generation(spark: SparkSession, folder: str) -> DataFrame:
+    """Generate and load a dataset as large as the folder's (accounts and days); return the stored log."""
+    t = forum_tables(spark, folder)
+    start, end = observed_period(t.logs)
+    n = t.users.count()
+    return generation.run_generation(spark, work_area(spark, "generated"), n, end, (end - start).days + 1).logs

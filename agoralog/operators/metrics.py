@@ -88,10 +88,12 @@ def day_facts(user_days: DataFrame) -> DataFrame:
     return sums.join(retained, "day", "full")
 
 
-def assemble_daily_metrics(facts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Daily metrics for every day of ``[start, end]`` from a day-facts table."""
-    spark = facts.sparkSession
-    spine = spark.range(1).select(day_spine(start, end).alias("day"))
+def metrics_on_days(facts: DataFrame, days: DataFrame) -> DataFrame:
+    """Daily metrics for each row of ``days`` (a ``day`` column) from a day-facts table.
+
+    Days without facts get zero counts; the previous day's topic count and
+    registrants give growth and retention, NULL on a zero denominator.
+    """
     cur = facts.select(
         "day", "registrations", "messages", "anon_messages", "topics_created", "sessions", "session_micros", "retained"
     )
@@ -100,7 +102,7 @@ def assemble_daily_metrics(facts: DataFrame, start: dt.date, end: dt.date) -> Da
         F.col("topics_created").alias("prev_topics"),
         F.col("registrants").alias("prev_registrants"),
     )
-    m = spine.join(cur, "day", "left").join(prev, "day", "left")
+    m = days.select("day").join(cur, "day", "left").join(prev, "day", "left")
     z = _zero_if_null
     return m.select(
         "day",
@@ -113,6 +115,12 @@ def assemble_daily_metrics(facts: DataFrame, start: dt.date, end: dt.date) -> Da
     )
 
 
+def assemble_daily_metrics(facts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Daily metrics for every day of ``[start, end]`` from a day-facts table."""
+    spine = facts.sparkSession.range(1).select(day_spine(start, end).alias("day"))
+    return metrics_on_days(facts, spine)
+
+
 def daily_metrics(logs: DataFrame, users: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """The daily health report for every day from ``start`` to ``end``.
 

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agoralog.functions.columns import ts_lit
-from agoralog.operators.sequence import keep_first_per_key, with_previous_auth
+from agoralog.operators.sequence import keep_first_per_key, rank_per_key, with_previous_auth
 from agoralog.operators.validation_sql import validated_sql
+from agoralog.sources.files import path_exists
 from agoralog.schemas import EVENT_TYPES, LOG_COLUMNS, OBJECT_TYPES, SERVER_RESPONSES
 
 
@@ -118,13 +119,6 @@ def write_quarantine(logs: DataFrame, out: str) -> dict[str, str]:
     }
 
 
-def path_exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def period_rows(logs: DataFrame, start: dt.date | None, end: dt.date | None, lookback_days: int = 1) -> DataFrame:
     """Rows with ``log_time`` in ``[start - lookback_days, end + 1 day)``; all rows without a period.
 
@@ -188,6 +182,37 @@ def validated_context(
     return ctx.filter(~rejected)
 
 
+def classify_rows(
+    logs: DataFrame,
+    users: DataFrame,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    lookback_days: int | None = None,
+    successful_only: bool = False,
+) -> DataFrame:
+    """Every row of the window with ``violations``: all rules it breaks (empty when kept).
+
+    Column and domain rules apply to every row; a surviving row that loses the
+    one-row-per-key choice breaks ``duplicate_key``; a kept row can break
+    ``repeated_logout`` or ``anonymous_topic``. Kept rows carry the context
+    columns the metrics use (``_day``, ``_hour``, ``prev_auth_*``, ``username``).
+    One pass; valid plus rejected rows give back the input window.
+    """
+    rows = period_rows(logs.select(*LOG_COLUMNS), start, end).withColumn("violations", violations())
+    broken = rows.filter(F.size("violations") > 0)
+    ranked = rank_per_key(rows.filter(F.size("violations") == 0).drop("violations"))
+    duplicates = ranked.filter("_rank > 1").drop("_rank").withColumn("violations", F.array(F.lit("duplicate_key")))
+    ctx = with_usernames(with_previous_auth(ranked.filter("_rank = 1").drop("_rank"), lookback_days), users)
+    sequence_rules = F.array_compact(
+        F.array(
+            F.when(anonymous_topic(successful_only), F.lit("anonymous_topic")),
+            F.when(repeated_logout(), F.lit("repeated_logout")),
+        )
+    )
+    ctx = ctx.withColumn("violations", sequence_rules)
+    return ctx.unionByName(broken, allowMissingColumns=True).unionByName(duplicates, allowMissingColumns=True)
+
+
 def validate_logs(
     logs: DataFrame,
     users: DataFrame,

@@ -44,6 +44,11 @@ def keep_first_per_key(rows: DataFrame) -> DataFrame:
     choice is repeatable. The rows are shuffled once by the bucket key; the
     sequence windows that follow reuse that partitioning and this sort order.
     """
+    return rank_per_key(rows).filter("_rank = 1").drop("_rank")
+
+
+def rank_per_key(rows: DataFrame) -> DataFrame:
+    """Rows with ``_rank``: 1 for the row :func:`keep_first_per_key` keeps, 2.. for the others."""
     bucketed = with_buckets(rows).repartition(*BUCKET)
     order = Window.partitionBy(*BUCKET, "log_time").orderBy(
         F.col("loaded_at").asc_nulls_last(),
@@ -53,7 +58,7 @@ def keep_first_per_key(rows: DataFrame) -> DataFrame:
         F.col("server_response").asc_nulls_first(),
         F.col("response_details").asc_nulls_first(),
     )
-    return bucketed.withColumn("_rank", F.row_number().over(order)).filter("_rank = 1").drop("_rank")
+    return bucketed.withColumn("_rank", F.row_number().over(order))
 
 
 def _auth_struct() -> Column:
