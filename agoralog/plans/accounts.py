@@ -48,3 +48,26 @@ def delete_users(
         users=spark.read.schema(USERS).parquet(f"{target}/users"),
         messages=spark.read.schema(MESSAGES).parquet(f"{target}/messages"),
     )
+
+
+# Users plus one placeholder per unknown non-NULL log account.
+REGISTER_UNKNOWN_USERS_SQL = """
+SELECT user_id, username, email, created_at FROM users
+UNION ALL
+SELECT user_id, NULL, NULL, min(log_time) FROM logs
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM users)
+GROUP BY user_id"""
+
+# Outcome of each distinct requested deletion.
+DELETE_USERS_SQL = """
+WITH ids AS (SELECT DISTINCT user_id FROM deletion_requests WHERE user_id IS NOT NULL)
+SELECT i.user_id,
+  CASE WHEN i.user_id NOT IN (SELECT user_id FROM users) THEN 'unknown'
+       WHEN i.user_id IN (SELECT user_id FROM logs WHERE user_id IS NOT NULL)
+         OR i.user_id IN (SELECT user_id FROM topics WHERE user_id IS NOT NULL) THEN 'blocked'
+       ELSE 'deleted' END AS status,
+  CASE WHEN i.user_id IN (SELECT user_id FROM users)
+        AND i.user_id NOT IN (SELECT user_id FROM logs WHERE user_id IS NOT NULL)
+        AND i.user_id NOT IN (SELECT user_id FROM topics WHERE user_id IS NOT NULL)
+       THEN (SELECT count(*) FROM messages m WHERE m.user_id = i.user_id) ELSE 0 END AS messages_detached
+FROM ids i"""

@@ -117,3 +117,69 @@ def restate_late_days(logs: DataFrame, requests: DataFrame) -> DataFrame:
     )
     late = fed.join(F.broadcast(runs), "day", "inner").filter(F.col("loaded_at") > F.col("run_at"))
     return late.groupBy("day", "run_at").agg(F.count(F.lit(1)).alias("late_rows")).filter(F.col("late_rows") > 0)
+
+
+def _run_report_requests_sql() -> str:
+    from agoralog.operators.validation_sql import validated_sql
+
+    return (
+        "WITH "
+        + validated_sql(period=False, lookback_days=1)
+        + """,
+runs AS (
+  SELECT run_id,
+    CASE WHEN start_day IS NULL AND end_day IS NULL THEN CAST(requested_at AS DATE) - 1 ELSE start_day END AS s,
+    CASE WHEN start_day IS NULL AND end_day IS NULL THEN CAST(requested_at AS DATE) - 1 ELSE end_day END AS e
+  FROM report_requests
+  WHERE (start_day IS NULL AND end_day IS NULL) OR (start_day IS NOT NULL AND end_day IS NOT NULL AND start_day <= end_day)
+),
+rd AS (SELECT run_id, CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS day FROM runs),
+f AS (
+  SELECT CAST(log_time AS DATE) AS day,
+    count(*) FILTER (WHERE event_type = 'registration') AS reg,
+    count(*) FILTER (WHERE event_type = 'write_message') AS msg,
+    count(*) FILTER (WHERE event_type = 'write_message' AND username IS NULL) AS anon,
+    count(*) FILTER (WHERE event_type = 'create_topic') AS topics,
+    count(*) FILTER (WHERE event_type = 'logout' AND prev_type = 'login') AS sess,
+    sum(CASE WHEN event_type = 'logout' AND prev_type = 'login'
+             THEN date_diff('microsecond', prev_time, log_time) END) AS sess_us
+  FROM v GROUP BY 1
+),
+regs AS (SELECT DISTINCT user_id, CAST(log_time AS DATE) AS day FROM v WHERE event_type = 'registration'),
+act AS (SELECT DISTINCT user_id, CAST(log_time AS DATE) AS day FROM v),
+ret AS (
+  SELECT a.day, count(*) AS retained FROM act a JOIN regs r ON a.user_id = r.user_id AND r.day = a.day - 1
+  GROUP BY 1
+),
+coh AS (SELECT day, count(*) AS n FROM regs GROUP BY 1)
+SELECT d.run_id, d.day,
+  CAST(coalesce(f.reg, 0) AS BIGINT) AS new_accounts,
+  CASE WHEN coalesce(f.msg, 0) > 0 THEN CAST(f.anon AS DOUBLE) * 100 / f.msg END AS anon_messages_pct,
+  CAST(coalesce(f.msg, 0) AS BIGINT) AS total_messages,
+  CASE WHEN coalesce(fp.topics, 0) > 0
+       THEN CAST(coalesce(f.topics, 0) - fp.topics AS DOUBLE) * 100 / fp.topics END AS topics_growth_pct,
+  CASE WHEN coalesce(f.sess, 0) > 0 THEN CAST(f.sess_us // (f.sess * 1000000) AS BIGINT) END
+    AS avg_session_duration_sec,
+  CASE WHEN coalesce(c.n, 0) > 0 THEN CAST(coalesce(r.retained, 0) AS DOUBLE) * 100 / c.n END
+    AS d1_retention_pct
+FROM rd d
+LEFT JOIN f ON f.day = d.day
+LEFT JOIN f fp ON fp.day = d.day - 1
+LEFT JOIN ret r ON r.day = d.day
+LEFT JOIN coh c ON c.day = d.day - 1"""
+    )
+
+
+# Daily metrics of every valid requested run.
+RUN_REPORT_REQUESTS_SQL = _run_report_requests_sql()
+
+# Scheduled days whose inputs gained rows after the run.
+RESTATE_LATE_DAYS_SQL = """
+WITH runs AS (
+  SELECT start_day AS day, min(requested_at) AS run_at FROM report_requests
+  WHERE trigger = 'schedule' AND start_day IS NOT NULL AND start_day = end_day GROUP BY 1
+)
+SELECT r.day, r.run_at, count(*) AS late_rows
+FROM runs r JOIN logs l
+  ON CAST(l.log_time AS DATE) IN (r.day, r.day - 1) AND l.loaded_at > r.run_at
+GROUP BY 1, 2"""
