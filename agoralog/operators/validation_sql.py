@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 
-def validated_sql(period: bool, lookback_days: int | None) -> str:
+def validated_sql(period: bool, lookback_days: int | None, source: str = "logs") -> str:
     """DuckDB CTEs ending in ``v``: the validated rows, with ``prev_type``/``prev_time``.
 
     Written as the plain definition (one unbounded window per user) so it
     checks the bucketed scan of :mod:`agoralog.operators.sequence`. With ``period`` the rows are those of the
     ``bounds`` CTE's observed period plus the day before; the caller's SQL
-    supplies nothing else. Tables are the views ``logs`` and ``users``.
+    supplies nothing else. Tables are the views ``logs`` (or ``source``) and ``users``.
     """
     window = (
         "AND l.log_time >= b.start_day - INTERVAL 1 DAY AND l.log_time < b.end_day + INTERVAL 1 DAY"
@@ -20,12 +20,12 @@ def validated_sql(period: bool, lookback_days: int | None) -> str:
     return f"""
 bounds AS (
   SELECT min(CAST(log_time AS DATE)) AS start_day, max(CAST(log_time AS DATE)) AS end_day
-  FROM logs WHERE loaded_at >= log_time AND loaded_at <= log_time + INTERVAL 14 DAY
+  FROM {source} WHERE loaded_at >= log_time AND loaded_at <= log_time + INTERVAL 14 DAY
 ),
 s1 AS (
   SELECT l.user_id, l.event_type, l.object_type, l.object_id, l.server_response,
          l.response_details, l.log_time, l.loaded_at
-  FROM logs l, bounds b
+  FROM {source} l, bounds b
   WHERE l.user_id IS NOT NULL AND l.log_time IS NOT NULL AND l.response_details IS NOT NULL
     AND l.event_type IN ('first_visit', 'registration', 'login', 'logout', 'create_topic',
                          'view_topic', 'delete_topic', 'write_message')
