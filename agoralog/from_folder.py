@@ -23,6 +23,7 @@ from agoralog.operators import (
     graph,
     integrity,
     metrics,
+    models,
     prepare,
     quality,
     sequence,
@@ -378,3 +379,15 @@ def run_generation(spark: SparkSession, folder: str) -> DataFrame:
     start, end = observed_period(t.logs)
     n = t.users.count()
     return generation.run_generation(spark, work_area(spark, "generated"), n, end, (end - start).days + 1).logs
+
+
+def d1_return_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of every registrant from a model fit on the folder's registrants."""
+    t = forum_tables(spark, folder)
+    return models.d1_return_model(t.logs, t.users).scores
+
+
+def metric_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    start, end = observed_period(t.logs)
+    return models.metric_anomaly_model(t.logs, t.users, start, end)
