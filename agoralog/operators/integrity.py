@@ -1,7 +1,7 @@
 """Store constraints as Spark jobs: keys, references, formats, account deletion and upserts.
 
-The reference implementation relied on the database to enforce these; on
-files they are checks. Each aggregates per value before any join, so a hot
+A relational store would enforce these as constraints; on Parquet files
+they are checks. Each aggregates per value before any join, so a hot
 account's rows are combined map-side and never meet in one task.
 """
 
