@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agoralog.functions.columns import (
@@ -63,8 +63,19 @@ def user_day_facts(ctx: DataFrame) -> DataFrame:
 
 
 def day_facts(user_days: DataFrame) -> DataFrame:
-    """One row per day: summed counts, registrants, and users retained from the day before."""
-    sums = user_days.groupBy("day").agg(
+    """One row per day: summed counts, registrants, and users retained from the day before.
+
+    A user is retained on D when they registered on D-1 and have any event on
+    D. That is read off the user's previous active day with ``lag`` over
+    their user-day rows. The window holds one row per day an account was
+    active, so even the busiest account is bounded by the calendar. The
+    user-day table is consumed once: no self-join that would recompute it.
+    """
+    by_user = Window.partitionBy("user_id").orderBy("day")
+    prev_day = F.lag("day").over(by_user)
+    prev_registrations = F.lag("registrations").over(by_user)
+    retained = (prev_day == F.date_sub("day", 1)) & (prev_registrations > 0)
+    return user_days.withColumn("_retained", F.coalesce(retained, F.lit(False))).groupBy("day").agg(
         F.sum("events").alias("events"),
         F.sum("errors").alias("errors"),
         F.sum("registrations").alias("registrations"),
@@ -76,16 +87,40 @@ def day_facts(user_days: DataFrame) -> DataFrame:
         F.count_if(F.col("registrations") > 0).alias("registrants"),
         F.count(F.lit(1)).alias("active_users"),
         F.count_if(F.col("is_registered")).alias("registered_users"),
+        F.count_if("_retained").alias("retained"),
     )
-    # Users who registered on D-1 and have any event on D, keyed by D.
-    cohort = user_days.filter(F.col("registrations") > 0).select("user_id", F.date_add("day", 1).alias("day"))
-    retained = (
-        user_days.select("user_id", "day")
-        .join(cohort, ["user_id", "day"], "left_semi")
+
+
+# Day-fact columns read for the day itself, and those read from the day before.
+_CURRENT = ("registrations", "messages", "anon_messages", "topics_created", "sessions", "session_micros", "retained")
+_PREVIOUS = (("topics_created", "prev_topics"), ("registrants", "prev_registrants"))
+
+
+def _with_previous_day(facts: DataFrame) -> DataFrame:
+    """Each day's current facts next to the previous day's, from one pass over ``facts``.
+
+    Every fact row is emitted twice, as the current values of its day and as
+    the previous-day values of the next day, then folded per day. The facts
+    table is read once, so its whole lineage runs once.
+    """
+    none = F.lit(None).cast("long")
+    as_current = F.struct(
+        F.col("day").alias("day"),
+        *[F.col(c).cast("long").alias(c) for c in _CURRENT],
+        *[none.alias(alias) for _, alias in _PREVIOUS],
+    )
+    as_previous = F.struct(
+        F.date_add("day", 1).alias("day"),
+        *[none.alias(c) for c in _CURRENT],
+        *[F.col(c).cast("long").alias(alias) for c, alias in _PREVIOUS],
+    )
+    names = [*_CURRENT, *[alias for _, alias in _PREVIOUS]]
+    return (
+        facts.select(F.explode(F.array(as_current, as_previous)).alias("f"))
+        .select("f.*")
         .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("retained"))
+        .agg(*[F.max(n).alias(n) for n in names])
     )
-    return sums.join(retained, "day", "full")
 
 
 def metrics_on_days(facts: DataFrame, days: DataFrame) -> DataFrame:
@@ -94,15 +129,7 @@ def metrics_on_days(facts: DataFrame, days: DataFrame) -> DataFrame:
     Days without facts get zero counts; the previous day's topic count and
     registrants give growth and retention, NULL on a zero denominator.
     """
-    cur = facts.select(
-        "day", "registrations", "messages", "anon_messages", "topics_created", "sessions", "session_micros", "retained"
-    )
-    prev = facts.select(
-        F.date_add("day", 1).alias("day"),
-        F.col("topics_created").alias("prev_topics"),
-        F.col("registrants").alias("prev_registrants"),
-    )
-    m = days.select("day").join(cur, "day", "left").join(prev, "day", "left")
+    m = days.select("day").join(_with_previous_day(facts), "day", "left")
     z = _zero_if_null
     return m.select(
         "day",

@@ -199,18 +199,30 @@ def classify_rows(
     One pass; valid plus rejected rows give back the input window.
     """
     rows = period_rows(logs.select(*LOG_COLUMNS), start, end).withColumn("violations", violations())
-    broken = rows.filter(F.size("violations") > 0)
-    ranked = rank_per_key(rows.filter(F.size("violations") == 0).drop("violations"))
-    duplicates = ranked.filter("_rank > 1").drop("_rank").withColumn("violations", F.array(F.lit("duplicate_key")))
-    ctx = with_usernames(with_previous_auth(ranked.filter("_rank = 1").drop("_rank"), lookback_days), users)
+    valid = F.size(F.col("violations")) == 0
+    # One scan and one shuffle for all rows: rows breaking a column rule sort
+    # after the valid rows of their key and contribute no auth events, so
+    # the key choice and the sequence scan see the valid rows only.
+    ranked = rank_per_key(rows, eligible=valid)
+    kept = valid & (F.col("_rank") == 1)
+    ctx = with_usernames(with_previous_auth(ranked, lookback_days, eligible=kept), users)
     sequence_rules = F.array_compact(
         F.array(
             F.when(anonymous_topic(successful_only), F.lit("anonymous_topic")),
             F.when(repeated_logout(), F.lit("repeated_logout")),
         )
     )
-    ctx = ctx.withColumn("violations", sequence_rules)
-    return ctx.unionByName(broken, allowMissingColumns=True).unionByName(duplicates, allowMissingColumns=True)
+    status = (
+        F.when(~valid, F.col("violations"))
+        .when(F.col("_rank") > 1, F.array(F.lit("duplicate_key")))
+        .otherwise(sequence_rules)
+    )
+    context = ("username", "prev_auth_type", "prev_auth_time")
+    return ctx.select(
+        *[c for c in ctx.columns if c not in ("violations", "_rank", *context)],
+        *[F.when(kept, F.col(c)).alias(c) for c in context],
+        status.alias("violations"),
+    )
 
 
 def validate_logs(

@@ -47,46 +47,65 @@ def keep_first_per_key(rows: DataFrame) -> DataFrame:
     return rank_per_key(rows).filter("_rank = 1").drop("_rank")
 
 
-def rank_per_key(rows: DataFrame) -> DataFrame:
-    """Rows with ``_rank``: 1 for the row :func:`keep_first_per_key` keeps, 2.. for the others."""
+def rank_per_key(rows: DataFrame, eligible: Column | None = None) -> DataFrame:
+    """Rows with ``_rank``: 1 for the row :func:`keep_first_per_key` keeps, 2.. for the others.
+
+    With ``eligible``, rows where it is false sort after every eligible row of
+    their key, so the ranks of eligible rows are their ranks among eligible
+    rows alone; the other rows ride along in the same shuffle.
+    """
     bucketed = with_buckets(rows).repartition(*BUCKET)
-    order = Window.partitionBy(*BUCKET, "log_time").orderBy(
+    order = [
         F.col("loaded_at").asc_nulls_last(),
         F.col("event_type").asc_nulls_last(),
         F.col("object_type").asc_nulls_first(),
         F.col("object_id").asc_nulls_first(),
         F.col("server_response").asc_nulls_first(),
         F.col("response_details").asc_nulls_first(),
-    )
-    return bucketed.withColumn("_rank", F.row_number().over(order))
-
-
-def _auth_struct() -> Column:
-    return F.when(
-        is_auth("event_type"),
-        F.struct(F.col("log_time").alias("time"), F.col("event_type").alias("type")),
-    )
-
-
-def with_previous_auth(keyed: DataFrame, lookback_days: int | None = None, prefix: str = "prev_auth") -> DataFrame:
+    ]
+    if eligible is not None:
+        order.insert(0, F.when(eligible, F.lit(0)).otherwise(F.lit(1)).asc())
+    window = Window.partitionBy(*BUCKET, "log_time").orderBy(*order)
+    return bucketed.withColumn("_rank", F.row_number().over(window))
+
+
+def _auth_struct(eligible: Column | None = None) -> Column:
+    cond = is_auth("event_type")
+    if eligible is not None:
+        cond = cond & eligible
+    return F.when(cond, F.struct(F.col("log_time").alias("time"), F.col("event_type").alias("type")))
+
+
+def with_previous_auth(
+    keyed: DataFrame,
+    lookback_days: int | None = None,
+    prefix: str = "prev_auth",
+    eligible: Column | None = None,
+) -> DataFrame:
     """Add ``<prefix>_type`` and ``<prefix>_time``: the user's latest earlier login or logout.
 
     ``lookback_days=None`` looks back without limit; ``lookback_days=1``
     ignores a predecessor dated before the row's previous calendar day.
-    Input must be unique per ``(user_id, log_time)``, so ordering by
-    ``log_time`` alone equals ordering by ``(log_time, event_type)``.
+    The rows that count as predecessors (all, or those where ``eligible``
+    holds) must be unique per ``(user_id, log_time)``, so ordering by
+    ``log_time`` alone equals ordering by ``(log_time, event_type)``. Rows
+    outside ``eligible`` get a value too, which the caller ignores.
     """
-    rows = with_buckets(keyed).withColumn("_auth", _auth_struct())
+    rows = with_buckets(keyed).withColumn("_auth", _auth_struct(eligible))
     in_bucket = Window.partitionBy(*BUCKET).orderBy("log_time").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_prev_in", F.last("_auth", ignorenulls=True).over(in_bucket))
 
     # Last auth event of every bucket an account has rows in (NULL if none),
     # then the latest one from strictly earlier buckets of the same account.
-    buckets = with_buckets(keyed).groupBy(*BUCKET).agg(F.max(_auth_struct()).alias("_last"))
+    buckets = with_buckets(keyed).groupBy(*BUCKET).agg(F.max(_auth_struct(eligible)).alias("_last"))
     earlier = Window.partitionBy("user_id").orderBy("_day", "_hour").rowsBetween(Window.unboundedPreceding, -1)
     carry = buckets.select(*BUCKET, F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
 
-    joined = rows.join(carry, list(BUCKET), "inner")
+    # Null-safe keys (they are never NULL here) keep Spark from inferring
+    # not-null filters for one side only; both sides then share one plan
+    # below the bucket shuffle, and the shuffle of the log runs once.
+    on = [rows[k].eqNullSafe(carry[k]) for k in BUCKET]
+    joined = rows.join(carry, on, "inner").drop(*[carry[k] for k in BUCKET])
     prev = F.coalesce(F.col("_prev_in"), F.col("_carry"))
     if lookback_days is not None:
         prev = F.when(F.to_date(prev["time"]) >= F.date_sub(F.col("_day"), lookback_days), prev)
