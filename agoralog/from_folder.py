@@ -256,6 +256,16 @@ def deleted_topic_activity(spark: SparkSession, folder: str) -> DataFrame:
     return activity.deleted_topic_activity(t.logs, t.users, t.messages)
 
 
+def session_length_bands(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return activity.session_length_bands(t.logs, t.users)
+
+
+def topic_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return activity.topic_lifecycle(t.topics, t.logs, t.users, t.messages)
+
+
 def peak_concurrent_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return activity.peak_concurrent_sessions(forum_tables(spark, folder).logs)
 

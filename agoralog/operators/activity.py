@@ -19,9 +19,10 @@ from agoralog.functions.columns import (
     is_anonymous,
     micros_between,
     percent,
+    seconds_between,
     truncated_mean_seconds,
 )
-from agoralog.operators.metrics import day_facts, user_day_facts
+from agoralog.operators.metrics import day_facts, validated_user_days
 from agoralog.operators.quality import keyed_events, validated_context
 from agoralog.operators.sequence import session_flag, sessions_from_context, with_previous_auth
 from agoralog.operators.validation_sql import validated_sql
@@ -34,8 +35,7 @@ def whole_log_events(logs: DataFrame, users: DataFrame) -> DataFrame:
 
 def daily_active_users(logs: DataFrame, users: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Distinct active users per day, split into registered and anonymous; empty days are 0."""
-    ctx = validated_context(logs, users, start, end, lookback_days=1)
-    facts = day_facts(user_day_facts(ctx))
+    facts = day_facts(validated_user_days(logs, users, start, end, lookback_days=1))
     spine = logs.sparkSession.range(1).select(day_spine(start, end).alias("day"))
     m = spine.join(facts.select("day", "active_users", "registered_users"), "day", "left")
     active = F.coalesce(F.col("active_users"), F.lit(0)).cast("long")
@@ -302,6 +302,87 @@ def monthly_metrics_rollup(logs: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+# Session-length bands: (upper bound in seconds, label); the last band is open.
+SESSION_BANDS = (
+    (60, "under_1m"),
+    (300, "1m_to_5m"),
+    (1800, "5m_to_30m"),
+    (7200, "30m_to_2h"),
+    (None, "2h_and_over"),
+)
+
+
+def session_length_bands(logs: DataFrame, users: DataFrame, bands=SESSION_BANDS) -> DataFrame:
+    """Sessions ending on each day, counted per length band, with each band's share of the day.
+
+    Sessions are those of the daily report (validated rows, one-day
+    lookback), so the bands break down the mean session length it
+    publishes. The share is taken over a per-day table of at most one row
+    per band, so the window is bounded by the calendar.
+    """
+    ctx = whole_log_events(logs, users)
+    micros = micros_between(F.col("prev_auth_time"), F.col("log_time"))
+    band = None
+    for upper, label in bands:
+        if upper is None:
+            band = F.lit(label) if band is None else band.otherwise(F.lit(label))
+        else:
+            cond = micros < F.lit(upper * 1_000_000)
+            band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    counts = (
+        ctx.filter(session_flag())
+        .groupBy(F.col("_day").alias("day"), band.alias("band"))
+        .agg(F.count(F.lit(1)).alias("sessions"))
+    )
+    per_day = Window.partitionBy("day")
+    return counts.select(
+        "day",
+        "band",
+        F.col("sessions").cast("long"),
+        percent(F.col("sessions"), F.sum("sessions").over(per_day)).alias("share_pct"),
+    )
+
+
+def topic_lifecycle(topics: DataFrame, logs: DataFrame, users: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per topic: creation, first and last message, first successful deletion, and the gaps between.
+
+    Messages and deletions are each reduced to one row per topic before
+    joining the topic table, so a topic with a great many messages is
+    combined map-side and every join is one-to-one. Ids match ignoring case.
+    """
+    deleted = (
+        whole_log_events(logs, users)
+        .filter(
+            (F.col("event_type") == "delete_topic")
+            & (F.col("server_response") == "success")
+            & F.col("object_id").isNotNull()
+        )
+        .groupBy(F.lower("object_id").alias("topic_id"))
+        .agg(F.min("log_time").alias("deleted_at"))
+    )
+    msgs = (
+        messages.filter(F.col("topic_id").isNotNull())
+        .groupBy(F.lower("topic_id").alias("topic_id"))
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.min("created_at").alias("first_message_at"),
+            F.max("created_at").alias("last_message_at"),
+        )
+    )
+    t = topics.select("id", "created_at", F.lower("id").alias("topic_id"))
+    out = t.join(msgs, "topic_id", "left").join(deleted, "topic_id", "left")
+    return out.select(
+        "id",
+        "created_at",
+        _zero("messages"),
+        "first_message_at",
+        "last_message_at",
+        "deleted_at",
+        seconds_between(F.col("created_at"), F.col("first_message_at")).alias("seconds_to_first_message"),
+        seconds_between(F.col("first_message_at"), F.col("last_message_at")).alias("message_span_sec"),
+    )
+
+
 def _whole_l1() -> str:
     return "WITH " + validated_sql(period=False, lookback_days=1)
 
@@ -474,3 +555,46 @@ SELECT strftime(log_time, '%Y-%m') AS month, count(DISTINCT user_id) AS active_u
     AS avg_session_duration_sec
 FROM v GROUP BY 1"""
 )
+
+_BAND_CASES = "\n".join(
+    f"    WHEN us < {upper * 1_000_000} THEN '{label}'" for upper, label in SESSION_BANDS if upper is not None
+)
+
+# Sessions per day and length band, with the band's share of the day's sessions.
+SESSION_LENGTH_BANDS_SQL = (
+    _whole_l1()
+    + f""",
+s AS (
+  SELECT CAST(log_time AS DATE) AS day, date_diff('microsecond', prev_time, log_time) AS us
+  FROM v WHERE event_type = 'logout' AND prev_type = 'login'
+),
+b AS (
+  SELECT day, CASE
+{_BAND_CASES}
+    ELSE '{SESSION_BANDS[-1][1]}' END AS band
+  FROM s
+)
+SELECT day, band, count(*) AS sessions,
+  CAST(count(*) AS DOUBLE) * 100 / sum(count(*)) OVER (PARTITION BY day) AS share_pct
+FROM b GROUP BY day, band"""
+)
+
+# Creation, first and last message, first successful deletion and the gaps, per topic.
+TOPIC_LIFECYCLE_SQL = (
+    _whole_l1()
+    + """,
+d AS (
+  SELECT lower(object_id) AS topic_id, min(log_time) AS deleted_at FROM v
+  WHERE event_type = 'delete_topic' AND server_response = 'success' AND object_id IS NOT NULL GROUP BY 1
+),
+m AS (
+  SELECT lower(topic_id) AS topic_id, count(*) AS messages, min(created_at) AS first_message_at,
+         max(created_at) AS last_message_at
+  FROM messages WHERE topic_id IS NOT NULL GROUP BY 1
+)
+SELECT t.id, t.created_at, coalesce(m.messages, 0) AS messages, m.first_message_at, m.last_message_at,
+  d.deleted_at,
+  date_diff('microsecond', t.created_at, m.first_message_at) / 1000000.0 AS seconds_to_first_message,
+  date_diff('microsecond', m.first_message_at, m.last_message_at) / 1000000.0 AS message_span_sec
+FROM topics t LEFT JOIN m ON m.topic_id = lower(t.id) LEFT JOIN d ON d.topic_id = lower(t.id)"""
+)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agoralog.functions.columns import UUID_PATTERN
@@ -45,34 +45,63 @@ def check_foreign_key(logs: DataFrame, users: DataFrame, topics: DataFrame, mess
     return reduce(DataFrame.unionByName, parts)
 
 
-def _failing(df: DataFrame, table: str, column: str, bad) -> DataFrame:
+def _failing(df: DataFrame, table: str, checks: list[tuple[str, Column]]) -> DataFrame:
+    """``(table_name, column_name, value, rows)`` for the values failing their column's check.
+
+    All checks of a table run in one scan: each row yields the (column,
+    value) pairs it fails, and one aggregate counts them, combining
+    repeats map-side.
+    """
+    failed = F.array_compact(
+        F.array(
+            *[
+                F.when(
+                    F.col(column).isNotNull() & bad,
+                    F.struct(F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value")),
+                )
+                for column, bad in checks
+            ]
+        )
+    )
     return (
-        df.filter(F.col(column).isNotNull() & bad)
-        .groupBy(F.col(column).alias("value"))
+        df.select(F.explode(failed).alias("f"))
+        .groupBy("f.column_name", "f.value")
         .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "rows")
+        .select(F.lit(table).alias("table_name"), "column_name", "value", "rows")
     )
 
 
-def _not_uuid(column: str):
+def _not_uuid(column: str) -> Column:
     return ~F.col(column).rlike(UUID_PATTERN)
 
 
 def check_formats(logs: DataFrame, users: DataFrame, topics: DataFrame, messages: DataFrame) -> DataFrame:
     """Malformed UUIDs, over-long names and e-mails, and response details that are not JSON."""
-    not_uuid = _not_uuid
     parts = [
-        _failing(logs, "logs", "user_id", not_uuid("user_id")),
-        _failing(logs, "logs", "object_id", not_uuid("object_id")),
-        _failing(users, "users", "user_id", not_uuid("user_id")),
-        _failing(topics, "topics", "id", not_uuid("id")),
-        _failing(topics, "topics", "user_id", not_uuid("user_id")),
-        _failing(messages, "messages", "id", not_uuid("id")),
-        _failing(messages, "messages", "topic_id", not_uuid("topic_id")),
-        _failing(messages, "messages", "user_id", not_uuid("user_id")),
-        _failing(users, "users", "username", F.char_length("username") > USERNAME_MAX_CHARS),
-        _failing(users, "users", "email", F.char_length("email") > EMAIL_MAX_CHARS),
-        _failing(logs, "logs", "response_details", F.try_parse_json("response_details").isNull()),
+        _failing(
+            logs,
+            "logs",
+            [
+                ("user_id", _not_uuid("user_id")),
+                ("object_id", _not_uuid("object_id")),
+                ("response_details", F.try_parse_json("response_details").isNull()),
+            ],
+        ),
+        _failing(
+            users,
+            "users",
+            [
+                ("user_id", _not_uuid("user_id")),
+                ("username", F.char_length("username") > USERNAME_MAX_CHARS),
+                ("email", F.char_length("email") > EMAIL_MAX_CHARS),
+            ],
+        ),
+        _failing(topics, "topics", [("id", _not_uuid("id")), ("user_id", _not_uuid("user_id"))]),
+        _failing(
+            messages,
+            "messages",
+            [("id", _not_uuid("id")), ("topic_id", _not_uuid("topic_id")), ("user_id", _not_uuid("user_id"))],
+        ),
     ]
     return reduce(DataFrame.unionByName, parts)
 

@@ -22,9 +22,9 @@ from agoralog.functions.columns import (
     percent,
     truncated_mean_seconds,
 )
-from agoralog.operators.quality import validated_context
+from agoralog.operators.quality import keyed_events, repeated_logout, validated_context
 from agoralog.operators.validation_sql import validated_sql
-from agoralog.operators.sequence import auth_gap_micros, session_flag
+from agoralog.operators.sequence import auth_gap_micros, session_flag, with_previous_auth
 
 DAILY_METRIC_COLUMNS = (
     "day",
@@ -62,6 +62,51 @@ def user_day_facts(ctx: DataFrame) -> DataFrame:
     )
 
 
+def validated_user_days(
+    logs: DataFrame, users: DataFrame, start: dt.date, end: dt.date, lookback_days: int | None = 1
+) -> DataFrame:
+    """:func:`user_day_facts` of the validated rows, with the account lookup after the aggregate.
+
+    Anonymity belongs to the account, so the rows are reduced to one per
+    ``(user_id, day)`` first, with topic creations counted apart, and only
+    that table meets ``users``. The rule dropping anonymous topic creations
+    becomes arithmetic on the counts, and a user-day left with no rows is
+    dropped, as when the rows are filtered one by one. The log is shuffled
+    once (by account bucket); the join moves account-days, not events.
+    """
+    rows = with_previous_auth(keyed_events(logs, start, end), lookback_days).filter(~repeated_logout())
+    et = F.col("event_type")
+    error = F.col("server_response") == "error"
+    creates = et == "create_topic"
+    session = session_flag()
+    counts = rows.groupBy("user_id", F.col("_day").alias("day")).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        _count_if(error).alias("_errors"),
+        _count_if(et == "registration").alias("registrations"),
+        _count_if(et == "write_message").alias("messages"),
+        _count_if(creates).alias("_creates"),
+        _count_if(creates & error).alias("_create_errors"),
+        _count_if(session).alias("sessions"),
+        F.sum(F.when(session, micros_between(F.col("prev_auth_time"), F.col("log_time")))).alias("session_micros"),
+    )
+    anonymous = is_anonymous()
+    none = F.lit(0).cast("long")
+    facts = counts.join(users.select("user_id", "username"), "user_id", "left").select(
+        "user_id",
+        "day",
+        (F.col("_rows") - F.when(anonymous, F.col("_creates")).otherwise(none)).alias("events"),
+        (F.col("_errors") - F.when(anonymous, F.col("_create_errors")).otherwise(none)).alias("errors"),
+        "registrations",
+        "messages",
+        F.when(anonymous, F.col("messages")).otherwise(none).alias("anon_messages"),
+        F.when(anonymous, none).otherwise(F.col("_creates")).alias("topics_created"),
+        "sessions",
+        "session_micros",
+        (~anonymous).alias("is_registered"),
+    )
+    return facts.filter(F.col("events") > 0)
+
+
 def day_facts(user_days: DataFrame) -> DataFrame:
     """One row per day: summed counts, registrants, and users retained from the day before.
 
@@ -155,16 +200,16 @@ def daily_metrics(logs: DataFrame, users: DataFrame, start: dt.date, end: dt.dat
     one-day lookback, whatever their server response. Counts are 0 on empty
     days; a zero denominator gives NULL.
     """
-    ctx = validated_context(logs, users, start, end, lookback_days=1)
-    facts = day_facts(user_day_facts(ctx))
+    facts = day_facts(validated_user_days(logs, users, start, end, lookback_days=1))
     return assemble_daily_metrics(facts, start, end).orderBy("day")
 
 
 def error_rate(logs: DataFrame, users: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Daily share of validated events answered with an error, empty days included."""
-    ctx = validated_context(logs, users, start, end, lookback_days=1)
-    per_day = ctx.groupBy(F.col("_day").alias("day")).agg(
-        F.count(F.lit(1)).alias("events"), _count_if(F.col("server_response") == "error").alias("errors")
+    per_day = (
+        validated_user_days(logs, users, start, end, lookback_days=1)
+        .groupBy("day")
+        .agg(F.sum("events").alias("events"), F.sum("errors").alias("errors"))
     )
     spine = logs.sparkSession.range(1).select(day_spine(start, end).alias("day"))
     m = spine.join(per_day, "day", "left")
@@ -240,13 +285,16 @@ def detect_anomalies(
     max_error_rate: float = 0.5,
 ) -> DataFrame:
     """``(day, rule, value, threshold)`` for each day and rule strictly above its threshold."""
-    ctx = validated_context(logs, users, start, end, lookback_days=1)
-    facts = ctx.filter((F.col("_day") >= F.lit(start)) & (F.col("_day") <= F.lit(end)))
-    per_day = facts.groupBy(F.col("_day").alias("day")).agg(
-        F.count(F.lit(1)).alias("events"),
-        _count_if(F.col("server_response") == "error").alias("errors"),
-        _count_if(F.col("event_type") == "write_message").alias("messages"),
-        _count_if((F.col("event_type") == "write_message") & is_anonymous()).alias("anon_messages"),
+    user_days = validated_user_days(logs, users, start, end, lookback_days=1)
+    per_day = (
+        user_days.filter((F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(end)))
+        .groupBy("day")
+        .agg(
+            F.sum("events").alias("events"),
+            F.sum("errors").alias("errors"),
+            F.sum("messages").alias("messages"),
+            F.sum("anon_messages").alias("anon_messages"),
+        )
     )
     return anomalies_from_counts(per_day, max_anon_share, max_error_rate)
 

@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
-from agoralog.operators.metrics import DAILY_METRIC_COLUMNS, day_facts, metrics_on_days, user_day_facts
-from agoralog.operators.quality import validated_context
+from agoralog.operators.metrics import DAILY_METRIC_COLUMNS, day_facts, metrics_on_days, validated_user_days
 from agoralog.sources.files import path_exists
 
 COMPLETED = StructType([StructField("run_id", LongType()), StructField("completed_at", TimestampNTZType())])
@@ -51,8 +50,8 @@ def metrics_for_days(logs: DataFrame, users: DataFrame, days: DataFrame) -> Data
     bounds = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return days.select("day").limit(0)
-    ctx = validated_context(logs, users, bounds["lo"], bounds["hi"], lookback_days=1)
-    return metrics_on_days(day_facts(user_day_facts(ctx)), days.select("day").distinct())
+    user_days = validated_user_days(logs, users, bounds["lo"], bounds["hi"], lookback_days=1)
+    return metrics_on_days(day_facts(user_days), days.select("day").distinct())
 
 
 def serve_report_requests(
