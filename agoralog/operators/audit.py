@@ -19,17 +19,21 @@ from agoralog.schemas import LOG_COLUMNS
 def number_within(rows: DataFrame, keys: list[str], order: list[Column], name: str = "seq") -> DataFrame:
     """Number rows from 1 within ``keys`` in ``order``, whose first element must be ``log_time`` ascending.
 
-    Rows are split into ``(keys, day)`` buckets; each bucket is numbered by
-    its own window and shifted by the number of rows of the same keys in
-    earlier days, taken from a per-bucket count table.
+    Rows are shuffled once into ``(keys, day)`` buckets and numbered there by
+    a window; each bucket's size is read off the numbered rows, and a window
+    over the small per-bucket table gives the number of rows of the same
+    keys in earlier days, which shifts the bucket's numbers. The bucket
+    table and the rows share the one shuffle of the input.
     """
-    b = rows.withColumn("_nday", F.to_date("log_time"))
-    counts = b.groupBy(*keys, "_nday").agg(F.count(F.lit(1)).alias("_n"))
+    bucket = [*keys, "_nday"]
+    b = rows.withColumn("_nday", F.to_date("log_time")).repartition(*bucket)
+    numbered = b.withColumn("_within", F.row_number().over(Window.partitionBy(*bucket).orderBy(*order)))
+    counts = numbered.groupBy(*bucket).agg(F.max("_within").alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_nday").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, "_nday", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    inner = Window.partitionBy(*keys, "_nday").orderBy(*order)
-    numbered = b.withColumn("_within", F.row_number().over(inner))
-    out = numbered.join(offsets, [*keys, "_nday"], "inner")
+    offsets = counts.select(*bucket, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    # Null-safe keys infer no filter for one side only, so both sides keep one plan below the shuffle.
+    on = [numbered[k].eqNullSafe(offsets[k]) for k in bucket]
+    out = numbered.join(offsets, on, "inner").drop(*[offsets[k] for k in bucket])
     return out.withColumn(name, (F.col("_offset") + F.col("_within")).cast("long")).drop("_nday", "_within", "_offset")
 
 

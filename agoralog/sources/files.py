@@ -44,6 +44,13 @@ def publish_single_file(spark: SparkSession, folder: str, target: str, suffix: s
     return target
 
 
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created earlier in the same job (never an input path)."""
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small marker file (for commit records of a job)."""
     fs, hpath = _fs(spark, path)
