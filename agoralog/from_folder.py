@@ -91,17 +91,18 @@ def data_availability(spark: SparkSession, folder: str) -> DataFrame:
 
 def previous_auth_event(spark: SparkSession, folder: str) -> DataFrame:
     t = forum_tables(spark, folder)
-    return sequence.previous_auth_event(quality.keyed_events(t.logs))
+    ctx = quality.keyed_previous_auth(t.logs)
+    return ctx.select(*LOG_COLUMNS, "prev_auth_type", "prev_auth_time")
 
 
 def auth_gaps(spark: SparkSession, folder: str) -> DataFrame:
     t = forum_tables(spark, folder)
-    return sequence.auth_gaps(quality.keyed_events(t.logs))
+    return sequence.auth_gaps_from_context(quality.keyed_previous_auth(t.logs))
 
 
 def sessions(spark: SparkSession, folder: str) -> DataFrame:
     t = forum_tables(spark, folder)
-    return sequence.sessions(quality.keyed_events(t.logs), lookback_days=1)
+    return sequence.sessions_from_context(quality.keyed_previous_auth(t.logs, lookback_days=1))
 
 
 def check_repeated_logout(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,8 +23,8 @@ from agoralog.functions.columns import (
     truncated_mean_seconds,
 )
 from agoralog.operators.metrics import day_facts, validated_user_days
-from agoralog.operators.quality import keyed_events, validated_context
-from agoralog.operators.sequence import session_flag, sessions_from_context, with_previous_auth
+from agoralog.operators.quality import keyed_previous_auth, validated_context
+from agoralog.operators.sequence import session_flag, sessions_from_context
 from agoralog.operators.validation_sql import validated_sql
 
 
@@ -229,7 +229,7 @@ def peak_concurrent_sessions(logs: DataFrame, lookback_days: int = 1) -> DataFra
     from the sessions already open at midnight. The running sum is a two-level
     prefix sum over ``(day, hour)`` buckets, so no task holds a whole day.
     """
-    sess = sessions_from_context(with_previous_auth(keyed_events(logs), lookback_days)).select(
+    sess = sessions_from_context(keyed_previous_auth(logs, lookback_days=lookback_days)).select(
         "login_time", "logout_time"
     )
     login_day, logout_day = F.to_date("login_time"), F.to_date("logout_time")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agoralog.operators.activity import topic_views, whole_log_events
-from agoralog.operators.quality import keyed_events
-from agoralog.operators.sequence import sessions
+from agoralog.operators.quality import keyed_previous_auth
+from agoralog.operators.sequence import sessions_from_context
 
 
 def approx_daily_active_users(logs: DataFrame, users: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -29,7 +29,7 @@ def approx_session_percentiles(logs: DataFrame, accuracy: int = 10_000) -> DataF
     Greenwald-Khanna summaries bounded by ``accuracy`` (rank error about
     1/accuracy) replace a sort of every session.
     """
-    s = sessions(keyed_events(logs), lookback_days=1)
+    s = sessions_from_context(keyed_previous_auth(logs, lookback_days=1))
     q = F.percentile_approx("duration_sec", [0.5, 0.9, 0.99], accuracy)
     out = s.groupBy("day").agg(F.count(F.lit(1)).alias("sessions"), q.alias("q"))
     return out.select(

@@ -25,16 +25,17 @@ def number_within(rows: DataFrame, keys: list[str], order: list[Column], name: s
     keys in earlier days, which shifts the bucket's numbers. The bucket
     table and the rows share the one shuffle of the input.
     """
-    bucket = [*keys, "_nday"]
-    b = rows.withColumn("_nday", F.to_date("log_time")).repartition(*bucket)
-    numbered = b.withColumn("_within", F.row_number().over(Window.partitionBy(*bucket).orderBy(*order)))
-    counts = numbered.groupBy(*bucket).agg(F.max("_within").alias("_n"))
+    b = rows.withColumn("_nday", F.to_date("log_time"))
+    parts = [*keys, "_nday"]
+    # One exact, non-NULL key per bucket (a NULL part has its own code).
+    key = F.concat_ws("|", *[F.coalesce(F.concat(F.lit("v"), F.col(c).cast("string")), F.lit("n")) for c in parts])
+    b = b.withColumn("_nkey", key).repartition("_nkey")
+    numbered = b.withColumn("_within", F.row_number().over(Window.partitionBy("_nkey").orderBy(*order)))
+    counts = numbered.groupBy("_nkey", *parts).agg(F.max("_within").alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_nday").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*bucket, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    # Null-safe keys infer no filter for one side only, so both sides keep one plan below the shuffle.
-    on = [numbered[k].eqNullSafe(offsets[k]) for k in bucket]
-    out = numbered.join(offsets, on, "inner").drop(*[offsets[k] for k in bucket])
-    return out.withColumn(name, (F.col("_offset") + F.col("_within")).cast("long")).drop("_nday", "_within", "_offset")
+    offsets = counts.select("_nkey", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    out = numbered.join(offsets, "_nkey", "inner")
+    return out.withColumn(name, (F.col("_offset") + F.col("_within")).cast("long")).drop("_nkey", "_nday", "_within", "_offset")
 
 
 def user_timeline(logs: DataFrame, user_ids=None) -> DataFrame:

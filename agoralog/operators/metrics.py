@@ -22,9 +22,9 @@ from agoralog.functions.columns import (
     percent,
     truncated_mean_seconds,
 )
-from agoralog.operators.quality import keyed_events, repeated_logout, validated_context
+from agoralog.operators.quality import keyed_previous_auth, repeated_logout, validated_context
 from agoralog.operators.validation_sql import validated_sql
-from agoralog.operators.sequence import auth_gap_micros, session_flag, with_previous_auth
+from agoralog.operators.sequence import auth_gap_micros, session_flag
 
 DAILY_METRIC_COLUMNS = (
     "day",
@@ -74,7 +74,7 @@ def validated_user_days(
     dropped, as when the rows are filtered one by one. The log is shuffled
     once (by account bucket); the join moves account-days, not events.
     """
-    rows = with_previous_auth(keyed_events(logs, start, end), lookback_days).filter(~repeated_logout())
+    rows = keyed_previous_auth(logs, start, end, lookback_days).filter(~repeated_logout())
     et = F.col("event_type")
     error = F.col("server_response") == "error"
     creates = et == "create_topic"

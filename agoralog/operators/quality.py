@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agoralog.functions.columns import ts_lit
-from agoralog.operators.sequence import keep_first_per_key, rank_per_key, with_previous_auth
+from agoralog.operators.sequence import keep_first_per_key, ranked_previous_auth
 from agoralog.operators.validation_sql import validated_sql
 from agoralog.sources.files import path_exists
 from agoralog.schemas import EVENT_TYPES, LOG_COLUMNS, OBJECT_TYPES, SERVER_RESPONSES
@@ -141,6 +141,20 @@ def keyed_events(logs: DataFrame, start: dt.date | None = None, end: dt.date | N
     return keep_first_per_key(rows)
 
 
+def keyed_previous_auth(
+    logs: DataFrame,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    lookback_days: int | None = None,
+) -> DataFrame:
+    """Stage-1 rows (as :func:`keyed_events`) with ``prev_auth_type`` and ``prev_auth_time``.
+
+    The key choice and the sequence scan share one shuffle and one sort.
+    """
+    rows = period_rows(logs.select(*LOG_COLUMNS), start, end).filter(passes_column_rules())
+    return ranked_previous_auth(rows, lookback_days).filter(F.col("_rank") == 1).drop("_rank")
+
+
 def stage_one(logs: DataFrame) -> DataFrame:
     """Stage-1 rows with the logs columns only."""
     return keyed_events(logs).select(*LOG_COLUMNS)
@@ -176,8 +190,7 @@ def validated_context(
     successful_only: bool = False,
 ) -> DataFrame:
     """Validated rows with their bucket and previous-auth columns kept for reuse."""
-    ctx = with_previous_auth(keyed_events(logs, start, end), lookback_days)
-    ctx = with_usernames(ctx, users)
+    ctx = with_usernames(keyed_previous_auth(logs, start, end, lookback_days), users)
     rejected = repeated_logout() | anonymous_topic(successful_only)
     return ctx.filter(~rejected)
 
@@ -200,12 +213,11 @@ def classify_rows(
     """
     rows = period_rows(logs.select(*LOG_COLUMNS), start, end).withColumn("violations", violations())
     valid = F.size(F.col("violations")) == 0
-    # One scan and one shuffle for all rows: rows breaking a column rule sort
-    # after the valid rows of their key and contribute no auth events, so
-    # the key choice and the sequence scan see the valid rows only.
-    ranked = rank_per_key(rows, eligible=valid)
+    # One scan and one shuffle for all rows: rows breaking a column rule lose
+    # every key choice and contribute no auth events, so the key choice and
+    # the sequence scan see the valid rows only.
     kept = valid & (F.col("_rank") == 1)
-    ctx = with_usernames(with_previous_auth(ranked, lookback_days, eligible=kept), users)
+    ctx = with_usernames(ranked_previous_auth(rows, lookback_days, valid=valid), users)
     sequence_rules = F.array_compact(
         F.array(
             F.when(anonymous_topic(successful_only), F.lit("anonymous_topic")),
@@ -247,7 +259,7 @@ def validate_logs(
 
 def check_repeated_logout(logs: DataFrame, lookback_days: int | None = None) -> DataFrame:
     """Stage-1 logouts that follow another logout with no login in between."""
-    ctx = with_previous_auth(keyed_events(logs), lookback_days)
+    ctx = keyed_previous_auth(logs, lookback_days=lookback_days)
     return ctx.filter(repeated_logout()).select(*LOG_COLUMNS)
 
 
@@ -259,7 +271,7 @@ def check_anonymous_topic(logs: DataFrame, users: DataFrame, successful_only: bo
 
 def check_login_required(logs: DataFrame, lookback_days: int | None = None) -> DataFrame:
     """Stage-1 logouts and topic creations whose previous auth event is not a login."""
-    ctx = with_previous_auth(keyed_events(logs), lookback_days)
+    ctx = keyed_previous_auth(logs, lookback_days=lookback_days)
     needs_login = F.col("event_type").isin("logout", "create_topic")
     logged_in = F.col("prev_auth_type").eqNullSafe(F.lit("login"))
     return ctx.filter(needs_login & ~logged_in).select(*LOG_COLUMNS)

@@ -6,43 +6,100 @@ partitioned by ``user_id`` would put a whole account's history in one task,
 and a single service account can hold a large share of the log. The scan is
 therefore done in two levels, like a parallel prefix scan:
 
-1. rows are hash-partitioned by ``(user_id, day, hour)`` and each bucket runs
-   its own ordered window (no task holds more than one account-hour);
-2. each bucket's last auth event is aggregated to a small
-   ``(user_id, day, hour)`` table, where a window over the account's buckets
-   gives the carry-in from earlier buckets;
-3. the carry-in is joined back on the bucket key, and the in-bucket result
-   falls back to it.
-
-Rows reaching these functions have passed the column and domain rules and
-are unique per ``(user_id, log_time)`` (see :func:`keep_first_per_key`).
+1. rows are hash-partitioned by an exact ``(user_id, day, hour)`` bucket key
+   and each bucket runs its own ordered window (no window partition holds
+   more than one account-hour);
+2. each bucket's last auth event is aggregated, from the same shuffle, to a
+   small ``(user_id, day, hour)`` table, where a window over the account's
+   buckets gives the carry-in from earlier buckets;
+3. the carry-in is joined back on the bucket key alone, so only the small
+   table moves, and the in-bucket result falls back to it.
+
+:func:`ranked_previous_auth` also makes the one-row-per-``(user_id,
+log_time)`` choice in the same shuffle and sort; :func:`with_previous_auth`
+takes rows already unique per key (see :func:`keep_first_per_key`).
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agoralog.functions.columns import is_auth, micros_between, seconds_between
 from agoralog.operators.validation_sql import validated_sql
-from agoralog.schemas import LOG_COLUMNS
+from agoralog.schemas import EVENT_TYPES, LOG_COLUMNS
 
 BUCKET = ("user_id", "_day", "_hour")
 
 
 def with_buckets(rows: DataFrame) -> DataFrame:
-    """Add the ``_day`` and ``_hour`` bucket columns of ``log_time``."""
-    if "_day" in rows.columns and "_hour" in rows.columns:
+    """Add the bucket columns ``_day`` and ``_hour`` of ``log_time``, and the bucket key ``_bucket``.
+
+    ``_bucket`` encodes ``(user_id, _day, _hour)`` exactly in one non-NULL
+    string (a NULL part has its own code), so one column identifies a
+    bucket: rows are shuffled by it, windows partition by it, and the
+    carry-in join uses it as its only key, so the log keeps its partitioning
+    and only the small carry-in table moves.
+    """
+    if "_bucket" in rows.columns:
         return rows
-    return rows.withColumn("_day", F.to_date("log_time")).withColumn("_hour", F.hour("log_time"))
+    out = rows
+    if "_day" not in out.columns:
+        out = out.withColumn("_day", F.to_date("log_time"))
+    if "_hour" not in out.columns:
+        out = out.withColumn("_hour", F.hour("log_time"))
+    key = F.concat_ws(
+        "|",
+        F.coalesce(F.concat(F.lit("u"), F.col("user_id")), F.lit("n")),
+        F.coalesce(F.col("_day").cast("string"), F.lit("n")),
+        F.coalesce(F.col("_hour").cast("string"), F.lit("n")),
+    )
+    return out.withColumn("_bucket", key)
+
+
+def _key_order() -> list[Column]:
+    """Which of the rows sharing ``(user_id, log_time)`` is kept: earliest arrival, then least type.
+
+    Remaining ties are broken on the other columns so the choice is repeatable.
+    """
+    return [
+        F.col("loaded_at").asc_nulls_last(),
+        F.col("event_type").asc_nulls_last(),
+        F.col("object_type").asc_nulls_first(),
+        F.col("object_id").asc_nulls_first(),
+        F.col("server_response").asc_nulls_first(),
+        F.col("response_details").asc_nulls_first(),
+    ]
+
+
+# Event types in ascending string order, coded by position; any other value
+# sorts after them. Rows eligible for the key choice carry a listed type.
+_TYPES_IN_ORDER = tuple(sorted(EVENT_TYPES))
+_TYPE_CODE = {t: i for i, t in enumerate(_TYPES_IN_ORDER)}
+_TYPE_SLOTS = 16
+EPOCH = dt.datetime(1970, 1, 1)
+# Arrival micros of a row with no loaded_at: after every real arrival.
+_NO_ARRIVAL = 2**58
+
+
+def _packed_arrival_and_type() -> Column:
+    """``loaded_at`` micros (NULL last) times 16 plus the event type's code: orders as the key order's first two columns."""
+    code = F.lit(_TYPE_SLOTS - 1)
+    for t in reversed(_TYPES_IN_ORDER):
+        code = F.when(F.col("event_type") == t, F.lit(_TYPE_CODE[t])).otherwise(code)
+    arrival = F.coalesce(
+        F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("loaded_at")), F.lit(_NO_ARRIVAL)
+    )
+    return arrival * _TYPE_SLOTS + code
 
 
 def keep_first_per_key(rows: DataFrame) -> DataFrame:
     """One row per ``(user_id, log_time)``: earliest ``loaded_at``, then least ``event_type``.
 
-    Remaining ties (rows equal in both) are broken on the other columns so the
-    choice is repeatable. The rows are shuffled once by the bucket key; the
-    sequence windows that follow reuse that partitioning and this sort order.
+    The rows are shuffled once by the bucket key; sequence windows that
+    follow reuse that partitioning and this sort order.
     """
     return rank_per_key(rows).filter("_rank = 1").drop("_rank")
 
@@ -54,26 +111,118 @@ def rank_per_key(rows: DataFrame, eligible: Column | None = None) -> DataFrame:
     their key, so the ranks of eligible rows are their ranks among eligible
     rows alone; the other rows ride along in the same shuffle.
     """
-    bucketed = with_buckets(rows).repartition(*BUCKET)
-    order = [
-        F.col("loaded_at").asc_nulls_last(),
-        F.col("event_type").asc_nulls_last(),
-        F.col("object_type").asc_nulls_first(),
-        F.col("object_id").asc_nulls_first(),
-        F.col("server_response").asc_nulls_first(),
-        F.col("response_details").asc_nulls_first(),
-    ]
+    bucketed = with_buckets(rows).repartition("_bucket")
+    order = _key_order()
     if eligible is not None:
         order.insert(0, F.when(eligible, F.lit(0)).otherwise(F.lit(1)).asc())
-    window = Window.partitionBy(*BUCKET, "log_time").orderBy(*order)
+    window = Window.partitionBy("_bucket", *BUCKET, "log_time").orderBy(*order)
     return bucketed.withColumn("_rank", F.row_number().over(window))
 
 
-def _auth_struct(eligible: Column | None = None) -> Column:
-    cond = is_auth("event_type")
+def _auth_struct(eligible: Column | None = None, event_type: Column | None = None) -> Column:
+    et = F.col("event_type") if event_type is None else event_type
+    cond = is_auth(et)
     if eligible is not None:
         cond = cond & eligible
-    return F.when(cond, F.struct(F.col("log_time").alias("time"), F.col("event_type").alias("type")))
+    return F.when(cond, F.struct(F.col("log_time").alias("time"), et.alias("type")))
+
+
+def _carry_in(buckets: DataFrame) -> DataFrame:
+    """From ``(_bucket, user_id, _day, _hour, _last)``: the latest auth event of earlier buckets.
+
+    The window runs over one account's buckets (at most 24 a day), so even
+    the busiest account is bounded by the calendar.
+    """
+    earlier = Window.partitionBy("user_id").orderBy("_day", "_hour").rowsBetween(Window.unboundedPreceding, -1)
+    return buckets.select("_bucket", *BUCKET, F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
+
+
+def _join_carry(rows: DataFrame, carry: DataFrame) -> DataFrame:
+    """Left-join the carry-in on ``_bucket``: the rows keep their partitioning, the small table moves."""
+    return rows.join(carry.select("_bucket", "_carry"), "_bucket", "left")
+
+
+def _finish(joined: DataFrame, lookback_days: int | None, prefix: str) -> DataFrame:
+    prev = F.coalesce(F.col("_prev_in"), F.col("_carry"))
+    if lookback_days is not None:
+        prev = F.when(F.to_date(prev["time"]) >= F.date_sub(F.col("_day"), lookback_days), prev)
+    return (
+        joined.withColumn("_prev", prev)
+        .withColumn(f"{prefix}_type", F.col("_prev.type"))
+        .withColumn(f"{prefix}_time", F.col("_prev.time"))
+        .drop("_auth", "_prev_in", "_carry", "_prev")
+    )
+
+
+def _in_bucket_previous(rows: DataFrame, kept: Column | None) -> DataFrame:
+    rows = rows.withColumn("_auth", _auth_struct(kept))
+    # The bucket parts are redundant with ``_bucket`` but keep every column
+    # the carry-in reads alive on this side too, so both sides of the plan
+    # read the same shuffle output.
+    in_bucket = (
+        Window.partitionBy("_bucket", *BUCKET).orderBy("log_time").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return rows.withColumn("_prev_in", F.last("_auth", ignorenulls=True).over(in_bucket))
+
+
+def ranked_previous_auth(
+    rows: DataFrame,
+    lookback_days: int | None = None,
+    valid: Column | None = None,
+    prefix: str = "prev_auth",
+) -> DataFrame:
+    """Key choice and previous login or logout in one shuffle of the rows.
+
+    Every input row comes back with ``_rank`` (1 for the row kept for its
+    ``(user_id, log_time)``, among ``valid`` rows when given) and
+    ``<prefix>_type``/``<prefix>_time``, which are meaningful for kept rows:
+    the account's latest earlier kept login or logout.
+
+    The rows are shuffled once by bucket. One sort serves the key-choice
+    window and the in-bucket scan. The carry-in from earlier buckets comes
+    from hash aggregates over the same shuffle output (the kept row of each
+    key as the least key-order struct, then the bucket's last auth event),
+    so the log is neither read nor sorted twice.
+    """
+    bucketed = with_buckets(rows).repartition("_bucket")
+    order = _key_order()
+    if valid is not None:
+        order.insert(0, F.when(valid, F.lit(0)).otherwise(F.lit(1)).asc())
+    # Same leading keys as the in-bucket window, so one sort serves both.
+    rank_window = Window.partitionBy("_bucket", *BUCKET, "log_time").orderBy(*order)
+    ranked = bucketed.withColumn("_rank", F.row_number().over(rank_window))
+    kept = F.col("_rank") == 1 if valid is None else (valid & (F.col("_rank") == 1))
+    ranked = _in_bucket_previous(ranked, kept)
+
+    # The carry-in needs only the event type of each key's kept row, which
+    # the first two key-order columns decide (rows tied on both share the
+    # type). Both are packed into one long, so the kept type is a plain
+    # ``min`` and the bucket's last login or logout a plain ``max``: hash
+    # aggregates over the shared shuffle, with no second sort of the log.
+    packed = _packed_arrival_and_type()
+    # Reading every log column here (the test always holds) keeps them all
+    # alive on this side as on the ranked side, so both read the one shuffle
+    # of the log instead of scanning and shuffling it twice.
+    shared = F.lit(True)
+    for c in ("object_type", "object_id", "server_response", "response_details"):
+        shared = shared & (F.col(c).isNull() | F.col(c).isNotNull())
+    first = F.when(shared if valid is None else (valid & shared), packed)
+    per_key = bucketed.groupBy("_bucket", *BUCKET, "log_time").agg(F.min(first).alias("_first"))
+    kept_code = F.pmod(F.col("_first"), F.lit(_TYPE_SLOTS))
+    auth_code = F.when(kept_code == _TYPE_CODE["login"], F.lit(0)).when(kept_code == _TYPE_CODE["logout"], F.lit(1))
+    last_auth = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("log_time")) * 2 + auth_code
+    per_bucket = per_key.groupBy("_bucket", *BUCKET).agg(F.max(last_auth).alias("_packed_last"))
+    parity = F.pmod(F.col("_packed_last"), F.lit(2))
+    micros = F.expr("(_packed_last - pmod(_packed_last, 2)) div 2")
+    last = F.when(
+        F.col("_packed_last").isNotNull(),
+        F.struct(
+            F.timestamp_add("MICROSECOND", micros, F.lit(EPOCH).cast("timestamp_ntz")).alias("time"),
+            F.when(parity == 1, F.lit("logout")).otherwise(F.lit("login")).alias("type"),
+        ),
+    )
+    buckets = per_bucket.select("_bucket", *BUCKET, last.alias("_last"))
+    return _finish(_join_carry(ranked, _carry_in(buckets)), lookback_days, prefix)
 
 
 def with_previous_auth(
@@ -89,32 +238,13 @@ def with_previous_auth(
     The rows that count as predecessors (all, or those where ``eligible``
     holds) must be unique per ``(user_id, log_time)``, so ordering by
     ``log_time`` alone equals ordering by ``(log_time, event_type)``. Rows
-    outside ``eligible`` get a value too, which the caller ignores.
+    outside ``eligible`` get a value too, which the caller ignores. For rows
+    not yet reduced to one per key, :func:`ranked_previous_auth` does both
+    steps with a single read of the rows.
     """
-    rows = with_buckets(keyed).withColumn("_auth", _auth_struct(eligible))
-    in_bucket = Window.partitionBy(*BUCKET).orderBy("log_time").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_prev_in", F.last("_auth", ignorenulls=True).over(in_bucket))
-
-    # Last auth event of every bucket an account has rows in (NULL if none),
-    # then the latest one from strictly earlier buckets of the same account.
-    buckets = with_buckets(keyed).groupBy(*BUCKET).agg(F.max(_auth_struct(eligible)).alias("_last"))
-    earlier = Window.partitionBy("user_id").orderBy("_day", "_hour").rowsBetween(Window.unboundedPreceding, -1)
-    carry = buckets.select(*BUCKET, F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
-
-    # Null-safe keys (they are never NULL here) keep Spark from inferring
-    # not-null filters for one side only; both sides then share one plan
-    # below the bucket shuffle, and the shuffle of the log runs once.
-    on = [rows[k].eqNullSafe(carry[k]) for k in BUCKET]
-    joined = rows.join(carry, on, "inner").drop(*[carry[k] for k in BUCKET])
-    prev = F.coalesce(F.col("_prev_in"), F.col("_carry"))
-    if lookback_days is not None:
-        prev = F.when(F.to_date(prev["time"]) >= F.date_sub(F.col("_day"), lookback_days), prev)
-    return (
-        joined.withColumn("_prev", prev)
-        .withColumn(f"{prefix}_type", F.col("_prev.type"))
-        .withColumn(f"{prefix}_time", F.col("_prev.time"))
-        .drop("_auth", "_prev_in", "_carry", "_prev")
-    )
+    rows = _in_bucket_previous(with_buckets(keyed), eligible)
+    buckets = with_buckets(keyed).groupBy("_bucket", *BUCKET).agg(F.max(_auth_struct(eligible)).alias("_last"))
+    return _finish(_join_carry(rows, _carry_in(buckets)), lookback_days, prefix)
 
 
 def previous_auth_event(keyed: DataFrame, lookback_days: int | None = None) -> DataFrame:
@@ -148,11 +278,9 @@ def sessions(keyed: DataFrame, lookback_days: int | None = 1) -> DataFrame:
     return sessions_from_context(with_previous_auth(keyed, lookback_days))
 
 
-def auth_gaps(keyed: DataFrame) -> DataFrame:
-    """Time from each login or logout back to the same user's previous one."""
-    auth_rows = with_buckets(keyed).filter(is_auth("event_type"))
-    ctx = with_previous_auth(auth_rows, None)
-    return ctx.select(
+def auth_gaps_from_context(ctx: DataFrame) -> DataFrame:
+    """Auth rows of a context with unbounded ``prev_auth_*``, with the gap back to the previous one."""
+    return ctx.filter(is_auth("event_type")).select(
         "user_id",
         "log_time",
         "event_type",
@@ -161,6 +289,12 @@ def auth_gaps(keyed: DataFrame) -> DataFrame:
     )
 
 
+def auth_gaps(keyed: DataFrame) -> DataFrame:
+    """Time from each login or logout back to the same user's previous one."""
+    auth_rows = with_buckets(keyed).filter(is_auth("event_type"))
+    return auth_gaps_from_context(with_previous_auth(auth_rows, None))
+
+
 def auth_gap_micros(auth_rows: DataFrame) -> DataFrame:
     """Consecutive auth pairs of a user: ``(user_id, log_time, prev_time, gap_micros)``."""
     ctx = with_previous_auth(with_buckets(auth_rows).filter(is_auth("event_type")), None)
