@@ -97,3 +97,56 @@ def test_previous_auth_crosses_hour_and_day_buckets(spark):
     bounded = {r.log_time: r for r in sequence.previous_auth_event(quality.keyed_events(logs), 1).collect()}
     assert bounded[dt.datetime(2026, 6, 13, 7)].prev_auth_type is None
     assert uid(1) == out[dt.datetime(2026, 6, 13, 7)].user_id
+
+
+def _rows_with_arrivals(spark, rows):
+    """rows: (event_type, 'HH:MM:SS' on 2026-06-10, arrival 'HH:MM:SS') for one made-up account."""
+    from agoralog.schemas import LOGS
+
+    day = "2026-06-10"
+    out = []
+    for event_type, when, arrival in rows:
+        t = dt.datetime.fromisoformat(f"{day} {when}")
+        a = dt.datetime.fromisoformat(f"{day} {arrival}")
+        out.append((uid(1), event_type, None, None, "success", "{}", t, a))
+    return spark.createDataFrame(out, LOGS)
+
+
+def _prev_of_last_logout(ctx):
+    row = ctx.filter("event_type = 'logout'").orderBy(ctx.log_time.desc()).first()
+    return row.prev_auth_type, row.prev_auth_time
+
+
+def _both_paths(logs):
+    fast = quality.keyed_previous_auth(logs)
+    plain = sequence.with_previous_auth(quality.keyed_events(logs))
+    return _prev_of_last_logout(fast), _prev_of_last_logout(plain)
+
+
+def test_a_logout_losing_its_key_is_not_carried_into_later_hours(spark):
+    # At 09:30 a view arrives before a logout with the same key, so the view is
+    # kept; the logout in the next hour must see the 08:00 login, not that logout.
+    logs = _rows_with_arrivals(spark, [("login", "08:00:00", "08:00:30"), ("logout", "09:30:00", "09:31:00"),
+                                       ("view_topic", "09:30:00", "09:30:10"), ("logout", "10:15:00", "10:15:30")])
+    fast, plain = _both_paths(logs)
+    assert fast == plain == ("login", dt.datetime(2026, 6, 10, 8, 0))
+
+
+def test_same_arrival_keeps_the_least_type_across_hours(spark):
+    # Equal arrival: "logout" sorts before "view_topic", so the logout is kept.
+    logs = _rows_with_arrivals(spark, [("login", "08:00:00", "08:00:30"), ("logout", "09:30:00", "09:31:00"),
+                                       ("view_topic", "09:30:00", "09:31:00"), ("logout", "10:15:00", "10:15:30")])
+    fast, plain = _both_paths(logs)
+    assert fast == plain == ("logout", dt.datetime(2026, 6, 10, 9, 30))
+
+
+def test_rows_breaking_a_rule_never_win_a_key(spark):
+    # A made-up malformed type ("LOGIN") arrives first at 09:30; the valid logout keeps the key.
+    logs = _rows_with_arrivals(spark, [("login", "08:00:00", "08:00:30"), ("LOGIN", "09:30:00", "09:30:05"),
+                                       ("logout", "09:30:00", "09:31:00"), ("logout", "10:15:00", "10:15:30")])
+    users = user_rows(spark, [1])
+    rows = quality.classify_rows(logs, users).collect()
+    by_key = {(r.event_type, r.log_time.strftime("%H:%M")): list(r.violations) for r in rows}
+    assert by_key[("LOGIN", "09:30")] == ["bad_event_type"]
+    assert by_key[("logout", "09:30")] == []
+    assert by_key[("logout", "10:15")] == ["repeated_logout"]
