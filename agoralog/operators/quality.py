@@ -146,13 +146,17 @@ def keyed_previous_auth(
     start: dt.date | None = None,
     end: dt.date | None = None,
     lookback_days: int | None = None,
+    users: DataFrame | None = None,
 ) -> DataFrame:
     """Stage-1 rows (as :func:`keyed_events`) with ``prev_auth_type`` and ``prev_auth_time``.
 
     The key choice and the sequence scan share one shuffle and one sort.
+    With ``users``, rows also get ``username`` without a shuffle of the log
+    by account (see :func:`ranked_previous_auth`).
     """
     rows = period_rows(logs.select(*LOG_COLUMNS), start, end).filter(passes_column_rules())
-    return ranked_previous_auth(rows, lookback_days).filter(F.col("_rank") == 1).drop("_rank")
+    ctx = ranked_previous_auth(rows, lookback_days, users=users)
+    return ctx.filter(F.col("_rank") == 1).drop("_rank")
 
 
 def stage_one(logs: DataFrame) -> DataFrame:
@@ -190,7 +194,7 @@ def validated_context(
     successful_only: bool = False,
 ) -> DataFrame:
     """Validated rows with their bucket and previous-auth columns kept for reuse."""
-    ctx = with_usernames(keyed_previous_auth(logs, start, end, lookback_days), users)
+    ctx = keyed_previous_auth(logs, start, end, lookback_days, users=users)
     rejected = repeated_logout() | anonymous_topic(successful_only)
     return ctx.filter(~rejected)
 
@@ -217,7 +221,7 @@ def classify_rows(
     # every key choice and contribute no auth events, so the key choice and
     # the sequence scan see the valid rows only.
     kept = valid & (F.col("_rank") == 1)
-    ctx = with_usernames(ranked_previous_auth(rows, lookback_days, valid=valid), users)
+    ctx = ranked_previous_auth(rows, lookback_days, valid=valid, users=users)
     sequence_rules = F.array_compact(
         F.array(
             F.when(anonymous_topic(successful_only), F.lit("anonymous_topic")),

@@ -139,7 +139,8 @@ def _carry_in(buckets: DataFrame) -> DataFrame:
 
 def _join_carry(rows: DataFrame, carry: DataFrame) -> DataFrame:
     """Left-join the carry-in on ``_bucket``: the rows keep their partitioning, the small table moves."""
-    return rows.join(carry.select("_bucket", "_carry"), "_bucket", "left")
+    extra = ["username"] if "username" in carry.columns else []
+    return rows.join(carry.select("_bucket", "_carry", *extra), "_bucket", "left")
 
 
 def _finish(joined: DataFrame, lookback_days: int | None, prefix: str) -> DataFrame:
@@ -170,6 +171,7 @@ def ranked_previous_auth(
     lookback_days: int | None = None,
     valid: Column | None = None,
     prefix: str = "prev_auth",
+    users: DataFrame | None = None,
 ) -> DataFrame:
     """Key choice and previous login or logout in one shuffle of the rows.
 
@@ -183,6 +185,11 @@ def ranked_previous_auth(
     from hash aggregates over the same shuffle output (the kept row of each
     key as the least key-order struct, then the bucket's last auth event),
     so the log is neither read nor sorted twice.
+
+    With ``users``, every row also gets the account's ``username`` (NULL for
+    an unknown account). The lookup joins the one-row-per-account-hour
+    carry-in table, which reaches the rows through the bucket join anyway,
+    so the log is not shuffled by account for it.
     """
     bucketed = with_buckets(rows).repartition("_bucket")
     order = _key_order()
@@ -222,7 +229,10 @@ def ranked_previous_auth(
         ),
     )
     buckets = per_bucket.select("_bucket", *BUCKET, last.alias("_last"))
-    return _finish(_join_carry(ranked, _carry_in(buckets)), lookback_days, prefix)
+    carry = _carry_in(buckets)
+    if users is not None:
+        carry = carry.join(users.select("user_id", "username"), "user_id", "left")
+    return _finish(_join_carry(ranked, carry), lookback_days, prefix)
 
 
 def with_previous_auth(
