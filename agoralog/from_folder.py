@@ -276,6 +276,11 @@ def monthly_metrics_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return activity.monthly_metrics_rollup(t.logs, t.users)
 
 
+def weekly_metrics_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return activity.weekly_metrics_rollup(t.logs, t.users)
+
+
 def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     t = forum_tables(spark, folder)
     return approx.approx_daily_active_users(t.logs, t.users)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agoralog.functions.columns import (
@@ -272,19 +272,19 @@ def peak_concurrent_sessions(logs: DataFrame, lookback_days: int = 1) -> DataFra
     )
 
 
-def monthly_metrics_rollup(logs: DataFrame, users: DataFrame) -> DataFrame:
-    """Per calendar month: active users, new accounts, messages, anonymous share, session length."""
-    ctx = whole_log_events(logs, users).withColumn("month", F.date_format("log_time", "yyyy-MM"))
+def _period_rollup(logs: DataFrame, users: DataFrame, period: Column, name: str) -> DataFrame:
+    """Active users, new accounts, messages, anonymous share and session length per ``period``."""
+    ctx = whole_log_events(logs, users).withColumn(name, period)
     et = F.col("event_type")
     session = session_flag()
-    per_user = ctx.groupBy("month", "user_id").agg(
+    per_user = ctx.groupBy(name, "user_id").agg(
         F.count_if(et == "registration").alias("registrations"),
         F.count_if(et == "write_message").alias("messages"),
         F.count_if((et == "write_message") & is_anonymous()).alias("anon_messages"),
         F.count_if(session).alias("sessions"),
         F.sum(F.when(session, micros_between(F.col("prev_auth_time"), F.col("log_time")))).alias("session_micros"),
     )
-    m = per_user.groupBy("month").agg(
+    m = per_user.groupBy(name).agg(
         F.count(F.lit(1)).alias("active_users"),
         F.sum("registrations").alias("new_accounts"),
         F.sum("messages").alias("total_messages"),
@@ -293,7 +293,7 @@ def monthly_metrics_rollup(logs: DataFrame, users: DataFrame) -> DataFrame:
         F.sum("session_micros").alias("session_micros"),
     )
     return m.select(
-        "month",
+        name,
         F.col("active_users").cast("long"),
         F.col("new_accounts").cast("long"),
         F.col("total_messages").cast("long"),
@@ -302,6 +302,18 @@ def monthly_metrics_rollup(logs: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def monthly_metrics_rollup(logs: DataFrame, users: DataFrame) -> DataFrame:
+    """Per calendar month: active users, new accounts, messages, anonymous share, session length."""
+    return _period_rollup(logs, users, F.date_format("log_time", "yyyy-MM"), "month")
+
+
+def weekly_metrics_rollup(logs: DataFrame, users: DataFrame) -> DataFrame:
+    """The monthly summary per ISO week, named by its Monday, for trend views between days and months."""
+    day = F.to_date("log_time")
+    monday = F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
+    return _period_rollup(logs, users, monday, "week")
+
+
 # Session-length bands: (upper bound in seconds, label); the last band is open.
 SESSION_BANDS = (
     (60, "under_1m"),
@@ -556,6 +568,23 @@ SELECT strftime(log_time, '%Y-%m') AS month, count(DISTINCT user_id) AS active_u
 FROM v GROUP BY 1"""
 )
 
+# Weekly summary of the validated log, weeks named by their Monday.
+WEEKLY_METRICS_ROLLUP_SQL = (
+    _whole_l1()
+    + """
+SELECT CAST(date_trunc('week', log_time) AS DATE) AS week, count(DISTINCT user_id) AS active_users,
+  count(*) FILTER (WHERE event_type = 'registration') AS new_accounts,
+  count(*) FILTER (WHERE event_type = 'write_message') AS total_messages,
+  CASE WHEN count(*) FILTER (WHERE event_type = 'write_message') > 0
+       THEN CAST(count(*) FILTER (WHERE event_type = 'write_message' AND username IS NULL) AS DOUBLE) * 100
+            / count(*) FILTER (WHERE event_type = 'write_message') END AS anon_messages_pct,
+  CAST(sum(CASE WHEN event_type = 'logout' AND prev_type = 'login'
+                THEN date_diff('microsecond', prev_time, log_time) END)
+       // (count(*) FILTER (WHERE event_type = 'logout' AND prev_type = 'login') * 1000000) AS BIGINT)
+    AS avg_session_duration_sec
+FROM v GROUP BY 1"""
+)
+
 _BAND_CASES = "\n".join(
     f"    WHEN us < {upper * 1_000_000} THEN '{label}'" for upper, label in SESSION_BANDS if upper is not None
 )
