@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from agoralog.sources.files import make_folder
 
 # Settings every job relies on: UTC wall-clock timestamps, adaptive
 # execution (coalescing, skew-join splitting, runtime broadcast choice).
@@ -32,26 +32,32 @@ def build_session(master: str | None = None, app_name: str = "agoralog", **conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder that jobs write their intermediate tables to.
 
-    On a cluster it must be set to storage all executors share. Only a
-    local-mode session without it gets a fresh private folder, so tests run.
+    It is the folder named by ``spark.checkpoint.dir``. Where that is unset, a
+    folder beside the session's tables (``spark.sql.warehouse.dir``) serves,
+    which every executor can reach as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="agoralog-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def work_area(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-reused folder under the checkpoint root for one job's outputs."""
-    root = checkpoint_root(spark)
-    path = f"{root}/agoralog/{purpose}-{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    path = f"{checkpoint_root(spark)}/agoralog/{purpose}-{uuid.uuid4().hex}"
+    make_folder(spark, path)
     return path
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back.
+
+    Later steps then start from files that survive a lost executor, and the
+    plan before this point runs once however often the result is used.
+    """
+    path = work_area(df.sparkSession, purpose) + "/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
