@@ -6,14 +6,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-import agoralog.llm
-
-# Tasks carry this package's code, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(agoralog.llm)
+from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 19
 
@@ -37,21 +32,21 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8), starts
 
 
-def blocks(batch: pa.RecordBatch, text: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Runs of rows of about ``BLOCK_BYTES`` of text: the rows, their bytes, their offsets from 0.
+def blocks(batch: pa.RecordBatch, text: str, size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Runs of rows of about ``size`` bytes of text: the rows, their bytes, their offsets from 0.
 
     A longer text is a run of its own, never cut.
     """
     data, starts = utf8(batch.column(text))
     first = 0
     while first < len(batch):
-        end = int(np.searchsorted(starts, starts[first] + BLOCK_BYTES, "right")) - 1
+        end = int(np.searchsorted(starts, starts[first] + size, "right")) - 1
         end = min(max(end, first + 1), len(batch))
         yield batch.slice(first, end - first), data[starts[first] : starts[end]], starts[first : end + 1] - starts[first]
         first = end
 
 
-def per_batch(docs: DataFrame, function, schema: str) -> DataFrame:
+def per_batch(docs: DataFrame, function, schema: str | StructType) -> DataFrame:
     """Apply ``function(record_batch) -> record batches`` to every Arrow batch of ``docs``."""
 
     def run(batches):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agoralog.llm import repeats, secrets, simhash, url_templates
+from agoralog.llm import labelled, leaked_questions, line_quality, line_templates, repeats, secret_scan, segmentations, simhash, toxicity, url_templates, vector_graph
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,14 +30,14 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's secrets: counts and a digest of the base kinds, and all spans."""
-    found = secrets.find_secrets(table(spark, folder, "documents"))
-    kinds = [rule.kind for rule in secrets.BASE_RULES]
+    found = secret_scan.find_secrets(table(spark, folder, "documents"))
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
     base = F.filter("spans", lambda span: span["kind"].isin(kinds))
     return found.select(
         F.col("id").alias("doc_id"),
-        *[secrets.count_of(kind).alias(f"n_{kind}") for kind in kinds],
-        F.sha2(secrets.joined(base), 256).alias("base_sha256"),
-        secrets.joined(F.col("spans")).alias("spans"),
+        *[secret_scan.count_of(kind).alias(f"n_{kind}") for kind in kinds],
+        F.sha2(secret_scan.joined(base), 256).alias("base_sha256"),
+        secret_scan.joined(F.col("spans")).alias("spans"),
     )
 
 
@@ -54,3 +54,56 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's address with the rule that decides it, or the verdict on its path template."""
     judged = url_templates.judge_urls(table(spark, folder, "pages"), URL_RULES)
     return judged.withColumnRenamed("id", "page_id")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, learned from two thirds of the labelled ones."""
+    docs = table(spark, folder, "documents")
+    model = line_quality.fit_line_quality(labelled.learnable(docs, "doc_id"), table(spark, folder, "labels"))
+    return _judged(line_quality.score_quality(docs, model), 0.5)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity and toxic words, learned from two thirds of the labelled ones."""
+    docs = table(spark, folder, "documents")
+    tagger = toxicity.fit_toxicity(labelled.learnable(docs, "doc_id"), table(spark, folder, "labels"))
+    return _judged(toxicity.score_toxicity(docs, tagger), TOXIC_AT)
+
+
+TOXIC_AT = 0.7
+
+
+def _judged(scored: DataFrame, threshold: float) -> DataFrame:
+    more = [c for c in scored.columns if c not in ("id", "score")]
+    return scored.select(
+        F.col("id").alias("doc_id"),
+        labelled.is_held_out("id").alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+        *more,
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth one."""
+    vectors = table(spark, folder, "embeddings")
+    found = vector_graph.nearest_by_product(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold benchmark questions, with the questions."""
+    leaks = leaked_questions.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return leaks.select(F.col("id").alias("doc_id"), F.col("item").alias("item_id"), "share", "changed")
+
+
+def texts_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that recur across documents."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return line_templates.drop_recurring_lines(docs)
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Two distinct sampled segmentations of every document."""
+    samples = segmentations.encode_samples(table(spark, folder, "documents"), segmentations.load_pieces(), k=2)
+    return samples.withColumnRenamed("id", "doc_id")
