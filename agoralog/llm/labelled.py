@@ -19,8 +19,9 @@ def sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label
     known = labels.filter(F.col(label).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label).alias("label"))
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     chosen = (
-        texts.join(known, "id")
-        .groupBy(F.xxhash64("text").alias("hash"))
+        texts.select("id", F.xxhash64("text").alias("hash"))
+        .join(known, "id")
+        .groupBy("hash")
         .agg(F.max("label").alias("label"), F.min("id").alias("id"))
         .orderBy("hash")
         .limit(most)

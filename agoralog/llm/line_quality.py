@@ -73,7 +73,7 @@ def line_features(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.concatenate((own, before + KINDS * BINS, after + 2 * KINDS * BINS), axis=1), lines_at, size
 
 
-def fit_line_quality(docs: DataFrame, labels: DataFrame, id_col="doc_id", text_col="text", label="quality", most: int = 4000) -> crf.Chain:
+def fit_line_quality(docs: DataFrame, labels: DataFrame, id_col="doc_id", text_col="text", label="quality", most: int = 2000) -> crf.Chain:
     """Learn good and bad lines from at most ``most`` labelled documents; a line has its document's label."""
     runs = labelled.sample(docs, labels, id_col, text_col, label, most)
     if not runs:

@@ -16,7 +16,8 @@ from agoralog.llm.rolling import Rolling, mix
 
 SPACE = 32
 MARK = "▁"
-WORDS_BYTES = 1 << 21  # larger runs share more of their words' lattices
+WORDS_BYTES = 1 << 20  # larger runs share more of their words' lattices
+LEAST_LOG = -40.0
 FALLBACK = -20.0  # log-probability of a byte that stands for itself
 
 
@@ -110,14 +111,15 @@ class Lattice:
             self.size[node, slot], self.number[node, slot], self.chance[node, slot] = size, number, score
             count[node] += 1
         self.last = np.maximum(count - 1, 0)
-        self.up_to = np.zeros((n, most), np.float32)
+        self.up_to = np.full((n, most), 2, np.float32)
         ahead = np.zeros(n + pieces.longest, np.float32)
         left = self.stop - np.arange(n)
         by_left = np.argsort(left, kind="stable")
         edges = np.searchsorted(left[by_left], np.arange(1, int(left.max()) + 2)) if n else [0]
         for a, b in zip(edges[:-1], edges[1:]):
             node = by_left[a:b]
-            sizes, value = self.size[node], self.chance[node]
+            wide = int(self.last[node].max()) + 1
+            sizes, value = self.size[node, :wide], self.chance[node, :wide]
             value += np.where(sizes < left[node[:1]], ahead[node[:, None] + sizes], np.float32(0))
             top = np.maximum(value.max(axis=1), np.float32(-1e30))
             part = np.exp(value - top[:, None])
@@ -125,8 +127,8 @@ class Lattice:
             dead = total == 0  # the middle of a character that has a piece: nothing leads here
             total[dead] = 1
             ahead[node] = np.where(dead, -np.inf, np.log(total) + top)
-            self.up_to[node] = np.cumsum(part / total[:, None], axis=1)
-            self.chance[node] = value - (np.log(total) + np.where(dead, 0, top))[:, None]
+            self.up_to[node, :wide] = np.cumsum(part / total[:, None], axis=1)
+            self.chance[node, :wide] = value - (np.log(total) + np.where(dead, 0, top))[:, None]
 
     def walk(self, node: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sample a segmentation from each node to its word's end: nodes, slots and each walk's offsets."""
@@ -175,8 +177,10 @@ def _distinct(lattice: Lattice, draws: list, k: int, seed: int) -> list[tuple[np
         before = np.concatenate(([0.0], np.cumsum(steps)))
         paths.append((nodes, slots, words))
         logs.append(before[-1])
-        with np.errstate(divide="ignore"):
-            regions.append(np.exp(before[first:-1]) * np.where(lattice.last[nodes[first:]] > 0, -np.expm1(np.minimum(steps[first:], 0.0)), 0.0))
+        # Beyond LEAST_LOG the pieces before a place are so unlikely that nothing measurable is left to take there.
+        end = max(first, min(len(steps), int(np.searchsorted(-before, -LEAST_LOG))))
+        other = np.where(lattice.last[nodes[first:end]] > 0, -np.expm1(np.minimum(steps[first:end], 0.0)), 0.0)
+        regions.append(np.exp(before[first:end]) * other)
         starts = taken.setdefault("starts", [])
         starts.append(first)
         weights = np.concatenate(regions)

@@ -52,7 +52,7 @@ def _features(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return out
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col="doc_id", text_col="text", label="toxic", most: int = 4000, support: int = 5, lift: float = 30.0) -> Tagger:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col="doc_id", text_col="text", label="toxic", most: int = 2000, support: int = 5, lift: float = 30.0) -> Tagger:
     """Learn toxic words from at most ``most`` labelled documents.
 
     Labels mark documents, not words, so words are labelled first: a word or
