@@ -106,12 +106,14 @@ def drop_recurring_lines(
         .join(staged(recurring, "templates"), "template")
         .filter((F.col("key") != F.col("first_key")) | (F.col("line") != F.col("first_line")))
         .groupBy("key")
-        .agg(F.collect_set("line").alias("_dropped"))
+        .agg(F.collect_set("line").alias("dropped"))
+    )
+    whole = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), row_key(id_col, text_col).alias("key"))
+    joined = whole.join(dropped, "key", "left")
+    gone = F.map_from_arrays("dropped", "dropped")
+    kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.map_contains_key(gone, i))
+    text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    return joined.select(
+        *[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns],
+        F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped"),
     )
-    keyed = docs.withColumn("_key", row_key(id_col, text_col))
-    joined = keyed.join(dropped.withColumnRenamed("key", "_key"), "_key", "left").drop("_key")
-    gone = F.map_from_arrays("_dropped", F.col("_dropped"))
-    kept = F.filter(F.split(F.col(text_col), "\n", -1), lambda _, i: ~F.map_contains_key(gone, i))
-    return joined.withColumn("n_dropped", F.coalesce(F.size("_dropped"), F.lit(0))).withColumn(
-        text_col, F.when(F.col("_dropped").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    ).select(*docs.columns, "n_dropped")

@@ -111,7 +111,8 @@ def _refine(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
         .filter("n > 1")
         .select("core", (F.col("low") != F.col("high")).alias("open"))
     )
-    shared = staged(pieces.join(cores, "core"), "repeats")
+    # As a written table the cores are shuffled for the join alone, which can then split a crowded core.
+    shared = staged(pieces.join(staged(cores, "cores"), "core"), "repeats")
     classes = (
         shared.filter("open")
         .groupBy("core", "full")
@@ -145,7 +146,7 @@ def _slices(source: DataFrame, anchors: DataFrame, length: int, gram: int) -> Da
     return staged(per_batch(texts, run, "key long, anchor int, first int, last int, left int, slice binary"), "slices")
 
 
-def repeated_starts(source: DataFrame, length: int, gram: int = GRAM) -> DataFrame:
+def repeated_starts(source: DataFrame, length: int, gram: int) -> DataFrame:
     """``(key, first, last)``: ranges of byte offsets at which a string starts that also starts elsewhere."""
     found, open_ = _refine(_first_pieces(source, length, gram))
     slices = _slices(source, open_, length, gram)
@@ -156,7 +157,9 @@ def repeated_starts(source: DataFrame, length: int, gram: int = GRAM) -> DataFra
     return found
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400, gram: int = GRAM
+) -> DataFrame:
     """``(id, n_bytes, n_removed, n_spans, kept)`` of every row.
 
     ``kept`` holds the text's UTF-8 bytes without those covered by a
@@ -164,11 +167,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     same text or another. Overlaps count, and all strings are judged on the
     texts as given. ``n_spans`` counts the maximal runs removed. A null text
     counts as empty. Repeated rows are copies of each other like any other
-    texts. Null ids are kept. Other columns are ignored.
+    texts. Null ids are kept. Other columns are ignored. ``gram`` is the size of
+    the first buckets' q-grams and must be less than ``length``.
     """
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     source = source.withColumn("key", row_key("id", "text"))
-    ranges = repeated_starts(source, length)
+    ranges = repeated_starts(source, length, gram)
     ranges = ranges.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
     id_type = source.schema["id"].dataType.simpleString()
 

@@ -102,7 +102,7 @@ class Lattice:
         count = np.zeros(n, np.int64)
         for node, *_ in found:
             count[node] += 1
-        most = max(1, int(count.max()))
+        most = int(count.max(initial=1))
         self.size, self.number = np.zeros((n, most), np.int16), np.zeros((n, most), np.int32)
         self.chance = np.full((n, most), -np.inf, np.float32)
         count[:] = 0

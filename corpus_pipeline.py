@@ -38,19 +38,24 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return cut.withColumn("n_chars", length.cast("long")).select(*docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Whole rows beside a key of their own, so that null and repeated ids are told apart."""
+    return docs.select(F.struct("*").alias("row"), "text", row_key("doc_id", "text").alias("key"))
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, repeated rows included."""
-    keyed = docs.withColumn("_key", row_key("doc_id", "text"))
-    groups = simhash.simhash_groups(keyed, id_col="_key", words=3, max_bits=3)
-    first = groups.filter(F.col("id") == F.col("component_id")).select(F.col("id").alias("_key"))
-    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    keyed = _keyed(docs)
+    groups = simhash.simhash_groups(keyed, id_col="key", words=3, max_bits=3)
+    first = groups.filter(F.col("id") == F.col("component_id")).select(F.col("id").alias("key"))
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold benchmark questions."""
-    keyed = docs.withColumn("_key", row_key("doc_id", "text"))
-    leaks = leaked_questions.find_leaks(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="_key")
-    return keyed.join(leaks.select(F.col("id").alias("_key")).distinct(), "_key", "left_anti").select(*docs.columns)
+    keyed = _keyed(docs)
+    leaks = leaked_questions.find_leaks(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="key")
+    return keyed.join(leaks.select(F.col("id").alias("key")).distinct(), "key", "left_anti").select("row.*")
 
 
 def sample_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
