@@ -43,49 +43,50 @@ def validate_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
     t = forum_tables(spark, folder)
-    start, end = observed_period(t.logs)
+    start, end = observed_period(t.logs, t.users)
     return metrics.daily_metrics(t.logs, t.users, start, end)
 
 
 def error_rate(spark: SparkSession, folder: str) -> DataFrame:
     t = forum_tables(spark, folder)
-    start, end = observed_period(t.logs)
+    start, end = observed_period(t.logs, t.users)
     return metrics.error_rate(t.logs, t.users, start, end)
 
 
 def avg_auth_gap_sec(spark: SparkSession, folder: str) -> DataFrame:
     t = forum_tables(spark, folder)
-    start, end = observed_period(t.logs)
+    start, end = observed_period(t.logs, t.users)
     return metrics.avg_auth_gap_sec(t.logs, t.users, start, end)
 
 
 def prior_day_registrants(spark: SparkSession, folder: str) -> DataFrame:
     t = forum_tables(spark, folder)
-    start, end = observed_period(t.logs)
+    start, end = observed_period(t.logs, t.users)
     return metrics.prior_day_registrants(t.logs, t.users, start, end)
 
 
 def registration_cohort(spark: SparkSession, folder: str) -> DataFrame:
     t = forum_tables(spark, folder)
-    start, end = observed_period(t.logs)
+    start, end = observed_period(t.logs, t.users)
     return metrics.registration_cohort(t.logs, t.users, start, end)
 
 
 def detect_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     t = forum_tables(spark, folder)
-    start, end = observed_period(t.logs)
+    start, end = observed_period(t.logs, t.users)
     return metrics.detect_anomalies(t.logs, t.users, start, end)
 
 
 def check_metric_ranges(spark: SparkSession, folder: str) -> DataFrame:
     t = forum_tables(spark, folder)
-    start, end = observed_period(t.logs)
+    start, end = observed_period(t.logs, t.users)
     return metrics.check_metric_ranges(metrics.daily_metrics(t.logs, t.users, start, end))
 
 
 def data_availability(spark: SparkSession, folder: str) -> DataFrame:
     t = forum_tables(spark, folder)
-    start, end = observed_period(t.logs)
+    start, end = observed_period(t.logs, t.users)
+    metrics.require_data(t.logs, start, end)
     return metrics.data_availability(t.logs, start, end)
 
 
@@ -161,7 +162,7 @@ def cohort_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_logs(spark: SparkSession, folder: str) -> DataFrame:
     t = forum_tables(spark, folder)
-    start, end = observed_period(t.logs)
+    start, end = observed_period(t.logs, t.users)
     return prepare.extract_logs(t.logs, t.users, start, end)
 
 
@@ -175,7 +176,7 @@ def user_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 def error_events(spark: SparkSession, folder: str) -> DataFrame:
     t = forum_tables(spark, folder)
-    start, end = observed_period(t.logs)
+    start, end = observed_period(t.logs, t.users)
     return audit.error_events(t.logs, start, end)
 
 
@@ -207,13 +208,13 @@ def check_formats(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_quotas(spark: SparkSession, folder: str) -> DataFrame:
     t = forum_tables(spark, folder)
-    start, end = observed_period(t.logs)
+    start, end = observed_period(t.logs, t.users)
     return quality.check_quotas(t.logs, t.users, start, end)
 
 
 def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     t = forum_tables(spark, folder)
-    start, end = observed_period(t.logs)
+    start, end = observed_period(t.logs, t.users)
     return activity.daily_active_users(t.logs, t.users, start, end)
 
 
@@ -308,7 +309,7 @@ def quarantine_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Split the log into valid and rejected rows in one pass; return the rejected rows read back."""
     t = forum_tables(spark, folder)
     paths = quality.write_quarantine(t.logs, work_area(spark, "quarantine"))
-    return spark.read.parquet(paths["rejected"]).select(*LOG_COLUMNS, "violations")
+    return quality.read_rejected(spark, paths["rejected"])
 
 
 def write_logs_partitioned(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,7 +342,7 @@ def load_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_aggregation(spark: SparkSession, folder: str) -> DataFrame:
     t = forum_tables(spark, folder)
-    start, end = observed_period(t.logs)
+    start, end = observed_period(t.logs, t.users)
     result = aggregation.run_aggregation(
         t.logs, t.users, work_area(spark, "report"), start, end, run_time=_run_time_after(end)
     )
@@ -378,21 +379,21 @@ def generate_users(spark: SparkSession, folder: str) -> DataFrame:
 def generate_events(spark: SparkSession, folder: str) -> DataFrame:
     """Synthetic visits of the folder's accounts over the log's observed period."""
     t = forum_tables(spark, folder)
-    start, end = observed_period(t.logs)
+    start, end = observed_period(t.logs, t.users)
     return generate.generate_events(t.users, end, (end - start).days + 1)
 
 
 def top_up_quotas(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's log plus the events each day of its period lacks to meet the quotas."""
     t = forum_tables(spark, folder)
-    start, end = observed_period(t.logs)
+    start, end = observed_period(t.logs, t.users)
     return generate.top_up_quotas(t.logs, t.users, start, end)
 
 
 def run_generation(spark: SparkSession, folder: str) -> DataFrame:
     """Generate and load a dataset as large as the folder's (accounts and days); return the stored log."""
     t = forum_tables(spark, folder)
-    start, end = observed_period(t.logs)
+    start, end = observed_period(t.logs, t.users)
     n = t.users.count()
     return generation.run_generation(spark, work_area(spark, "generated"), n, end, (end - start).days + 1).logs
 
@@ -405,5 +406,5 @@ def d1_return_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def metric_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
     t = forum_tables(spark, folder)
-    start, end = observed_period(t.logs)
+    start, end = observed_period(t.logs, t.users)
     return models.metric_anomaly_model(t.logs, t.users, start, end)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from agoralog.schemas import AUTH_EVENTS
 
 # A well-formed UUID: 32 hexadecimal digits in groups 8-4-4-4-12, either case.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 # How long after its event time a row may plausibly reach the store; rows
 # outside [log_time, log_time + this] carry a clock error.
@@ -48,7 +48,8 @@ def fraction(numerator: Column, denominator: Column) -> Column:
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Microseconds as a decimal, so that sums over any number of rows fit."""
+    return F.timestamp_diff("MICROSECOND", start, end).cast("decimal(20,0)")
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -58,8 +59,8 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def truncated_mean_seconds(sum_micros: Column, count: Column) -> Column:
     """Mean duration in whole seconds, truncated toward zero; NULL when count is 0."""
-    exact = sum_micros.cast("decimal(38,0)") / (count * F.lit(1_000_000)).cast("decimal(38,0)")
-    return F.when(count > 0, exact.cast("long"))
+    total, unit = sum_micros.cast("decimal(38,0)"), (count * F.lit(1_000_000)).cast("decimal(28,0)")
+    return F.when(count > 0, ((total - total % unit) / unit).cast("long"))
 
 
 def plausible_arrival(log_time: str = "log_time", loaded_at: str = "loaded_at") -> Column:

@@ -75,6 +75,17 @@ def _not_uuid(column: str) -> Column:
     return ~F.col(column).rlike(UUID_PATTERN)
 
 
+def _not_json(column: str) -> Column:
+    """A value that is not one well-formed JSON value.
+
+    The parser stops after the first value, so the text must also parse as an
+    array's only element and as an object's only field.
+    """
+    text = F.col(column)
+    forms = (text, F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return text.isNotNull() & reduce(lambda a, b: a | b, [F.try_parse_json(form).isNull() for form in forms])
+
+
 def check_formats(logs: DataFrame, users: DataFrame, topics: DataFrame, messages: DataFrame) -> DataFrame:
     """Malformed UUIDs, over-long names and e-mails, and response details that are not JSON."""
     parts = [
@@ -84,7 +95,7 @@ def check_formats(logs: DataFrame, users: DataFrame, topics: DataFrame, messages
             [
                 ("user_id", _not_uuid("user_id")),
                 ("object_id", _not_uuid("object_id")),
-                ("response_details", F.try_parse_json("response_details").isNull()),
+                ("response_details", _not_json("response_details")),
             ],
         ),
         _failing(

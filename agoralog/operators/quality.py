@@ -9,14 +9,15 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from agoralog.functions.columns import ts_lit
 from agoralog.operators.sequence import keep_first_per_key, ranked_previous_auth
 from agoralog.operators.validation_sql import validated_sql
 from agoralog.sources.files import path_exists
-from agoralog.schemas import EVENT_TYPES, LOG_COLUMNS, OBJECT_TYPES, SERVER_RESPONSES
+from agoralog.schemas import EVENT_TYPES, LOG_COLUMNS, LOGS, OBJECT_TYPES, SERVER_RESPONSES
 
 
 def _outside(col: str, domain: tuple[str, ...]) -> Column:
@@ -119,6 +120,12 @@ def write_quarantine(logs: DataFrame, out: str) -> dict[str, str]:
     }
 
 
+def read_rejected(spark: SparkSession, path: str) -> DataFrame:
+    """Rejected rows with the rules they break; without any, an empty table of the same columns."""
+    schema = StructType([*LOGS.fields, StructField("violations", ArrayType(StringType()))])
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def period_rows(logs: DataFrame, start: dt.date | None, end: dt.date | None, lookback_days: int = 1) -> DataFrame:
     """Rows with ``log_time`` in ``[start - lookback_days, end + 1 day)``; all rows without a period.
 

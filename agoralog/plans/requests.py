@@ -23,6 +23,13 @@ from agoralog.sources.files import path_exists
 COMPLETED = StructType([StructField("run_id", LongType()), StructField("completed_at", TimestampNTZType())])
 
 
+# One row per request and day, with the daily metrics.
+REPORTS = (
+    "run_id long, day date, new_accounts long, anon_messages_pct double, total_messages long, "
+    "topics_growth_pct double, avg_session_duration_sec long, d1_retention_pct double"
+)
+
+
 def resolve_requests(requests: DataFrame) -> DataFrame:
     """``run_id, start_day, end_day, reason``: the period of each request, or why it is rejected.
 
@@ -91,6 +98,8 @@ def serve_report_requests(
 
 def read_reports(spark: SparkSession, root: str) -> DataFrame:
     """Reports of completed runs only."""
+    if not path_exists(spark, f"{root}/_completed"):
+        return spark.createDataFrame([], REPORTS)
     done = spark.read.schema(COMPLETED).parquet(f"{root}/_completed").select("run_id")
     reports = spark.read.parquet(f"{root}/reports")
     return reports.join(F.broadcast(done), "run_id", "left_semi").select("run_id", *DAILY_METRIC_COLUMNS)

@@ -35,7 +35,7 @@ def test_append_then_read_back_in_parallel(spark, sf001, derby):
     t = forum_tables(spark, sf001)
     rows = quality.validate_logs(t.logs, t.users).select(*LOG_COLUMNS)
     jdbc.write_database_logs(rows, derby, "event_log", batch_size=500)
-    start, end = observed_period(t.logs)
+    start, end = observed_period(t.logs, t.users)
     want = rows.filter(f"log_time >= '{start}' AND log_time < date_add('{end}', 1)")
     for parts in (1, 7):
         got = jdbc.read_database_logs(spark, derby, "event_log", start, end, num_partitions=parts)

@@ -32,7 +32,7 @@ def test_return_model_beats_chance_on_held_out_accounts(tables):
 
 
 def test_metric_band_matches_brute_force(tables):
-    start, end = observed_period(tables.logs)
+    start, end = observed_period(tables.logs, tables.users)
     flags = models.metric_anomaly_model(tables.logs, tables.users, start, end).toPandas()
     daily = metrics.daily_metrics(tables.logs, tables.users, start, end).toPandas()
     daily["day"] = pd.to_datetime(daily["day"])

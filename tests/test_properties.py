@@ -10,7 +10,7 @@ from helpers import assert_same_rows, spark_rows
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     t = forum_tables(spark, sf001)
-    start, end = observed_period(t.logs)
+    start, end = observed_period(t.logs, t.users)
     base = metrics.daily_metrics(t.logs, t.users, start, end)
     cols = base.columns
     for n in (1, 13):
