@@ -14,6 +14,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def mix_one(value: int) -> int:
+    """:func:`mix` for one number, taken modulo 2**64."""
+    value &= _M64
+    value = (value ^ (value >> 30)) * 0xBF58476D1CE4E5B9 & _M64
+    value = (value ^ (value >> 27)) * 0x94D049BB133111EB & _M64
+    return value ^ (value >> 31)
+
+
 class Rolling:
     """Polynomial hashes modulo 2**64 of the substrings of one byte array.
 

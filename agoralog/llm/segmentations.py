@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agoralog.llm.arrow_text import blocks, per_batch, row_key
-from agoralog.llm.rolling import Rolling, mix
+from agoralog.llm.rolling import Rolling, mix, mix_one
 
 SPACE = 32
 MARK = "▁"
-WORDS_BYTES = 1 << 20  # larger runs share more of their words' lattices
+WORDS_BYTES = 1 << 22  # larger runs share more of their words' lattices
 LEAST_LOG = -40.0
 FALLBACK = -20.0  # log-probability of a byte that stands for itself
 
@@ -137,7 +137,7 @@ class Lattice:
         while len(live):
             seed = mix(seed + np.uint64(0x9E3779B97F4A7C15))
             drawn = (seed >> np.uint64(40)).astype(np.float32) * np.float32(2.0**-24)
-            slot = np.minimum((self.up_to[at] <= drawn[:, None]).sum(axis=1), self.last[at])
+            slot = np.minimum((self.up_to[at] > drawn[:, None]).argmax(axis=1), self.last[at])
             steps.append((live, at, slot))
             after = at + self.size[at, slot]
             on = after < self.stop[at]
@@ -153,7 +153,7 @@ class Lattice:
 
 
 def _uniform(seed: int, turn: int) -> float:
-    return (int(mix(np.array([seed & (2**64 - 1)], np.uint64) + np.uint64(turn))[0] >> np.uint64(11)) + 0.5) * 2.0**-53
+    return ((mix_one(seed + turn) >> 11) + 0.5) * 2.0**-53
 
 
 def _distinct(lattice: Lattice, draws: list, k: int, seed: int) -> list[tuple[np.ndarray, np.ndarray, float, float]]:
@@ -257,17 +257,18 @@ def encode_samples(
             seeds = mix(np.asarray(rows.column("key")).view(np.uint64) + np.uint64(seed))
             text = np.repeat(np.arange(len(rows)), np.diff(words_at))
             place = (np.arange(len(word)) - words_at[text]).astype(np.uint64)
-            walks = [lattice.walk(starts[which], mix(seeds[text] + place * np.uint64(k) + np.uint64(i))) for i in range(k)]
+            walks = []
+            for i in range(k):
+                nodes, slots, offsets = lattice.walk(starts[which], mix(seeds[text] + place * np.uint64(k) + np.uint64(i)))
+                walks.append((nodes, slots, np.repeat(np.arange(len(word)), np.diff(offsets)), offsets[words_at]))
             out = {"row": [], "sample": [], "pieces": [], "log_prob": [], "inclusion": []}
             for row in range(len(rows)):
                 a, b = words_at[row], words_at[row + 1]
                 if a == b:
                     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), 0.0, 1.0)]
                 else:
-                    draws = []
-                    for nodes, slots, offsets in walks:
-                        part = slice(offsets[a], offsets[b])
-                        draws.append((nodes[part], slots[part], np.repeat(np.arange(b - a), np.diff(offsets[a : b + 1]))))
+                    parts = [(*walk[:3], slice(walk[3][row], walk[3][row + 1])) for walk in walks]
+                    draws = [(nodes[part], slots[part], words[part]) for nodes, slots, words, part in parts]
                     found = _distinct(lattice, draws, k, int(seeds[row]))
                 for sample, (nodes, slots, log, inclusion) in enumerate(found, 1):
                     out["row"].append(row)
