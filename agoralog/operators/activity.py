@@ -224,51 +224,34 @@ def deleted_topic_activity(logs: DataFrame, users: DataFrame, messages: DataFram
 def peak_concurrent_sessions(logs: DataFrame, lookback_days: int = 1) -> DataFrame:
     """Largest number of sessions open at one instant of each day, and when it first occurred.
 
-    A session is open on ``[login_time, logout_time)``. Each day is swept as
-    +1 at logins and -1 at logouts (logouts first at equal instants), starting
-    from the sessions already open at midnight. The running sum is a two-level
-    prefix sum over ``(day, hour)`` buckets, so no task holds a whole day.
+    A session is open on ``[login_time, logout_time)``. It becomes a step up at
+    its login, a step down at its logout, and an empty step at each midnight in
+    between, so that every day it touches is looked at. Steps are summed per
+    instant before they move on. The running sum has two levels: within each
+    minute, and over the minutes' totals, whose number the calendar bounds.
     """
-    sess = sessions_from_context(keyed_previous_auth(logs, lookback_days=lookback_days)).select(
-        "login_time", "logout_time"
-    )
-    login_day, logout_day = F.to_date("login_time"), F.to_date("logout_time")
-    midnight = F.col("logout_day").cast("timestamp_ntz")
-    s = sess.withColumn("login_day", login_day).withColumn("logout_day", logout_day)
-    # Sessions open at the start of their logout day (they began on an earlier day).
-    crossing = s.filter((F.col("logout_day") > F.col("login_day")) & (F.col("logout_time") > midnight))
-    # Days strictly between login and logout cannot occur with a one-day lookback,
-    # but unbounded lookback can span several days: expand every covered day.
-    covered = crossing.select(
-        "login_time",
-        "logout_time",
-        F.explode(F.sequence(F.date_add("login_day", 1), F.col("logout_day"))).alias("day"),
-    ).filter(F.col("logout_time") > F.col("day").cast("timestamp_ntz"))
-    opening = covered.groupBy("day").agg(F.count(F.lit(1)).alias("initial"))
-    plus = s.select(F.col("login_day").alias("day"), F.col("login_time").alias("t"), F.lit(1).alias("delta"))
-    minus_same = s.filter(F.col("logout_day") == F.col("login_day")).select(
-        F.col("logout_day").alias("day"), F.col("logout_time").alias("t"), F.lit(-1).alias("delta")
-    )
-    minus_cross = crossing.select(F.col("logout_day").alias("day"), F.col("logout_time").alias("t"), F.lit(-1).alias("delta"))
-    steps = plus.unionByName(minus_same).unionByName(minus_cross).withColumn("_hour", F.hour("t"))
-    buckets = steps.groupBy("day", "_hour").agg(F.sum("delta").alias("_net"))
-    earlier = Window.partitionBy("day").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = buckets.select("day", "_hour", F.coalesce(F.sum("_net").over(earlier), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("day", "_hour").orderBy("t", "delta").rowsBetween(Window.unboundedPreceding, 0)
-    running = (
-        steps.withColumn("_run", F.sum("delta").over(within))
-        .join(offsets, ["day", "_hour"], "inner")
-        .join(opening, "day", "left")
-        .withColumn("open", F.coalesce(F.col("initial"), F.lit(0)) + F.col("_offset") + F.col("_run"))
-        .filter(F.col("delta") == 1)
-        .select("day", "t", "open")
-    )
-    starts = opening.select("day", F.col("day").cast("timestamp_ntz").alias("t"), F.col("initial").alias("open"))
-    candidates = running.unionByName(starts)
-    neg_time = -F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), F.col("t"))
-    best = candidates.groupBy("day").agg(F.max(F.struct(F.col("open"), neg_time.alias("nt"), F.col("t"))).alias("b"))
-    return best.select("day", F.col("b.open").cast("long").alias("peak_sessions"), F.col("b.t").alias("peak_at")).filter(
-        F.col("peak_sessions") > 0
+    ctx = keyed_previous_auth(logs, lookback_days=lookback_days)
+    sessions = sessions_from_context(ctx).select("login_time", "logout_time")
+
+    def step(time: Column, change: int) -> Column:
+        return F.struct(time.alias("t"), F.lit(change).alias("change"))
+
+    login, logout = F.col("login_time"), F.col("logout_time")
+    days = F.sequence(F.to_date(login), F.to_date(logout))
+    midnights = F.filter(F.transform(days, lambda d: d.cast("timestamp_ntz")), lambda m: (m > login) & (m < logout))
+    steps = F.concat(F.array(step(login, 1), step(logout, -1)), F.transform(midnights, lambda m: step(m, 0)))
+    instants = sessions.select(F.inline(steps)).groupBy("t").agg(F.sum("change").alias("change"))
+    instants = instants.withColumn("minute", F.date_trunc("minute", F.col("t")))
+    before = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = instants.groupBy("minute").agg(F.sum("change").alias("total"))
+    minutes = minutes.select("minute", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("carried"))
+    within = Window.partitionBy("minute").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    running = instants.withColumn("within", F.sum("change").over(within)).join(minutes, "minute")
+    running = running.select(F.to_date("t").alias("day"), "t", (F.col("carried") + F.col("within")).alias("open"))
+    earliest = -F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), F.col("t"))
+    best = running.groupBy("day").agg(F.max(F.struct("open", earliest.alias("earliest"), "t")).alias("best"))
+    return best.filter("best.open > 0").select(
+        "day", F.col("best.open").cast("long").alias("peak_sessions"), F.col("best.t").alias("peak_at")
     )
 
 

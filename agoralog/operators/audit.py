@@ -1,7 +1,7 @@
 """Support and audit lookups: timelines, error listings, object histories, latest events.
 
 Per-account and per-object numbering uses :func:`number_within`, which
-numbers rows in day buckets and adds each bucket's offset from a small
+numbers rows in hour buckets and adds each bucket's offset from a small
 count table, so a hot account or a pinned topic never lands in one task.
 """
 
@@ -19,23 +19,23 @@ from agoralog.schemas import LOG_COLUMNS
 def number_within(rows: DataFrame, keys: list[str], order: list[Column], name: str = "seq") -> DataFrame:
     """Number rows from 1 within ``keys`` in ``order``, whose first element must be ``log_time`` ascending.
 
-    Rows are shuffled once into ``(keys, day)`` buckets and numbered there by
+    Rows are shuffled once into ``(keys, hour)`` buckets and numbered there by
     a window; each bucket's size is read off the numbered rows, and a window
     over the small per-bucket table gives the number of rows of the same
-    keys in earlier days, which shifts the bucket's numbers. The bucket
-    table and the rows share the one shuffle of the input.
+    keys in earlier hours, which shifts the bucket's numbers. The bucket
+    table reads no column that the rows lack, so both share the one shuffle
+    of the input.
     """
-    b = rows.withColumn("_nday", F.to_date("log_time"))
-    parts = [*keys, "_nday"]
+    hour = F.date_trunc("hour", F.col("log_time"))
     # One exact, non-NULL key per bucket (a NULL part has its own code).
-    key = F.concat_ws("|", *[F.coalesce(F.concat(F.lit("v"), F.col(c).cast("string")), F.lit("n")) for c in parts])
-    b = b.withColumn("_nkey", key).repartition("_nkey")
+    parts = [F.coalesce(F.concat(F.lit("v"), c.cast("string")), F.lit("n")) for c in [*map(F.col, keys), hour]]
+    b = rows.withColumn("_nkey", F.concat_ws("|", *parts)).repartition("_nkey")
     numbered = b.withColumn("_within", F.row_number().over(Window.partitionBy("_nkey").orderBy(*order)))
-    counts = numbered.groupBy("_nkey", *parts).agg(F.max("_within").alias("_n"))
-    earlier = Window.partitionBy(*keys).orderBy("_nday").rowsBetween(Window.unboundedPreceding, -1)
+    counts = numbered.groupBy("_nkey", *keys).agg(F.max("_within").alias("_n"), F.min("log_time").alias("_from"))
+    earlier = Window.partitionBy(*keys).orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_nkey", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     out = numbered.join(offsets, "_nkey", "inner")
-    return out.withColumn(name, (F.col("_offset") + F.col("_within")).cast("long")).drop("_nkey", "_nday", "_within", "_offset")
+    return out.withColumn(name, (F.col("_offset") + F.col("_within")).cast("long")).drop("_nkey", "_within", "_offset")
 
 
 def user_timeline(logs: DataFrame, user_ids=None) -> DataFrame:

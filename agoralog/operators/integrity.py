@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agoralog.functions.columns import UUID_PATTERN
-from agoralog.schemas import EMAIL_MAX_CHARS, USERNAME_MAX_CHARS
+from agoralog.schemas import EMAIL_MAX_CHARS, REQUIRED_COLUMNS, USERNAME_MAX_CHARS
+
+
+def check_required(rows: DataFrame, table: str) -> DataFrame:
+    """The rows of a forum table with NULL in a required column; ``missing`` names those columns."""
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_COLUMNS[table]]))
+    return rows.withColumn("missing", missing).filter(F.size("missing") > 0)
 
 
 def check_primary_key(logs: DataFrame, keys=("user_id", "log_time")) -> DataFrame:

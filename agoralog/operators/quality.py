@@ -182,6 +182,11 @@ def anonymous_topic(successful_only: bool = False) -> Column:
     return flag
 
 
+def login_required() -> Column:
+    """A logout or topic creation whose previous auth event is not a login."""
+    return F.col("event_type").isin("logout", "create_topic") & ~F.col("prev_auth_type").eqNullSafe(F.lit("login"))
+
+
 def with_usernames(rows: DataFrame, users: DataFrame) -> DataFrame:
     """Left join adding ``username``; unknown accounts get NULL and count as anonymous.
 
@@ -255,16 +260,20 @@ def validate_logs(
     end: dt.date | None = None,
     lookback_days: int | None = None,
     successful_only: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Rows passing the column, domain, key and sequence rules, with ``username``.
 
     Stage 1 rejects NULL required columns and values outside the domains and
     keeps one row per ``(user_id, log_time)``. Stage 2 rejects a logout whose
     previous auth event is a logout and a topic creation by an anonymous
-    visitor (``successful_only`` spares attempts the server refused).
+    visitor (``successful_only`` spares attempts the server refused). With
+    ``strict`` it also rejects logouts and topic creations without a login before.
     With a period, rows in ``[start - 1 day, end + 1 day)`` are read.
     """
     ctx = validated_context(logs, users, start, end, lookback_days, successful_only)
+    if strict:
+        ctx = ctx.filter(~login_required())
     return ctx.select(*LOG_COLUMNS, "username")
 
 
@@ -283,9 +292,7 @@ def check_anonymous_topic(logs: DataFrame, users: DataFrame, successful_only: bo
 def check_login_required(logs: DataFrame, lookback_days: int | None = None) -> DataFrame:
     """Stage-1 logouts and topic creations whose previous auth event is not a login."""
     ctx = keyed_previous_auth(logs, lookback_days=lookback_days)
-    needs_login = F.col("event_type").isin("logout", "create_topic")
-    logged_in = F.col("prev_auth_type").eqNullSafe(F.lit("login"))
-    return ctx.filter(needs_login & ~logged_in).select(*LOG_COLUMNS)
+    return ctx.filter(login_required()).select(*LOG_COLUMNS)
 
 
 # The validated rows of the whole table, unbounded lookback.

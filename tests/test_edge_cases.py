@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from agoralog.functions.columns import truncated_mean_seconds
-from agoralog.operators import graph, metrics, quality
-from agoralog.operators.integrity import check_formats
+from agoralog.operators import audit, graph, metrics, quality
+from agoralog.operators.integrity import check_formats, check_required
 from agoralog.plans import requests
 from agoralog.plans.periods import observed_period
-from agoralog.schemas import LOGS
+from agoralog.schemas import LOGS, USERS
 from agoralog.session import work_area
 from agoralog.sources import batches, store
 from agoralog.sources.tables import forum_tables
@@ -79,3 +79,30 @@ def test_means_of_very_long_durations(spark):
 def test_long_chains_are_one_component(spark):
     edges = spark.range(300).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     assert {r.component for r in graph.connected_components(edges).collect()} == {0}
+
+
+def test_missing_required_columns_are_named(spark):
+    topics = spark.createDataFrame([("a", "t"), ("b", None), (None, None)], "id string, title string")
+    assert {(r.id, tuple(r.missing)) for r in check_required(topics, "topics").collect()} == {
+        ("b", ("title",)),
+        (None, ("id", "title")),
+    }
+
+
+def test_strict_validation_rejects_actions_without_a_login(spark):
+    day = dt.datetime(2026, 6, 1)
+    types = ["create_topic", "login", "create_topic", "logout"]
+    rows = [(UUID, t, None, None, "success", "{}", day + dt.timedelta(hours=h), day) for h, t in enumerate(types)]
+    logs = spark.createDataFrame(rows, LOGS)
+    users = spark.createDataFrame([(UUID, *["Ann"] + [None] * (len(USERS) - 2))], USERS)
+    assert quality.validate_logs(logs, users).count() == 4
+    kept = quality.validate_logs(logs, users, strict=True).orderBy("log_time").collect()
+    # The previous login or logout of an action at 2 and at 3 o'clock is the login at 1.
+    assert [r.event_type for r in kept if r.event_type != "login"] == ["create_topic", "logout"]
+
+
+def test_timeline_numbers_run_on_across_hours(spark):
+    day = dt.datetime(2026, 6, 1)
+    times = [day + dt.timedelta(minutes=m) for m in (0, 10, 59, 60, 61, 60 * 30)]
+    timeline = audit.user_timeline(spark.createDataFrame([event(t) for t in reversed(times)], LOGS))
+    assert [(r.seq, r.log_time) for r in timeline.orderBy("seq").collect()] == list(enumerate(times, 1))
