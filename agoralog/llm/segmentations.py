@@ -16,7 +16,7 @@ from agoralog.llm.rolling import Rolling, mix, mix_one
 
 SPACE = 32
 MARK = "▁"
-WORDS_BYTES = 1 << 20  # larger runs share more of their words' lattices
+WORDS_BYTES = 1 << 21  # texts that share their words' lattice; the walks over them go in smaller runs
 LEAST_LOG = -40.0
 FALLBACK = -20.0  # log-probability of a byte that stands for itself
 
@@ -102,64 +102,71 @@ class Lattice:
         count = np.zeros(n, np.int64)
         for node, *_ in found:
             count[node] += 1
-        most = int(count.max(initial=1))
-        self.size, self.number = np.zeros((n, most), np.int16), np.zeros((n, most), np.int32)
-        self.chance = np.full((n, most), -np.inf, np.float32)
-        count[:] = 0
-        for node, size, number, score in found:
-            slot = count[node]
-            self.size[node, slot], self.number[node, slot], self.chance[node, slot] = size, number, score
-            count[node] += 1
-        self.last = np.maximum(count - 1, 0)
-        self.up_to = np.full((n, most), 2, np.float32)
-        ahead = np.zeros(n + pieces.longest, np.float32)
+        # Edges lie by their node's distance to the word's end, so that each distance is one stretch of them.
         left = self.stop - np.arange(n)
-        by_left = np.argsort(left, kind="stable")
-        edges = np.searchsorted(left[by_left], np.arange(1, int(left.max()) + 2)) if n else [0]
-        for a, b in zip(edges[:-1], edges[1:]):
-            node = by_left[a:b]
-            wide = int(self.last[node].max()) + 1
-            sizes, value = self.size[node, :wide], self.chance[node, :wide]
-            value += np.where(sizes < left[node[:1]], ahead[node[:, None] + sizes], np.float32(0))
-            top = np.maximum(value.max(axis=1), np.float32(-1e30))
-            part = np.exp(value - top[:, None])
-            total = part.sum(axis=1)
-            dead = total == 0  # the middle of a character that has a piece: nothing leads here
-            total[dead] = 1
-            ahead[node] = np.where(dead, -np.inf, np.log(total) + top)
-            self.up_to[node, :wide] = np.cumsum(part / total[:, None], axis=1)
-            self.chance[node, :wide] = value - (np.log(total) + np.where(dead, 0, top))[:, None]
-
-    def walk(self, node: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sample a segmentation from each node to its word's end: nodes, slots and each walk's offsets."""
+        by_left = np.argsort(left.astype(np.uint16) if n and left.max() < 1 << 16 else left, kind="stable")
+        by_left = by_left[count[by_left] > 0]  # nothing leads to the middle of a character that has a piece
+        opens = np.concatenate(([0], np.cumsum(count[by_left])))
+        self.first = np.zeros(n, np.int64)
+        self.first[by_left] = opens[:-1]
+        self.node = np.repeat(by_left, count[by_left])
+        size, self.number = np.zeros(opens[-1], np.int64), np.zeros(opens[-1], np.int32)
+        value = np.zeros(opens[-1])
+        free = self.first.copy()
+        for node, length, number, score in reversed(found):  # the longest piece, mostly the likeliest, comes first
+            edge = free[node]
+            size[edge], self.number[edge], value[edge] = length, number, score
+            free[node] += 1
+        self.after = self.node + size
+        self.ends = self.after == self.stop[self.node]
+        ahead = np.zeros(n + 1)
+        levels = np.searchsorted(left[by_left], np.arange(1, int(left.max(initial=0)) + 2))
+        for a, b in zip(levels[:-1], levels[1:]):
+            if a == b:
+                continue
+            edges, groups = slice(opens[a], opens[b]), opens[a:b] - opens[a]
+            value[edges] += np.where(self.ends[edges], 0.0, ahead[self.after[edges]])
+            top = np.maximum.reduceat(value[edges], groups)
+            part = np.exp(value[edges] - np.repeat(top, count[by_left[a:b]]))
+            ahead[by_left[a:b]] = np.log(np.add.reduceat(part, groups)) + top
+        self.chance = np.minimum(value - ahead[self.node], 0.0)
+        sums = np.concatenate(([0.0], np.cumsum(np.exp(self.chance))))
+        self.up_to = (sums[1:] - sums[self.first[self.node]]).astype(np.float32)
+        self.up_to[opens[1:] - 1] = 2
+        self.last = self.first + np.maximum(count - 1, 0)
+
+    def walk(self, node: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sample a segmentation from each node to its word's end: edges, and each walk's offsets in them."""
         live, steps = np.arange(len(node)), []
-        at = node
         while len(live):
             seed = mix(seed + np.uint64(0x9E3779B97F4A7C15))
             drawn = (seed >> np.uint64(40)).astype(np.float32) * np.float32(2.0**-24)
-            slot = np.minimum((self.up_to[at] > drawn[:, None]).argmax(axis=1), self.last[at])
-            steps.append((live, at, slot))
-            after = at + self.size[at, slot]
-            on = after < self.stop[at]
-            live, at, seed = live[on], after[on], seed[on]
-        count = np.zeros(len(node) + 1, np.int64)
-        for which, _, _ in steps:
+            edge = self.first[node]
+            beyond = np.flatnonzero(self.up_to[edge] <= drawn)
+            while len(beyond):
+                edge[beyond] += 1
+                beyond = beyond[self.up_to[edge[beyond]] <= drawn[beyond]]
+            steps.append((live, edge))
+            on = np.flatnonzero(~self.ends[edge])
+            live, node, seed = live[on], self.after[edge[on]], seed[on]
+        count = np.zeros(len(steps[0][0]) + 1 if steps else 1, np.int64)
+        for which, _ in steps:
             count[which + 1] += 1
         offsets = np.cumsum(count)
-        nodes, slots = np.empty(offsets[-1], np.int64), np.empty(offsets[-1], np.int64)
-        for i, (which, here, slot) in enumerate(steps):
-            nodes[offsets[which] + i], slots[offsets[which] + i] = here, slot
-        return nodes, slots, offsets
+        edges = np.empty(offsets[-1], np.int64)
+        for i, (which, edge) in enumerate(steps):
+            edges[offsets[which] + i] = edge
+        return edges, offsets
 
 
 def _uniform(seed: int, turn: int) -> float:
     return ((mix_one(seed + turn) >> 11) + 0.5) * 2.0**-53
 
 
-def _distinct(lattice: Lattice, draws: list, k: int, seed: int) -> list[tuple[np.ndarray, np.ndarray, float, float]]:
-    """Up to ``k`` distinct segmentations of one text: nodes, slots, log-probability and inclusion score.
+def _distinct(lattice: Lattice, draws: list, k: int, seed: int) -> list[tuple[np.ndarray, float, float]]:
+    """Up to ``k`` distinct segmentations of one text: edges, log-probability and inclusion score.
 
-    ``draws`` holds ``k`` independent walks over the text: nodes, slots and words.
+    ``draws`` holds ``k`` independent walks over the text: edges and each word's offsets in them.
     The segmentations not yet taken leave some taken one at some piece. These
     regions are the open nodes of the search. Their perturbed maxima follow one
     after another as Gumbel values, each below the last, so taking the next
@@ -167,21 +174,18 @@ def _distinct(lattice: Lattice, draws: list, k: int, seed: int) -> list[tuple[np
     greatest perturbed log-probabilities. The value after the last one taken is
     the threshold from which the inclusion scores follow.
     """
-    nodes, slots, words = draws[0]
-    paths, logs, taken = [], [], {}
-    regions = []
+    edges, words = draws[0]
+    paths, logs, used, starts, regions = [], [], {}, [], []
     level, turn = -np.log(-np.log(_uniform(seed, 1))), 2
     first = 0
     while True:
-        steps = lattice.chance[nodes, slots].astype(np.float64)
+        steps = lattice.chance[edges]
         before = np.concatenate(([0.0], np.cumsum(steps)))
-        paths.append((nodes, slots, words))
-        logs.append(before[-1])
+        paths.append((edges, words))
+        logs.append(float(before[-1]))
         # Beyond LEAST_LOG the pieces before a place are so unlikely that nothing measurable is left to take there.
         end = max(first, min(len(steps), int(np.searchsorted(-before, -LEAST_LOG))))
-        other = np.where(lattice.last[nodes[first:end]] > 0, -np.expm1(np.minimum(steps[first:end], 0.0)), 0.0)
-        regions.append(np.exp(before[first:end]) * other)
-        starts = taken.setdefault("starts", [])
+        regions.append(np.exp(before[first:end]) * -np.expm1(steps[first:end]))
         starts.append(first)
         weights = np.concatenate(regions)
         mass = float(weights.sum())
@@ -200,27 +204,78 @@ def _distinct(lattice: Lattice, draws: list, k: int, seed: int) -> list[tuple[np
             pick -= len(regions[source])
             source += 1
         place = pick + starts[source]
-        old_nodes, old_slots, old_words = paths[source]
-        node = int(old_nodes[place])
-        used = taken.setdefault((source, place), [int(old_slots[place])])
-        free = np.exp(lattice.chance[node].astype(np.float64))
-        free[used] = 0.0
+        old, old_words = paths[source]
+        node = lattice.node[old[place]]
+        begin = int(lattice.first[node])
+        taken = used.setdefault((source, place), [int(old[place]) - begin])
+        free = np.exp(lattice.chance[begin : lattice.last[node] + 1])
+        free[taken] = 0.0
         slot = int(np.searchsorted(np.cumsum(free), _uniform(seed, turn) * free.sum(), "right"))
         slot = min(slot, int(np.flatnonzero(free)[-1]))
-        used.append(slot)
+        taken.append(slot)
         free[slot] = 0.0
-        regions[source][pick] = free.sum() * np.exp(lattice.chance[old_nodes[:place], old_slots[:place]].sum(dtype=np.float64))
-        after = node + int(lattice.size[node, slot])
-        tail = (np.zeros(0, np.int64), np.zeros(0, np.int64))
-        if after < lattice.stop[node]:
-            tail = lattice.walk(np.array([after]), np.array([(seed + turn) & (2**64 - 1)], np.uint64))[:2]
-        fresh_nodes, fresh_slots, fresh_words = draws[len(paths)]
-        rest = int(np.searchsorted(fresh_words, old_words[place], "right"))
-        nodes = np.concatenate((old_nodes[:place], [node], tail[0], fresh_nodes[rest:]))
-        slots = np.concatenate((old_slots[:place], [slot], tail[1], fresh_slots[rest:]))
-        words = np.concatenate((old_words[:place], np.full(1 + len(tail[0]), old_words[place]), fresh_words[rest:]))
+        regions[source][pick] = free.sum() * np.exp(lattice.chance[old[:place]].sum())
+        edge = begin + slot
+        tail = np.zeros(0, np.int64)
+        if not lattice.ends[edge]:
+            tail, _ = lattice.walk(lattice.after[edge : edge + 1], np.array([(seed + turn) & (2**64 - 1)], np.uint64))
+        fresh, fresh_words = draws[len(paths)]
+        word = int(np.searchsorted(old_words, place, "right"))  # the first word after the changed one
+        head = np.concatenate((old[:place], [edge], tail))
+        edges = np.concatenate((head, fresh[fresh_words[word] :]))
+        words = np.concatenate((old_words[:word], fresh_words[word:] - fresh_words[word] + len(head)))
         first = place + 1
-    return [(n, s, log, float(-np.expm1(-np.exp(min(log - threshold, 50.0))))) for (n, s, _), log in zip(paths, logs)]
+    return [(e, log, float(-np.expm1(-np.exp(min(log - threshold, 50.0))))) for (e, _), log in zip(paths, logs)]
+
+
+def _word_lattice(pieces: Pieces, data: np.ndarray, at: np.ndarray) -> tuple[Lattice, np.ndarray, np.ndarray]:
+    """A lattice over the distinct words of some texts, where in it each word begins, and the texts' offsets in words."""
+    blank = data == SPACE
+    opens = blank & ~np.concatenate(([False], blank[:-1]))
+    opens[at[:-1][at[:-1] < len(data)]] = True
+    word = np.flatnonzero(opens)
+    end = np.concatenate((word[1:], [len(data)])).astype(np.int64)
+    _, one, which = np.unique(Rolling(data, 13).of(word, end), return_index=True, return_inverse=True)
+    size = (end - word)[one]
+    starts = np.cumsum(size) - size
+    texts = data[np.repeat(word[one] - starts, size) + np.arange(size.sum())]
+    return Lattice(pieces, texts, starts, starts + size), starts[which], np.searchsorted(word, at)
+
+
+def _sampled(lattice: Lattice, begins: np.ndarray, words_at: np.ndarray, rows: pa.RecordBatch, k: int, seed: int) -> pa.RecordBatch:
+    """Up to ``k`` distinct segmentations of each row's text, whose words begin at ``begins`` in the lattice."""
+    seeds = mix(np.asarray(rows.column("key")).view(np.uint64) + np.uint64(seed))
+    text = np.repeat(np.arange(len(rows)), np.diff(words_at))
+    place = (np.arange(len(begins)) - words_at[text]).astype(np.uint64)
+    walks = []
+    for i in range(k):
+        walks.append(lattice.walk(begins, mix(seeds[text] + place * np.uint64(k) + np.uint64(i))))
+    out = {"row": [], "sample": [], "pieces": [], "log_prob": [], "inclusion": []}
+    for row in range(len(rows)):
+        if words_at[row] == words_at[row + 1]:
+            found = [(np.zeros(0, np.int64), 0.0, 1.0)]
+        else:
+            parts = [(edges, offsets[words_at[row] : words_at[row + 1] + 1]) for edges, offsets in walks]
+            draws = [(edges[words[0] : words[-1]], words - words[0]) for edges, words in parts]
+            found = _distinct(lattice, draws, k, int(seeds[row]))
+        for sample, (edges, log, inclusion) in enumerate(found, 1):
+            out["row"].append(row)
+            out["sample"].append(sample)
+            out["pieces"].append(lattice.number[edges])
+            out["log_prob"].append(log)
+            out["inclusion"].append(inclusion)
+    offsets = np.concatenate(([0], np.cumsum([len(p) for p in out["pieces"]]))).astype(np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(out["pieces"]).astype(np.int32)))
+    return pa.record_batch(
+        [
+            rows.column("id").take(pa.array(out["row"])),
+            pa.array(out["sample"], pa.int32()),
+            lists,
+            pa.array(out["log_prob"], pa.float64()),
+            pa.array(out["inclusion"], pa.float64()),
+        ],
+        names=["id", "sample", "pieces", "log_prob", "inclusion"],
+    )
 
 
 def encode_samples(
@@ -243,51 +298,12 @@ def encode_samples(
 
     def run(batch: pa.RecordBatch):
         for rows, data, at in blocks(batch, "text", WORDS_BYTES):
-            blank = data == SPACE
-            opens = blank & ~np.concatenate(([False], blank[:-1]))
-            opens[at[:-1][at[:-1] < len(data)]] = True
-            word = np.flatnonzero(opens)
-            end = np.concatenate((word[1:], [len(data)])).astype(np.int64)
-            words_at = np.searchsorted(word, at)
-            _, one, which = np.unique(Rolling(data, 13).of(word, end), return_index=True, return_inverse=True)
-            size = (end - word)[one]
-            starts = np.cumsum(size) - size
-            texts = data[np.repeat(word[one] - starts, size) + np.arange(size.sum())]
-            lattice = Lattice(pieces, texts, starts, starts + size)
-            seeds = mix(np.asarray(rows.column("key")).view(np.uint64) + np.uint64(seed))
-            text = np.repeat(np.arange(len(rows)), np.diff(words_at))
-            place = (np.arange(len(word)) - words_at[text]).astype(np.uint64)
-            walks = []
-            for i in range(k):
-                nodes, slots, offsets = lattice.walk(starts[which], mix(seeds[text] + place * np.uint64(k) + np.uint64(i)))
-                walks.append((nodes, slots, np.repeat(np.arange(len(word)), np.diff(offsets)), offsets[words_at]))
-            out = {"row": [], "sample": [], "pieces": [], "log_prob": [], "inclusion": []}
-            for row in range(len(rows)):
-                a, b = words_at[row], words_at[row + 1]
-                if a == b:
-                    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), 0.0, 1.0)]
-                else:
-                    parts = [(*walk[:3], slice(walk[3][row], walk[3][row + 1])) for walk in walks]
-                    draws = [(nodes[part], slots[part], words[part]) for nodes, slots, words, part in parts]
-                    found = _distinct(lattice, draws, k, int(seeds[row]))
-                for sample, (nodes, slots, log, inclusion) in enumerate(found, 1):
-                    out["row"].append(row)
-                    out["sample"].append(sample)
-                    out["pieces"].append(lattice.number[nodes, slots])
-                    out["log_prob"].append(log)
-                    out["inclusion"].append(inclusion)
-            offsets = np.concatenate(([0], np.cumsum([len(p) for p in out["pieces"]]))).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(out["pieces"]).astype(np.int32)))
-            yield pa.record_batch(
-                [
-                    rows.column("id").take(pa.array(out["row"])),
-                    pa.array(out["sample"], pa.int32()),
-                    lists,
-                    pa.array(out["log_prob"], pa.float64()),
-                    pa.array(out["inclusion"], pa.float64()),
-                ],
-                names=["id", "sample", "pieces", "log_prob", "inclusion"],
-            )
+            lattice, begins, words_at = _word_lattice(pieces, data, at)
+            first = 0
+            for part, _, _ in blocks(rows, "text"):
+                part_at = words_at[first : first + len(part) + 1]
+                first += len(part)
+                yield _sampled(lattice, begins[part_at[0] : part_at[-1]], part_at - part_at[0], part, k, seed)
 
     id_type = source.schema["id"].dataType.simpleString()
     return per_batch(source, run, f"id {id_type}, sample int, pieces array<int>, log_prob double, inclusion double")
