@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from agoralog.session import staged
 
 FAR = np.float32(np.inf)
+PRUNED_AT_ONCE = 200
 
 
 def beam_search(points: np.ndarray, edges: np.ndarray, start: int, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,20 +58,26 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, near: np.ndarray, degree
     near = np.where(near == nodes[:, None], -1, near)
     near = np.sort(near, axis=1)
     near[:, 1:][near[:, 1:] == near[:, :-1]] = -1
-    found = points[near]
-    away = ((found - points[nodes][:, None]) ** 2).sum(axis=2)
-    away[near < 0] = FAR
-    rows = np.arange(len(nodes))
     kept = np.full((len(nodes), degree), -1, np.int64)
-    for place in range(degree):
-        best = away.argmin(axis=1)
-        live = away[rows, best] < FAR
-        if not live.any():
-            break
-        kept[live, place] = near[rows, best][live]
-        between = ((found - found[rows, best][:, None]) ** 2).sum(axis=2)
-        away[slack**2 * between <= away] = FAR
-        away[rows, best] = FAR
+    for first in range(0, len(nodes), PRUNED_AT_ONCE):
+        part = slice(first, first + PRUNED_AT_ONCE)
+        found, own = points[near[part]], points[nodes[part]]
+        away = ((found - own[:, None]) ** 2).sum(axis=2)
+        away[near[part] < 0] = FAR
+        lengths = np.einsum("ijk,ijk->ij", found, found)
+        between = np.matmul(found, found.transpose(0, 2, 1))
+        between *= -2
+        between += lengths[:, :, None]
+        between += lengths[:, None, :]
+        rows = np.arange(len(found))
+        for place in range(degree):
+            best = away.argmin(axis=1)
+            live = away[rows, best] < FAR
+            if not live.any():
+                break
+            kept[first + np.flatnonzero(live), place] = near[part][rows, best][live]
+            away[slack**2 * between[rows, best] <= away] = FAR
+            away[rows, best] = FAR
     return kept
 
 
@@ -78,7 +85,8 @@ def build_graph(points: np.ndarray, degree: int = 32, width: int = 48, slack: fl
     """Neighbours of every point (-1: none) and the point where searches start.
 
     Points enter in batches of growing size. A greedy search for each proposes
-    neighbours, pruning keeps diverse ones, and links back are pruned alike.
+    neighbours, pruning keeps diverse ones, and links back are pruned alike
+    where a point has more than ``degree``.
     """
     n = len(points)
     edges = np.full((n, degree), -1, np.int64)
@@ -100,7 +108,10 @@ def build_graph(points: np.ndarray, degree: int = 32, width: int = 48, slack: fl
         place = np.arange(len(target)) - np.repeat(first, count)
         fits = place < back.shape[1]
         back[np.repeat(np.arange(len(nodes)), count)[fits], place[fits]] = source[fits]
-        edges[nodes] = robust_prune(points, nodes, np.concatenate((edges[nodes], back), axis=1), degree, slack)
+        both = -np.sort(-np.concatenate((edges[nodes], back), axis=1), axis=1)
+        crowded = both[:, degree] >= 0
+        edges[nodes[~crowded]] = both[~crowded, :degree]
+        edges[nodes[crowded]] = robust_prune(points, nodes[crowded], both[crowded], degree, slack)
     return edges, start
 
 
