@@ -93,6 +93,14 @@ def drop_recurring_lines(
             )
 
     lines = staged(per_batch(source, run, "key long, id string, line int, context long, template long"), "lines")
+    # Most templates occur once. One narrow pass leaves them out before surroundings are counted.
+    several = (
+        lines.groupBy("template")
+        .agg(*[end(c).alias(f"{end.__name__}_{c}") for c in ("key", "context") for end in (F.min, F.max)])
+        .filter((F.col("min_key") != F.col("max_key")) & (F.lit(least_contexts < 2) | (F.col("min_context") != F.col("max_context"))))
+        .select("template")
+    )
+    lines = staged(lines.join(staged(several, "templates"), "template", "left_semi"), "lines")
     recurring = (
         lines.groupBy("template", "context")
         .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.min(F.struct("id", "key", "line")).alias("first"))
