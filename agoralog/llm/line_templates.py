@@ -15,10 +15,11 @@ from agoralog.session import staged
 FIELD = np.uint64(1)
 LEADING = 3
 PARTS = 4
+SLOTS = 1 << 24
 
 
 def _line_templates(data: np.ndarray, at: np.ndarray, least_words: int):
-    """Text, number, neighbours and template identifiers of every line with enough words.
+    """Text, number and template identifiers of every line with enough words.
 
     The tree's path to a line is its word count and its leading words; words
     with a digit are fields. Below it, a template is the rest of the line, or
@@ -40,9 +41,6 @@ def _line_templates(data: np.ndarray, at: np.ndarray, least_words: int):
     last = first + count
     whole = mix(sums[last] - sums[first] + count.astype(np.uint64))
     text = np.repeat(np.arange(len(at) - 1), np.diff(lines_at))
-    before, after = np.concatenate(([np.uint64(0)], whole[:-1])), np.concatenate((whole[1:], [np.uint64(0)]))
-    before[lines_at[:-1]] = 0
-    after[lines_at[1:] - 1] = 0
     keep = np.flatnonzero(count >= least_words)
     found = [whole[keep]]
     rest = np.maximum(count[keep] - LEADING, 0)
@@ -54,65 +52,75 @@ def _line_templates(data: np.ndarray, at: np.ndarray, least_words: int):
         open_ = whole_sum = sums[last[keep]] - sums[first[keep]] - (sums[high] - sums[low])
         open_ = mix(whole_sum + count[keep].astype(np.uint64) + np.uint64((part + 1) << 32))
         found.append(np.where(long, open_, np.uint64(0)))
-    context = mix(before[keep] * np.uint64(3) + after[keep])
-    return text[keep], keep - lines_at[text[keep]], context, np.stack(found, axis=1)
+    return text[keep], keep - lines_at[text[keep]], np.stack(found, axis=1)
 
 
-def drop_recurring_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 3, least_contexts: int = 3
-) -> DataFrame:
+def _lines(source: DataFrame, least_words: int, wanted: np.ndarray | None = None) -> DataFrame:
+    """The templates of all lines with their documents, or the lines whose templates fall on a ``wanted`` slot."""
+
+    def run(batch: pa.RecordBatch):
+        for rows, data, at in blocks(batch, "text"):
+            text, line, found = _line_templates(data, at, least_words)
+            hits = found != 0
+            if wanted is not None:
+                hits &= _marked(wanted, found)
+            row, column = np.nonzero(hits)
+            columns = {"template": pa.array(found[row, column].view(np.int64)), "doc": pa.array(np.asarray(rows.column("doc"))[text[row]])}
+            if wanted is not None:
+                columns["key"] = pa.array(np.asarray(rows.column("key"))[text[row]])
+                columns["id"] = rows.column("id").take(pa.array(text[row]))
+                columns["line"] = pa.array(line[row].astype(np.int32))
+            yield pa.record_batch(columns)
+
+    return per_batch(source, run, "template long, doc long" + ("" if wanted is None else ", key long, id string, line int"))
+
+
+def _marks(values: DataFrame, column: str) -> np.ndarray:
+    """A table of ``SLOTS`` bits, of one size for any input, with those of the column's values set."""
+    slot = F.col(column).bitwiseAND(F.lit(SLOTS - 1))
+    bits = values.groupBy(F.shiftright(slot, 6).cast("int").alias("at")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int"))).alias("bits")
+    )
+    rows = bits.toArrow()
+    marks = np.zeros(SLOTS >> 6, np.uint64)
+    marks[np.asarray(rows["at"])] = np.asarray(rows["bits"]).view(np.uint64)
+    return marks
+
+
+def _marked(marks: np.ndarray, values: np.ndarray) -> np.ndarray:
+    slot = values & np.uint64(SLOTS - 1)
+    return (marks[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 3) -> DataFrame:
     """``docs`` with recurring lines cut from ``text_col``, and their number in ``n_dropped``.
 
-    A template recurs if its lines stand between at least ``least_contexts``
-    different pairs of neighbouring lines in more than one document. Counting
-    surroundings rather than documents leaves whole copies of a document
-    alone. The first line of each template stays: the one in the document with
-    the least id, as text. Lines of fewer than ``least_words`` words stay too.
-    Lines end at a line feed. A null or empty text stays as it is. Repeated
-    rows are treated alike. An existing ``n_dropped`` column is replaced; all
-    others are kept.
+    A template recurs if its lines stand in at least two documents with
+    different texts. Whole copies of a document count as one and are treated
+    alike, so they stay as complete as the document. The first line of each
+    template stays: the one in the document with the least id, as text. Lines
+    of fewer than ``least_words`` words stay too. Lines end at a line feed. A
+    null or empty text stays as it is. An existing ``n_dropped`` column is
+    replaced; all others are kept.
     """
     docs = docs.drop("n_dropped")
     source = docs.select(
         F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("id"), F.col(text_col).cast("string").alias("text")
-    ).withColumn("key", row_key("id", "text"))
-
-    def run(batch: pa.RecordBatch):
-        for rows, data, at in blocks(batch, "text"):
-            text, line, context, found = _line_templates(data, at, least_words)
-            row, column = np.nonzero(found)
-            yield pa.record_batch(
-                [
-                    pa.array(np.asarray(rows.column("key"))[text[row]]),
-                    rows.column("id").take(pa.array(text[row])),
-                    pa.array(line[row].astype(np.int32)),
-                    pa.array(context[row].view(np.int64)),
-                    pa.array(found[row, column].view(np.int64)),
-                ],
-                names=["key", "id", "line", "context", "template"],
-            )
-
-    lines = staged(per_batch(source, run, "key long, id string, line int, context long, template long"), "lines")
-    # Most templates occur once. One narrow pass leaves them out before surroundings are counted.
-    several = (
-        lines.groupBy("template")
-        .agg(*[end(c).alias(f"{end.__name__}_{c}") for c in ("key", "context") for end in (F.min, F.max)])
-        .filter((F.col("min_key") != F.col("max_key")) & (F.lit(least_contexts < 2) | (F.col("min_context") != F.col("max_context"))))
-        .select("template")
-    )
-    lines = staged(lines.join(staged(several, "templates"), "template", "left_semi"), "lines")
+    ).withColumns({"key": row_key("id", "text"), "doc": row_key("text")})
+    # Most templates occur in one document. One narrow pass leaves them out before lines are written.
+    ends = F.min("doc").alias("low"), F.max("doc").alias("high")
+    several = _lines(source, least_words).groupBy("template").agg(*ends).filter("low != high")
+    lines = staged(_lines(source, least_words, _marks(several, "template")), "lines")
     recurring = (
-        lines.groupBy("template", "context")
-        .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.min(F.struct("id", "key", "line")).alias("first"))
-        .groupBy("template")
-        .agg(F.count(F.lit(1)).alias("contexts"), F.min("low").alias("low"), F.max("high").alias("high"), F.min("first").alias("first"))
-        .filter((F.col("contexts") >= least_contexts) & (F.col("low") != F.col("high")))
-        .select("template", F.col("first.key").alias("first_key"), F.col("first.line").alias("first_line"))
+        lines.groupBy("template")
+        .agg(*ends, F.min(F.struct("id", "doc", "line")).alias("first"))
+        .filter("low != high")
+        .select("template", F.col("first.doc").alias("first_doc"), F.col("first.line").alias("first_line"))
     )
     dropped = (
-        lines.select("key", "line", "template")
+        lines.select("key", "doc", "line", "template")
         .join(staged(recurring, "templates"), "template")
-        .filter((F.col("key") != F.col("first_key")) | (F.col("line") != F.col("first_line")))
+        .filter((F.col("doc") != F.col("first_doc")) | (F.col("line") != F.col("first_line")))
         .groupBy("key")
         .agg(F.collect_set("line").alias("dropped"))
     )

@@ -202,6 +202,18 @@ def test_recurring_lines_go_but_copies_and_first_lines_stay(spark):
         assert got[i].text == (text if i == 0 or i >= 20 else "\n".join([lines[0], lines[2]]))
 
 
+def test_inner_lines_of_shared_passages_go(spark):
+    rng = random.Random(11)
+    block, pair = [[prose(rng, 9) for _ in range(n)] for n in (5, 3)]
+    rows = [(i, "\n".join([prose(rng, 12), *block, prose(rng, 12)])) for i in range(6)]
+    rows += [(10 + i, "\n".join([prose(rng, 12), *pair])) for i in range(2)]
+    rows += [(20, rows[0][1]), (21, rows[1][1])]
+    got = {r.doc_id: r for r in line_templates.drop_recurring_lines(frame(spark, rows)).collect()}
+    for i, text in rows:
+        gone = () if i in (0, 10, 20) else block + pair
+        assert got[i].text == "\n".join(line for line in text.split("\n") if line not in gone)
+
+
 def test_segmentations_are_distinct_exact_and_weighted_right(spark):
     pieces = segmentations.load_pieces()
     texts = ["a", "", None, " two  spaces\n▁ \U0001f600 ", "x" * 5000, prose(random.Random(9), 400)]
