@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agoralog.llm.arrow_text import blocks, per_batch, row_key
@@ -52,6 +52,19 @@ def templates(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words_at:
     return plain, shown
 
 
+def _tokens(plain: np.ndarray, shown: np.ndarray, words_at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Placeholders and words with a run of equal placeholders as one, their values, and each text's offsets.
+
+    So 12 and 1,200, or Boston and New York, take up the same room.
+    """
+    goes_on = np.concatenate(([False], (shown[1:] == shown[:-1]) & (shown[1:] < 8)))
+    goes_on[words_at[:-1][words_at[:-1] < len(shown)]] = False
+    heads = np.flatnonzero(~goes_on)
+    place = np.arange(len(shown)) - heads[np.cumsum(~goes_on) - 1]
+    values = np.add.reduceat(mix(plain + place.astype(np.uint64)), heads)
+    return shown[heads], values, np.searchsorted(heads, words_at)
+
+
 def _windows(texts: DataFrame, words: int, wanted: np.ndarray | None = None) -> DataFrame:
     """Template windows of ``words`` words with what fills their placeholders.
 
@@ -65,6 +78,7 @@ def _windows(texts: DataFrame, words: int, wanted: np.ndarray | None = None) ->
             if len(starts) < words:
                 continue
             plain, shown = templates(data, starts, ends, words_at)
+            shown, values, words_at = _tokens(plain, shown, words_at)
             hashes = in_a_row(shown, words)
             place = np.arange(len(hashes))
             text = np.repeat(np.arange(len(rows)), np.diff(words_at))[: len(hashes)]
@@ -77,7 +91,7 @@ def _windows(texts: DataFrame, words: int, wanted: np.ndarray | None = None) ->
             filled = shown[around] < 8
             lists = pa.ListArray.from_arrays(
                 pa.array(np.concatenate(([0], np.cumsum(filled.sum(axis=1)))).astype(np.int32)),
-                pa.array(plain[around][filled].view(np.int64)),
+                pa.array(values[around][filled].view(np.int64)),
             )
             yield pa.record_batch(
                 [
@@ -92,6 +106,18 @@ def _windows(texts: DataFrame, words: int, wanted: np.ndarray | None = None) ->
     return per_batch(texts.select("key", "text"), run, WINDOW)
 
 
+def _one_to_one(filled: Column) -> Column:
+    values = F.size(filled)
+    return (F.size(F.array_distinct(filled["a"])) == values) & (F.size(F.array_distinct(filled["b"])) == values)
+
+
+def _joined(found: Column, part: Column) -> Column:
+    """Both stretches as one if their values agree, else the first."""
+    filled = F.array_union(found["filled"], part["filled"])
+    places = F.array_union(found["places"], part["places"])
+    return F.when(_one_to_one(filled), F.struct(F.size(places).alias("size"), places.alias("places"), filled.alias("filled"))).otherwise(found)
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -106,8 +132,9 @@ def find_leaks(
 
     Numbers, units and names become typed placeholders on both sides, and
     windows of ``words`` words are joined by hash. An item counts as leaked if
-    one stretch of the document matches at least ``share`` of its windows and
-    the placeholders are filled consistently: equal values in the item stand
+    one stretch of the document matches at least ``share`` of its windows, also
+    with words put in or left out between them (up to four, or a quarter of the
+    item), and the placeholders are filled consistently: equal values in the item stand
     for equal values in the document, and different ones for different ones.
     ``changed`` tells that some value differs. Items with fewer than ``words``
     words are no evidence and match nothing, nor do null or empty texts.
@@ -127,18 +154,27 @@ def find_leaks(
     sizes = asked.groupBy("key").agg(F.countDistinct("place").alias("n"))
     asked = asked.join(sizes, "key").select(F.col("key").alias("item_key"), F.col("place").alias("item_place"), "hash", F.col("slots").alias("item_slots"), "n")
     pairs = F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b"))
-    stretches = (
+    aligned = (
         _windows(source, words, wanted)
         .join(asked, "hash")
         .groupBy("key", "item_key", "n", (F.col("place") - F.col("item_place")).alias("shift"))
-        .agg(F.countDistinct("item_place").alias("matched"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("filled"))
+        .agg(F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("filled"))
+        .filter(_one_to_one(F.col("filled")))
+    )
+    # Each shift belongs to two bands that overlap by half, so neighbouring shifts always share one.
+    band = F.floor(F.col("shift") / F.greatest(F.lit(4), F.ceil(F.col("n") / 4)))
+    parts = F.sort_array(F.collect_list(F.struct(F.size("places").alias("size"), "places", "filled")), asc=False)
+    stretches = (
+        aligned.withColumn("band", F.explode(F.array(band, band - 1)))
+        .groupBy("key", "item_key", "n", "band")
+        .agg(F.sum(F.size("places")).alias("most"), parts.alias("parts"))
+        .filter(F.col("most") >= share * F.col("n"))
+        .select("key", "item_key", "n", F.aggregate(F.slice("parts", 2, F.size("parts")), F.col("parts")[0], _joined).alias("found"))
+        .select("key", "item_key", "n", F.size("found.places").alias("matched"), "found.filled")
         .filter(F.col("matched") >= share * F.col("n"))
     )
-    values = F.size("filled")
-    one_to_one = (F.size(F.array_distinct("filled.a")) == values) & (F.size(F.array_distinct("filled.b")) == values)
     leaks = (
-        stretches.filter(one_to_one)
-        .groupBy("key", "item_key")
+        stretches.groupBy("key", "item_key")
         .agg(
             F.max(F.col("matched") / F.col("n")).alias("share"),
             F.min(F.exists("filled", lambda p: p["a"] != p["b"])).alias("changed"),

@@ -191,6 +191,15 @@ def test_leaks_are_found_with_other_numbers_and_names_only_if_consistent(spark):
     assert got == {(0, 9): False, (1, 9): True, (5, 9): False}
 
 
+def test_leaks_are_found_with_longer_values_and_inserted_words(spark):
+    item = "the old farmer walked to market with his 12 geese and sold them all before the rain came down"
+    town = "every single morning the fast train leaves from Boston and reaches the coast before the sun comes up"
+    texts = [item.replace("12", "1,200"), item.replace("sold", "quickly sold"), town.replace("Boston", "New York"), item[:40]]
+    bench = spark.createDataFrame([(1, item), (2, town)], "item_id long, text string")
+    got = {(r.id, r.item): r.changed for r in leaked_questions.find_leaks(frame(spark, list(enumerate(texts))), bench).collect()}
+    assert got == {(0, 1): True, (1, 1): False, (2, 2): True}
+
+
 def test_recurring_lines_go_but_copies_and_first_lines_stay(spark):
     rng = random.Random(8)
     rows = [(i, f"{prose(rng, 12)}\nPrinted for the readers of page {i}\n{prose(rng, 12)}") for i in range(10)]
