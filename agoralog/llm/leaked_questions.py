@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agoralog.llm.arrow_text import blocks, per_batch, row_key
+from agoralog.llm.arrow_text import blocks, per_batch, row_key, utf8
 from agoralog.llm.rolling import Rolling, mix
 from agoralog.llm.words import DIGIT, FOLD, UPPER, in_a_row, words_of
 
@@ -31,13 +31,24 @@ _UNIT_HASHES = np.sort(
 )
 
 
-def templates(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words' hashes, and the same with placeholders for numbers, units and names.
+def _small_second(data: np.ndarray, starts: np.ndarray, folded: np.ndarray, folded_starts: np.ndarray) -> np.ndarray:
+    """Whether the character after a word's first byte is the same in the folded text."""
+    at, folded_at = starts + 1, folded_starts + 1
+    lead = data[np.minimum(at, len(data) - 1)]
+    length = 1 + (lead >= 0xC0).astype(int) + (lead >= 0xE0) + (lead >= 0xF0)
+    small = np.ones(len(starts), bool)
+    for i in range(4):
+        same = data[np.minimum(at + i, len(data) - 1)] == folded[np.minimum(folded_at + i, len(folded) - 1)]
+        small &= same | (i >= length)
+    return small
+
+
+def templates(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words_at: np.ndarray, plain: np.ndarray, small: np.ndarray) -> np.ndarray:
+    """The words' hashes ``plain`` with placeholders for numbers, units and names.
 
     Words that start with a digit are numbers. A unit follows a number. A name
     is capitalised, goes on in lower case and does not start a sentence.
     """
-    plain = _hashes(data, starts, ends)
     shown = plain.copy()
     number = DIGIT[data[starts]]
     unit = np.concatenate(([False], number[:-1])) & (
@@ -47,9 +58,9 @@ def templates(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words_at:
     opening = np.concatenate(([True], stops[starts[1:]] > stops[starts[:-1]]))
     opening[words_at[:-1][words_at[:-1] < len(starts)]] = True
     second = np.minimum(starts + 1, len(data) - 1)
-    name = UPPER[data[starts]] & (ends - starts > 1) & (FOLD[data[second]] == data[second]) & ~DIGIT[data[second]] & ~opening
+    name = UPPER[data[starts]] & (ends - starts > 1) & small & ~DIGIT[data[second]] & ~opening
     shown[name], shown[unit], shown[number] = NAME, UNIT, NUMBER
-    return plain, shown
+    return shown
 
 
 def _tokens(plain: np.ndarray, shown: np.ndarray, words_at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,7 +88,11 @@ def _windows(texts: DataFrame, words: int, wanted: np.ndarray | None = None) ->
             starts, ends, words_at = words_of(data, at)
             if len(starts) < words:
                 continue
-            plain, shown = templates(data, starts, ends, words_at)
+            folded, folded_at = utf8(rows.column("folded"))
+            folded, folded_at = folded[folded_at[0] : folded_at[-1]], folded_at - folded_at[0]
+            folded_starts, folded_ends, _ = words_of(folded, folded_at)
+            plain = _hashes(folded, folded_starts, folded_ends)
+            shown = templates(data, starts, ends, words_at, plain, _small_second(data, starts, folded, folded_starts))
             shown, values, words_at = _tokens(plain, shown, words_at)
             hashes = in_a_row(shown, words)
             place = np.arange(len(hashes))
@@ -103,7 +118,8 @@ def _windows(texts: DataFrame, words: int, wanted: np.ndarray | None = None) ->
                 names=["key", "place", "hash", "slots"],
             )
 
-    return per_batch(texts.select("key", "text"), run, WINDOW)
+    # Changing case never splits or joins words.
+    return per_batch(texts.select("key", "text", F.lower("text").alias("folded")), run, WINDOW)
 
 
 def _one_to_one(filled: Column) -> Column:

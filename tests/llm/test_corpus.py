@@ -200,6 +200,13 @@ def test_leaks_are_found_with_longer_values_and_inserted_words(spark):
     assert got == {(0, 1): True, (1, 1): False, (2, 2): True}
 
 
+def test_leaks_are_found_in_capitals_of_any_script(spark):
+    items = ["où était l'élève âgé né près de la forêt où règne l'été", "старая лошадь медленно шла через большое поле к реке"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = leaked_questions.find_leaks(frame(spark, [(i, t.upper()) for i, t in enumerate(items)]), bench).collect()
+    assert {(r.id, r.item, r.share) for r in got} == {(i, i, 1.0) for i in range(2)}
+
+
 def test_recurring_lines_go_but_copies_and_first_lines_stay(spark):
     rng = random.Random(8)
     rows = [(i, f"{prose(rng, 12)}\nPrinted for the readers of page {i}\n{prose(rng, 12)}") for i in range(10)]
