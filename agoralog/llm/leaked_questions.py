@@ -19,7 +19,7 @@ UNITS = (
     "month months year years percent dollar dollars cent cents euro euros usd eur meter meters metre metres gram grams"
 ).split()
 SLOTS = 1 << 20
-WINDOW = "key long, place int, hash long, slots array<long>"
+WINDOW = "key long, size int, place int, hash long, slots array<long>"
 
 
 def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -76,52 +76,70 @@ def _tokens(plain: np.ndarray, shown: np.ndarray, words_at: np.ndarray) -> tuple
     return shown[heads], values, np.searchsorted(heads, words_at)
 
 
-def _windows(texts: DataFrame, words: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """Template windows of ``words`` words with what fills their placeholders.
+def _windows(texts: DataFrame, words: int, wanted: np.ndarray | None = None, sizes: tuple[int, ...] = ()) -> DataFrame:
+    """Windows of ``words`` words, as templates with what fills their placeholders and as they are.
 
-    Windows that are placeholders for the most part say too little and are
-    left out. ``wanted`` keeps those whose hash falls on a marked slot.
+    Templates have ``size`` 0. Those that are placeholders for the most part
+    say too little and are left out. Plain windows tell their size: a text of
+    fewer words is one window. ``wanted`` keeps windows whose hash falls on a
+    marked slot, and takes plain ones of all ``sizes`` from every text.
     """
 
     def run(batch: pa.RecordBatch):
         for rows, data, at in blocks(batch, "text"):
             starts, ends, words_at = words_of(data, at)
-            if len(starts) < words:
+            if not len(starts):
                 continue
             folded, folded_at = utf8(rows.column("folded"))
             folded, folded_at = folded[folded_at[0] : folded_at[-1]], folded_at - folded_at[0]
             folded_starts, folded_ends, _ = words_of(folded, folded_at)
             plain = _hashes(folded, folded_starts, folded_ends)
+            count = np.diff(words_at)
+            for size in range(1, words + 1) if wanted is None else sizes:
+                hashes = mix(in_a_row(plain, size) + np.uint64(size))
+                fits = _inside(words_at, size, len(hashes))
+                if wanted is None:
+                    fits &= np.repeat(np.minimum(count, words) == size, count)[: len(hashes)]
+                yield windows(rows, words_at, size, hashes, fits)
             shown = templates(data, starts, ends, words_at, plain, _small_second(data, starts, folded, folded_starts))
-            shown, values, words_at = _tokens(plain, shown, words_at)
+            shown, values, tokens_at = _tokens(plain, shown, words_at)
             hashes = in_a_row(shown, words)
-            place = np.arange(len(hashes))
-            text = np.repeat(np.arange(len(rows)), np.diff(words_at))[: len(hashes)]
-            holes = np.concatenate(([0], np.cumsum(shown < 8)))
-            fits = (place + words <= words_at[text + 1]) & (2 * (holes[words:] - holes[:-words]) < words)
-            if wanted is not None:
-                fits &= wanted[(hashes % np.uint64(SLOTS)).astype(np.int64)]
-            place = np.flatnonzero(fits)
+            if len(hashes):
+                holes = np.concatenate(([0], np.cumsum(shown < 8)))
+                fits = _inside(tokens_at, words, len(hashes)) & (2 * (holes[words:] - holes[:-words]) < words)
+                yield windows(rows, tokens_at, 0, hashes, fits, shown, values)
+
+    def windows(rows, words_at, size, hashes, fits, shown=None, values=None):
+        if wanted is not None:
+            fits = fits & wanted[(hashes % np.uint64(SLOTS)).astype(np.int64)]
+        place = np.flatnonzero(fits)
+        text = np.searchsorted(words_at, place, "right") - 1
+        if shown is None:
+            slots_at, slots = np.zeros(len(place) + 1, np.int32), np.zeros(0, np.int64)
+        else:
             around = place[:, None] + np.arange(words)
             filled = shown[around] < 8
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.concatenate(([0], np.cumsum(filled.sum(axis=1)))).astype(np.int32)),
-                pa.array(values[around][filled].view(np.int64)),
-            )
-            yield pa.record_batch(
-                [
-                    pa.array(np.asarray(rows.column("key"))[text[place]]),
-                    pa.array((place - words_at[text[place]]).astype(np.int32)),
-                    pa.array(hashes[place].view(np.int64)),
-                    lists,
-                ],
-                names=["key", "place", "hash", "slots"],
-            )
+            slots_at, slots = np.concatenate(([0], np.cumsum(filled.sum(axis=1)))).astype(np.int32), values[around][filled].view(np.int64)
+        return pa.record_batch(
+            [
+                pa.array(np.asarray(rows.column("key"))[text]),
+                pa.array(np.full(len(place), size, np.int32)),
+                pa.array((place - words_at[text]).astype(np.int32)),
+                pa.array(hashes[place].view(np.int64)),
+                pa.ListArray.from_arrays(pa.array(slots_at), pa.array(slots)),
+            ],
+            names=["key", "size", "place", "hash", "slots"],
+        )
 
     # Changing case never splits or joins words.
     return per_batch(texts.select("key", "text", F.lower("text").alias("folded")), run, WINDOW)
 
 
+def _inside(words_at: np.ndarray, size: int, count: int) -> np.ndarray:
+    """Which of the first ``count`` windows of ``size`` words end in the text that they start in."""
+    return np.arange(count) + size <= np.repeat(words_at[1:], np.diff(words_at))[:count]
+
+
 def _one_to_one(filled: Column) -> Column:
     values = F.size(filled)
     return (F.size(F.array_distinct(filled["a"])) == values) & (F.size(F.array_distinct(filled["b"])) == values)
@@ -152,8 +170,11 @@ def find_leaks(
     with words put in or left out between them (up to four, or a quarter of the
     item), and the placeholders are filled consistently: equal values in the item stand
     for equal values in the document, and different ones for different ones.
-    ``changed`` tells that some value differs. Items with fewer than ``words``
-    words are no evidence and match nothing, nor do null or empty texts.
+    It also counts if that share of its windows occurs word by word, which
+    finds copies of lists and formulas that are placeholders for the most part.
+    An item with fewer than ``words`` words counts wherever all of them stand in
+    a row. ``changed`` tells that some value differs, or some window where only
+    plain words match. Null or empty texts match nothing.
     Repeated documents and items count once. Rows with null ids are found like
     others. Other columns are ignored.
 
@@ -164,16 +185,18 @@ def find_leaks(
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).cast("string").alias("text"))
     items = items.withColumn("key", row_key("item", "text"))
     asked = _windows(items, words).distinct()
-    used = asked.select(F.pmod(F.conv(F.hex("hash"), 16, 10).cast("decimal(20,0)"), F.lit(SLOTS)).cast("int").alias("slot")).distinct()
+    used = asked.select("size", F.pmod(F.conv(F.hex("hash"), 16, 10).cast("decimal(20,0)"), F.lit(SLOTS)).cast("int").alias("slot")).distinct()
     wanted = np.zeros(SLOTS, bool)
-    wanted[[row.slot for row in used.collect()]] = True
-    sizes = asked.groupBy("key").agg(F.countDistinct("place").alias("n"))
-    asked = asked.join(sizes, "key").select(F.col("key").alias("item_key"), F.col("place").alias("item_place"), "hash", F.col("slots").alias("item_slots"), "n")
+    rows = used.collect()
+    wanted[[row.slot for row in rows]] = True
+    lengths = tuple(sorted({row.size for row in rows} - {0}))
+    sizes = asked.groupBy("key", "size").agg(F.countDistinct("place").alias("n"))
+    asked = asked.join(sizes, ["key", "size"]).select(F.col("key").alias("item_key"), "size", F.col("place").alias("item_place"), "hash", F.col("slots").alias("item_slots"), "n")
     pairs = F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b"))
     aligned = (
-        _windows(source, words, wanted)
-        .join(asked, "hash")
-        .groupBy("key", "item_key", "n", (F.col("place") - F.col("item_place")).alias("shift"))
+        _windows(source, words, wanted, lengths)
+        .join(asked, ["hash", "size"])
+        .groupBy("key", "item_key", "size", "n", (F.col("place") - F.col("item_place")).alias("shift"))
         .agg(F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("filled"))
         .filter(_one_to_one(F.col("filled")))
     )
@@ -182,18 +205,20 @@ def find_leaks(
     parts = F.sort_array(F.collect_list(F.struct(F.size("places").alias("size"), "places", "filled")), asc=False)
     stretches = (
         aligned.withColumn("band", F.explode(F.array(band, band - 1)))
-        .groupBy("key", "item_key", "n", "band")
+        .groupBy("key", "item_key", "size", "n", "band")
         .agg(F.sum(F.size("places")).alias("most"), parts.alias("parts"))
         .filter(F.col("most") >= share * F.col("n"))
-        .select("key", "item_key", "n", F.aggregate(F.slice("parts", 2, F.size("parts")), F.col("parts")[0], _joined).alias("found"))
-        .select("key", "item_key", "n", F.size("found.places").alias("matched"), "found.filled")
+        .select("key", "item_key", "size", "n", F.aggregate(F.slice("parts", 2, F.size("parts")), F.col("parts")[0], _joined).alias("found"))
+        .select("key", "item_key", "size", "n", F.size("found.places").alias("matched"), "found.filled")
         .filter(F.col("matched") >= share * F.col("n"))
     )
     leaks = (
         stretches.groupBy("key", "item_key")
         .agg(
             F.max(F.col("matched") / F.col("n")).alias("share"),
-            F.min(F.exists("filled", lambda p: p["a"] != p["b"])).alias("changed"),
+            F.coalesce(
+                F.min(F.when(F.col("size") == 0, F.exists("filled", lambda p: p["a"] != p["b"]))), F.min(F.col("matched") < F.col("n"))
+            ).alias("changed"),
         )
     )
     named = leaks.join(items.select(F.col("key").alias("item_key"), "item").distinct(), "item_key")

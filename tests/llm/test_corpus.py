@@ -207,6 +207,14 @@ def test_leaks_are_found_in_capitals_of_any_script(spark):
     assert {(r.id, r.item, r.share) for r in got} == {(i, i, 1.0) for i in range(2)}
 
 
+def test_copies_of_formulas_lists_and_short_questions_are_found(spark):
+    items = ["Compute 12 * 4 + 7 / 2", "ages: Maria 12, Petra 14, Olga 15, Irina 16, Elena 17", "Name three rivers", "we saw Maria and Petra and Olga there"]
+    texts = [f"Some words before it. {item} = 3 and more after it" for item in items] + [items[3].upper(), "Name two rivers"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = leaked_questions.find_leaks(frame(spark, list(enumerate(texts))), bench).collect()
+    assert {(r.id, r.item, r.share, r.changed) for r in got} == {(i, min(i, 3), 1.0, False) for i in range(5)}
+
+
 def test_recurring_lines_go_but_copies_and_first_lines_stay(spark):
     rng = random.Random(8)
     rows = [(i, f"{prose(rng, 12)}\nPrinted for the readers of page {i}\n{prose(rng, 12)}") for i in range(10)]
@@ -271,7 +279,7 @@ def test_odd_rows_and_empty_tables(spark):
         assert secret_scan.find_secrets(table).count() == size
         assert line_quality.score_quality(table, quality).count() == size
         assert toxicity.score_toxicity(table, tagger).count() == size
-        assert leaked_questions.find_leaks(table, bench).count() == 0
+        assert [(r.id, r.item) for r in leaked_questions.find_leaks(table, bench).collect()] == ([(3, 1)] if size else [])
         assert {tuple(r) for r in line_templates.drop_recurring_lines(table).select("doc_id", "text").collect()} == (set(ODD) if size else set())
         assert segmentations.encode_samples(table, pieces, k=1).count() == size
     for stage in (corpus_pipeline.keep_one_of_near_copies, corpus_pipeline.drop_recurring_lines):
