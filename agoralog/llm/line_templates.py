@@ -16,14 +16,17 @@ FIELD = np.uint64(1)
 LEADING = 3
 PARTS = 4
 SLOTS = 1 << 24
+# So many different words at a place, in so many lines, make a variable field.
+MANY = 3
 
 
 def _line_templates(data: np.ndarray, at: np.ndarray, least_words: int):
-    """Text, number and template identifiers of every line with enough words.
+    """Text, number, template identifiers and leaf of every line with enough words, its words' places and their hashes.
 
     The tree's path to a line is its word count and its leading words; words
     with a digit are fields. Below it, a template is the rest of the line, or
     the rest with one of ``PARTS`` stretches left open as a variable field.
+    Lines of one or two words that all have digits are compared as they are.
     """
     ends = np.flatnonzero(data == 10)
     starts = np.sort(np.concatenate((at[:-1], ends + 1)), kind="stable")
@@ -32,10 +35,12 @@ def _line_templates(data: np.ndarray, at: np.ndarray, least_words: int):
     first = np.searchsorted(word, starts)
     count = np.searchsorted(word, np.concatenate((starts[1:], [len(data)]))) - first
     digits = np.concatenate(([0], np.cumsum(DIGIT[data])))
-    hashes = np.where(digits[word_end] > digits[word], FIELD, mix(Rolling(FOLD[data], 9).of(word, word_end)))
-    # A word's hash is tied to its place in the line, so sums identify sequences.
+    numbers = digits[word_end] > digits[word]
     line = np.repeat(np.arange(len(starts)), count)
+    bare = (count < 3) & (np.bincount(line[numbers], minlength=len(starts)) == count)
+    hashes = np.where(numbers & ~bare[line], FIELD, mix(Rolling(FOLD[data], 9).of(word, word_end)))
     place = np.arange(len(word)) - first[line]
+    # A word's hash is tied to its place in the line, so sums identify sequences.
     hashes = mix(hashes + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     sums = np.concatenate(([np.uint64(0)], np.cumsum(hashes, dtype=np.uint64)))
     last = first + count
@@ -52,27 +57,72 @@ def _line_templates(data: np.ndarray, at: np.ndarray, least_words: int):
         open_ = whole_sum = sums[last[keep]] - sums[first[keep]] - (sums[high] - sums[low])
         open_ = mix(whole_sum + count[keep].astype(np.uint64) + np.uint64((part + 1) << 32))
         found.append(np.where(long, open_, np.uint64(0)))
-    return text[keep], keep - lines_at[text[keep]], np.stack(found, axis=1)
+    leaf = mix(sums[first + np.minimum(LEADING, count // 3)] - sums[first] + count.astype(np.uint64) + np.uint64((PARTS + 1) << 32))
+    leaf = np.where(count > 2, leaf, np.uint64(0))[keep]
+    return text[keep], keep - lines_at[text[keep]], np.stack(found, axis=1), leaf, first[keep], count[keep], hashes
 
 
 def _lines(source: DataFrame, least_words: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """The templates of all lines with their documents, or the lines whose templates fall on a ``wanted`` slot."""
+    """All templates with their documents and all leaves with their lines, or the lines where these fall on a ``wanted`` slot.
+
+    A line that is there for its leaf comes with the hashes of its words.
+    """
 
     def run(batch: pa.RecordBatch):
         for rows, data, at in blocks(batch, "text"):
-            text, line, found = _line_templates(data, at, least_words)
-            hits = found != 0
-            if wanted is not None:
-                hits &= _marked(wanted, found)
-            row, column = np.nonzero(hits)
-            columns = {"template": pa.array(found[row, column].view(np.int64)), "doc": pa.array(np.asarray(rows.column("doc"))[text[row]])}
-            if wanted is not None:
-                columns["key"] = pa.array(np.asarray(rows.column("key"))[text[row]])
-                columns["id"] = rows.column("id").take(pa.array(text[row]))
-                columns["line"] = pa.array(line[row].astype(np.int32))
-            yield pa.record_batch(columns)
-
-    return per_batch(source, run, "template long, doc long" + ("" if wanted is None else ", key long, id string, line int"))
+            text, line, found, leaf, first, count, hashes = _line_templates(data, at, least_words)
+            docs = np.asarray(rows.column("doc"))[text]
+            hits, leaves = found != 0, leaf != 0
+            if wanted is None:
+                row, column = np.nonzero(hits)
+                values, within = np.concatenate((found[row, column], leaf[leaves])), np.concatenate((docs[row], found[leaves, 0].view(np.int64)))
+                yield pa.record_batch({"template": pa.array(values.view(np.int64)), "doc": pa.array(within)})
+                continue
+            row, column = np.nonzero(hits & _marked(wanted, found))
+            leaves = np.flatnonzero(leaves & _marked(wanted, leaf))
+            sizes = np.concatenate((np.zeros(len(row), int), count[leaves]))
+            ends = np.concatenate(([0], np.cumsum(sizes)))
+            words = np.arange(ends[-1]) - np.repeat(ends[:-1], sizes) + np.repeat(np.concatenate((np.zeros(len(row), int), first[leaves])), sizes)
+            template = np.concatenate((found[row, column], leaf[leaves]))
+            row = np.concatenate((row, leaves))
+            yield pa.record_batch(
+                {
+                    "template": pa.array(template.view(np.int64)),
+                    "doc": pa.array(docs[row]),
+                    "key": pa.array(np.asarray(rows.column("key"))[text[row]]),
+                    "id": rows.column("id").take(pa.array(text[row])),
+                    "line": pa.array(line[row].astype(np.int32)),
+                    "words": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(hashes[words].view(np.int64))),
+                }
+            )
+
+    return per_batch(source, run, "template long, doc long" + ("" if wanted is None else ", key long, id string, line int, words array<long>"))
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """The lines of leaves by templates whose variable fields are found by counting.
+
+    A place in a leaf is a field where at least ``MANY`` different words stand,
+    except for words more than twice as common there as the average one. More
+    than half of a template's words must be fixed, and ``MANY`` different lines
+    must share it.
+    """
+    lines = lines.withColumn("variant", F.xxhash64("template", "words"))
+    variants = lines.select("template", "variant", "words").dropDuplicates(["variant"])
+    spots = variants.select("template", "variant", F.size("words").alias("size"), F.posexplode("words").alias("place", "word"))
+    counts = spots.groupBy("template", "place", "word").agg(F.count(F.lit(1)).alias("n"))
+    places = counts.groupBy("template", "place").agg(F.count(F.lit(1)).alias("different"), F.sum("n").alias("all"))
+    fixed = counts.join(places, ["template", "place"]).filter((F.col("different") < MANY) | (F.col("n") * F.col("different") > 2 * F.col("all")))
+    shown = (
+        spots.join(fixed.select("template", "place", "word"), ["template", "place", "word"])
+        .groupBy("template", "variant", "size")
+        .agg(F.sort_array(F.collect_list("word")).alias("fixed"))
+        .filter((2 * F.size("fixed") > F.col("size")) & (F.size("fixed") < F.col("size")))
+        .select("variant", F.xxhash64("template", "fixed").alias("template"))
+    )
+    shown = staged(shown, "templates")
+    common = shown.groupBy("template").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= MANY).select("template")
+    return lines.drop("template").join(shown.join(common, "template"), "variant")
 
 
 def _marks(values: DataFrame, column: str) -> np.ndarray:
@@ -92,7 +142,7 @@ def _marked(marks: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (marks[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 3) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 1) -> DataFrame:
     """``docs`` with recurring lines cut from ``text_col``, and their number in ``n_dropped``.
 
     A template recurs if its lines stand in at least two documents with
@@ -110,7 +160,10 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Most templates occur in one document. One narrow pass leaves them out before lines are written.
     ends = F.min("doc").alias("low"), F.max("doc").alias("high")
     several = _lines(source, least_words).groupBy("template").agg(*ends).filter("low != high")
-    lines = staged(_lines(source, least_words, _marks(several, "template")), "lines")
+    found = staged(_lines(source, least_words, _marks(several, "template")), "lines")
+    columns = ["template", "doc", "key", "id", "line"]
+    with_fields = _with_fields(found.filter(F.size("words") > 0)).select(columns)
+    lines = staged(found.filter(F.size("words") == 0).select(columns).union(with_fields), "lines")
     recurring = (
         lines.groupBy("template")
         .agg(*ends, F.min(F.struct("id", "doc", "line")).alias("first"))

@@ -238,6 +238,19 @@ def test_inner_lines_of_shared_passages_go(spark):
         assert got[i].text == "\n".join(line for line in text.split("\n") if line not in gone)
 
 
+def test_lines_with_changing_words_and_short_lines_go(spark):
+    rng = random.Random(12)
+    rows = []
+    for i in range(12):
+        name, part, place = (prose(rng, 1) + c * (i + 1) for c in "xyz")
+        long = f"This page was written by {name} for all readers of the {part} pages and printed in {place} by us"
+        rows.append((i, "\n".join([prose(rng, 12), f"Posted by {name} in the {part} section", long, "Read more", str(1000 + i), prose(rng, 7)])))
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(frame(spark, rows)).collect()}
+    for i, text in rows:
+        lines = text.split("\n")
+        assert got[i] == (text if i == 0 else "\n".join([lines[0], *lines[4:]]))
+
+
 def test_segmentations_are_distinct_exact_and_weighted_right(spark):
     pieces = segmentations.load_pieces()
     texts = ["a", "", None, " two  spaces\n▁ \U0001f600 ", "x" * 5000, prose(random.Random(9), 400)]
