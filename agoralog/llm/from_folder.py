@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from agoralog.llm import labelled, leaked_questions, line_quality, line_templates, repeats, secret_scan, segmentations, simhash, toxicity, url_templates, vector_graph
+from agoralog.llm import labelled, leaked_questions, line_quality, line_templates, repeated_windows, repeats, secret_scan, segmentations, simhash, source_audit, toxicity, url_templates, vector_graph, zone_clusters
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,3 +107,28 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Two distinct sampled segmentations of every document."""
     samples = segmentations.encode_samples(table(spark, folder, "documents"), segmentations.load_pieces(), k=2)
     return samples.withColumnRenamed("id", "doc_id")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language and source: how far its words differ from every other source's, and the words it overuses most."""
+    return source_audit.audit_sources(table(spark, folder, "documents"), least_docs=30, top=50)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster and distance, with the cluster's centroid as a digest and the sums of distances."""
+    start = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    found = zone_clusters.cluster_vectors(table(spark, folder, "embeddings"), k=40, rounds=5, first=start)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    # One row for each of the 40 centroids.
+    clusters = found.centroids.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"), F.sum("inertia").over(Window.partitionBy()).alias("inertia"), digest.alias("centroid_sha256")
+    )
+    return found.vectors.withColumnRenamed("id", "vec_id").join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def texts_without_repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's size in words without the runs of 35 words that occur elsewhere as well."""
+    kept = repeated_windows.remove_repeated_windows(table(spark, folder, "documents"), words=35)
+    return kept.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -1,4 +1,4 @@
-"""Hashes of any substring of a byte array in constant time, with numpy."""
+"""Hashes of any substring of a byte array, or of any run of words, in constant time, with numpy."""
 
 from __future__ import annotations
 
@@ -27,22 +27,32 @@ class Rolling:
 
     Each byte stands for a random 64-bit value that ``seed`` fixes, so equal
     substrings have equal hashes wherever and in whichever task they occur.
+    An array of 64-bit hashes, such as those of words, is taken as it is.
     """
 
     def __init__(self, data: np.ndarray, seed: int):
-        table = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed))
+        if data.dtype == np.uint8:
+            table = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed))
+            data = table[data]
         base = (0xD1342543DE82EF95 + 8 * seed) & _M64
         self.up = _powers(base, len(data) + 1)
         down = _powers(pow(base, -1, 1 << 64), len(data) + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(table[data] * down[:-1], out=self.sums[1:])
+        np.cumsum(data * down[:-1], out=self.sums[1:])
 
     def of(self, starts, ends) -> np.ndarray:
         """Hashes of ``data[start:end]``."""
         return (self.sums[ends] - self.sums[starts]) * self.up[starts]
 
 
-_POWERS: dict[int, np.ndarray] = {}
+class _Powers(dict):
+    """Powers by their base, worked out once in each process: tasks are sent without them."""
+
+    def __reduce__(self):
+        return _Powers, ()
+
+
+_POWERS = _Powers()
 
 
 def _powers(base: int, n: int) -> np.ndarray:

@@ -8,16 +8,19 @@ _BYTES = np.arange(256, dtype=np.uint8)
 UPPER = (_BYTES >= 65) & (_BYTES <= 90)
 DIGIT = (_BYTES >= 48) & (_BYTES <= 57)
 FOLD = np.where(UPPER, _BYTES + 32, _BYTES).astype(np.uint8)
-IN_WORD = ((FOLD >= 97) & (FOLD <= 122)) | DIGIT | (_BYTES >= 128)
+LETTER = ((FOLD >= 97) & (FOLD <= 122)) | (_BYTES >= 128)
+IN_WORD = LETTER | DIGIT
+NO_SPACE = (_BYTES != 32) & ((_BYTES < 9) | (_BYTES > 13))
 
 
-def words_of(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words_of(data: np.ndarray, at: np.ndarray, in_word: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the words, and each text's offsets in words.
 
-    Words are runs of letters, digits and any characters beyond ASCII. They
-    never cross from one text into the next.
+    Words are runs of the bytes that ``in_word`` marks: by default letters,
+    digits and any characters beyond ASCII. They never cross from one text
+    into the next.
     """
-    inside = IN_WORD[data]
+    inside = in_word[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[at] = True
     opens = inside & (edge[:-1] | ~np.concatenate(([False], inside[:-1])))
