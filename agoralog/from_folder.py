@@ -22,17 +22,19 @@ from agoralog.operators import (
     generate,
     graph,
     integrity,
+    lifecycle,
     metrics,
     models,
     prepare,
     quality,
+    reconcile,
     sequence,
 )
-from agoralog.plans import accounts, aggregation, generation, requests
+from agoralog.plans import acceptance, accounts, aggregation, generation, repairs, requests, restatements
 from agoralog.plans.periods import observed_period
 from agoralog.schemas import LOG_COLUMNS
 from agoralog.session import work_area
-from agoralog.sources import batches, store
+from agoralog.sources import archive, batches, store
 from agoralog.sources.tables import forum_tables
 
 
@@ -408,3 +410,62 @@ def metric_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
     t = forum_tables(spark, folder)
     start, end = observed_period(t.logs, t.users)
     return models.metric_anomaly_model(t.logs, t.users, start, end)
+
+
+def check_required(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return integrity.rows_without_required(t.users, t.topics, t.messages)
+
+
+def reconcile_content(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return reconcile.reconcile_content(t.logs, t.topics, t.messages)
+
+
+def error_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return activity.error_reasons(t.logs, t.users)
+
+
+def visits(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return lifecycle.visits(activity.whole_log_events(t.logs, t.users))
+
+
+def registration_effect(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return lifecycle.registration_effect(activity.whole_log_events(t.logs, t.users))
+
+
+def growth_accounting(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return lifecycle.growth_accounting(activity.whole_log_events(t.logs, t.users))
+
+
+def publish_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corrected daily report; return the figures that changed since each day's run."""
+    t = forum_tables(spark, folder)
+    return restatements.publish_restatements(t.report_requests, t.logs, t.users, work_area(spark, "restated")).changes
+
+
+def validate_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each table's clean and rejected rows; return the count of every rule."""
+    t = forum_tables(spark, folder)
+    return acceptance.validate_dataset(t.users, t.topics, t.messages, t.logs, work_area(spark, "acceptance")).rules
+
+
+def repair_quarantined_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the log into a store of valid events and a quarantine, then repair what can be; return the repaired events."""
+    t = forum_tables(spark, folder)
+    root = work_area(spark, "repairs")
+    paths = quality.write_quarantine(t.logs, f"{root}/quarantine")
+    store.write_logs_partitioned(spark.read.parquet(paths["valid"]), f"{root}/store")
+    return repairs.repair_quarantined_logs(quality.read_rejected(spark, paths["rejected"]), f"{root}/store", f"{root}/repaired").repaired
+
+
+def archive_log_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the log by month, then archive the months before July 2026; return where each month lies."""
+    t = forum_tables(spark, folder)
+    root = work_area(spark, "months")
+    store.write_logs_partitioned(t.logs, f"{root}/live")
+    return archive.archive_log_months(spark, f"{root}/live", f"{root}/archive", dt.date(2026, 9, 1), keep_months=2)

@@ -22,6 +22,7 @@ from agoralog.functions.columns import (
     seconds_between,
     truncated_mean_seconds,
 )
+from agoralog.operators.integrity import is_json
 from agoralog.operators.metrics import day_facts, validated_user_days
 from agoralog.operators.quality import keyed_previous_auth, validated_context
 from agoralog.operators.sequence import session_flag, sessions_from_context
@@ -204,6 +205,26 @@ def error_rate_by_type(logs: DataFrame, users: DataFrame) -> DataFrame:
     return out.select("day", "event_type", "events", "errors", fraction(F.col("errors"), F.col("events")).alias("error_rate"))
 
 
+def error_reasons(logs: DataFrame, users: DataFrame) -> DataFrame:
+    """Failed events per day, event type, and the code and reason in their response details.
+
+    Both are read from the details as JSON, numbers as their digits. They are
+    NULL where the details are not a JSON object or lack the field. Users are
+    counted from one row for each account and group.
+    """
+    errors = whole_log_events(logs, users).filter(F.col("server_response") == "error")
+    details = F.when(is_json("response_details"), F.try_parse_json("response_details"))
+    by = ["day", "event_type", "code", "reason"]
+    named = errors.withColumn("_details", details).select(
+        "user_id",
+        F.col("_day").alias("day"),
+        "event_type",
+        *[F.try_variant_get("_details", f"$.{field}", "string").alias(field) for field in ("code", "reason")],
+    )
+    per_user = named.groupBy(*by, "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy(*by).agg(F.sum("n").alias("errors"), F.count(F.lit(1)).alias("users"))
+
+
 def deleted_topic_activity(logs: DataFrame, users: DataFrame, messages: DataFrame) -> DataFrame:
     """Topics that received messages after their first successful deletion."""
     ctx = whole_log_events(logs, users)
@@ -610,3 +631,14 @@ SELECT t.id, t.created_at, coalesce(m.messages, 0) AS messages, m.first_message_
   date_diff('microsecond', m.first_message_at, m.last_message_at) / 1000000.0 AS message_span_sec
 FROM topics t LEFT JOIN m ON m.topic_id = lower(t.id) LEFT JOIN d ON d.topic_id = lower(t.id)"""
 )
+
+# Failed events by the code and reason in their details.
+ERROR_REASONS_SQL = (
+    "WITH "
+    + validated_sql(period=False, lookback_days=1)
+    + """,
+d AS (SELECT *, CASE WHEN json_valid(response_details) THEN response_details END AS details FROM v WHERE server_response = 'error')
+SELECT CAST(log_time AS DATE) AS day, event_type, json_extract_string(details, '$.code') AS code,
+  json_extract_string(details, '$.reason') AS reason, count(*) AS errors, count(DISTINCT user_id) AS users
+FROM d GROUP BY ALL"""
+)

@@ -22,6 +22,18 @@ def check_required(rows: DataFrame, table: str) -> DataFrame:
     return rows.withColumn("missing", missing).filter(F.size("missing") > 0)
 
 
+def rows_without_required(users: DataFrame, topics: DataFrame, messages: DataFrame) -> DataFrame:
+    """``(table_name, row_id, missing)`` of every account, topic and message that lacks a required value.
+
+    Empty text is a value. Anonymous visitors without a creation time are listed.
+    """
+    parts = [(users, "users", "user_id"), (topics, "topics", "id"), (messages, "messages", "id")]
+    return reduce(
+        DataFrame.unionByName,
+        [check_required(t, name).select(F.lit(name).alias("table_name"), F.col(key).alias("row_id"), "missing") for t, name, key in parts],
+    )
+
+
 def check_primary_key(logs: DataFrame, keys=("user_id", "log_time")) -> DataFrame:
     """Key groups used more than once or with a NULL part, with their row counts."""
     keys = list(keys)
@@ -81,15 +93,15 @@ def _not_uuid(column: str) -> Column:
     return ~F.col(column).rlike(UUID_PATTERN)
 
 
-def _not_json(column: str) -> Column:
-    """A value that is not one well-formed JSON value.
+def is_json(column: str) -> Column:
+    """Whether a text is one well-formed JSON value; false for NULL.
 
     The parser stops after the first value, so the text must also parse as an
     array's only element and as an object's only field.
     """
     text = F.col(column)
     forms = (text, F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return text.isNotNull() & reduce(lambda a, b: a | b, [F.try_parse_json(form).isNull() for form in forms])
+    return reduce(lambda a, b: a & b, [F.try_parse_json(form).isNotNull() for form in forms])
 
 
 def check_formats(logs: DataFrame, users: DataFrame, topics: DataFrame, messages: DataFrame) -> DataFrame:
@@ -101,7 +113,7 @@ def check_formats(logs: DataFrame, users: DataFrame, topics: DataFrame, messages
             [
                 ("user_id", _not_uuid("user_id")),
                 ("object_id", _not_uuid("object_id")),
-                ("response_details", _not_json("response_details")),
+                ("response_details", ~is_json("response_details")),
             ],
         ),
         _failing(
@@ -186,6 +198,18 @@ def apply_deletions(outcomes: DataFrame, users: DataFrame, messages: DataFrame)
     return kept_users, detached
 
 
+# Accounts, topics and messages without a required value.
+CHECK_REQUIRED_SQL = """
+SELECT 'users' AS table_name, user_id AS row_id,
+  list_filter([CASE WHEN created_at IS NULL THEN 'created_at' END, CASE WHEN user_id IS NULL THEN 'user_id' END], lambda x: x IS NOT NULL) AS missing
+FROM users WHERE user_id IS NULL OR created_at IS NULL
+UNION ALL
+SELECT 'topics', id, list_filter([CASE WHEN id IS NULL THEN 'id' END, CASE WHEN title IS NULL THEN 'title' END], lambda x: x IS NOT NULL)
+FROM topics WHERE id IS NULL OR title IS NULL
+UNION ALL
+SELECT 'messages', id, list_filter([CASE WHEN content IS NULL THEN 'content' END, CASE WHEN id IS NULL THEN 'id' END], lambda x: x IS NOT NULL)
+FROM messages WHERE id IS NULL OR content IS NULL"""
+
 # Duplicated or incomplete (user_id, log_time) keys.
 CHECK_PRIMARY_KEY_SQL = """
 SELECT user_id, log_time, count(*) AS rows FROM logs GROUP BY ALL

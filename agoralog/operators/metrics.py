@@ -74,12 +74,21 @@ def validated_user_days(
     dropped, as when the rows are filtered one by one. The log is shuffled
     once (by account bucket); the join moves account-days, not events.
     """
-    rows = keyed_previous_auth(logs, start, end, lookback_days).filter(~repeated_logout())
+    return with_accounts(account_day_counts(keyed_previous_auth(logs, start, end, lookback_days)), users)
+
+
+def account_day_counts(keyed: DataFrame) -> DataFrame:
+    """One row per ``(user_id, day)`` of keyed rows with ``prev_auth_*``, without repeated logouts.
+
+    Whether a topic creation counts depends on the account, so creations are
+    counted apart until :func:`with_accounts` decides.
+    """
+    rows = keyed.filter(~repeated_logout())
     et = F.col("event_type")
     error = F.col("server_response") == "error"
     creates = et == "create_topic"
     session = session_flag()
-    counts = rows.groupBy("user_id", F.col("_day").alias("day")).agg(
+    return rows.groupBy("user_id", F.col("_day").alias("day")).agg(
         F.count(F.lit(1)).alias("_rows"),
         _count_if(error).alias("_errors"),
         _count_if(et == "registration").alias("registrations"),
@@ -89,9 +98,14 @@ def validated_user_days(
         _count_if(session).alias("sessions"),
         F.sum(F.when(session, micros_between(F.col("prev_auth_time"), F.col("log_time")))).alias("session_micros"),
     )
+
+
+def with_accounts(counts: DataFrame, users: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """The counts of :func:`account_day_counts` as the facts of :func:`user_day_facts`; columns ``by`` are kept."""
     anonymous = is_anonymous()
     none = F.lit(0).cast("long")
     facts = counts.join(users.select("user_id", "username"), "user_id", "left").select(
+        *by,
         "user_id",
         "day",
         (F.col("_rows") - F.when(anonymous, F.col("_creates")).otherwise(none)).alias("events"),
@@ -107,20 +121,22 @@ def validated_user_days(
     return facts.filter(F.col("events") > 0)
 
 
-def day_facts(user_days: DataFrame) -> DataFrame:
+def day_facts(user_days: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per day: summed counts, registrants, and users retained from the day before.
 
+    With columns ``by``, one row per day for each of their values.
+
     A user is retained on D when they registered on D-1 and have any event on
     D. That is read off the user's previous active day with ``lag`` over
     their user-day rows. The window holds one row per day an account was
     active, so even the busiest account is bounded by the calendar. The
     user-day table is consumed once: no self-join that would recompute it.
     """
-    by_user = Window.partitionBy("user_id").orderBy("day")
+    by_user = Window.partitionBy(*by, "user_id").orderBy("day")
     prev_day = F.lag("day").over(by_user)
     prev_registrations = F.lag("registrations").over(by_user)
     retained = (prev_day == F.date_sub("day", 1)) & (prev_registrations > 0)
-    return user_days.withColumn("_retained", F.coalesce(retained, F.lit(False))).groupBy("day").agg(
+    return user_days.withColumn("_retained", F.coalesce(retained, F.lit(False))).groupBy(*by, "day").agg(
         F.sum("events").alias("events"),
         F.sum("errors").alias("errors"),
         F.sum("registrations").alias("registrations"),
@@ -141,7 +157,7 @@ _CURRENT = ("registrations", "messages", "anon_messages", "topics_created", "ses
 _PREVIOUS = (("topics_created", "prev_topics"), ("registrants", "prev_registrants"))
 
 
-def _with_previous_day(facts: DataFrame) -> DataFrame:
+def with_previous_day(facts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Each day's current facts next to the previous day's, from one pass over ``facts``.
 
     Every fact row is emitted twice, as the current values of its day and as
@@ -161,9 +177,9 @@ def _with_previous_day(facts: DataFrame) -> DataFrame:
     )
     names = [*_CURRENT, *[alias for _, alias in _PREVIOUS]]
     return (
-        facts.select(F.explode(F.array(as_current, as_previous)).alias("f"))
-        .select("f.*")
-        .groupBy("day")
+        facts.select(*by, F.explode(F.array(as_current, as_previous)).alias("f"))
+        .select(*by, "f.*")
+        .groupBy(*by, "day")
         .agg(*[F.max(n).alias(n) for n in names])
     )
 
@@ -174,7 +190,7 @@ def metrics_on_days(facts: DataFrame, days: DataFrame) -> DataFrame:
     Days without facts get zero counts; the previous day's topic count and
     registrants give growth and retention, NULL on a zero denominator.
     """
-    m = days.select("day").join(_with_previous_day(facts), "day", "left")
+    m = days.select("day").join(with_previous_day(facts), "day", "left")
     z = _zero_if_null
     return m.select(
         "day",

@@ -105,6 +105,15 @@ def read_reports(spark: SparkSession, root: str) -> DataFrame:
     return reports.join(F.broadcast(done), "run_id", "left_semi").select("run_id", *DAILY_METRIC_COLUMNS)
 
 
+def scheduled_runs(requests: DataFrame) -> DataFrame:
+    """``(day, run_at)``: the earliest scheduled run for exactly that day; one row per calendar day."""
+    return (
+        requests.filter((F.col("trigger") == "schedule") & (F.col("start_day") == F.col("end_day")))
+        .groupBy(F.col("start_day").alias("day"))
+        .agg(F.min("requested_at").alias("run_at"))
+    )
+
+
 def restate_late_days(logs: DataFrame, requests: DataFrame) -> DataFrame:
     """Reported days whose inputs (the day and the day before) gained rows after the scheduled run.
 
@@ -113,13 +122,7 @@ def restate_late_days(logs: DataFrame, requests: DataFrame) -> DataFrame:
     per calendar day, so joining it is a broadcast of a table bounded by the
     calendar, not by the data.
     """
-    runs = (
-        requests.filter(
-            (F.col("trigger") == "schedule") & F.col("start_day").isNotNull() & (F.col("start_day") == F.col("end_day"))
-        )
-        .groupBy(F.col("start_day").alias("day"))
-        .agg(F.min("requested_at").alias("run_at"))
-    )
+    runs = scheduled_runs(requests)
     fed = logs.filter(F.col("log_time").isNotNull()).select(
         F.explode(F.array(F.to_date("log_time"), F.date_add(F.to_date("log_time"), 1))).alias("day"), "loaded_at"
     )

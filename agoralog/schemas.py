@@ -130,12 +130,12 @@ TABLE_SCHEMAS = {
 # Columns the event-log validator requires to be present and non-NULL.
 LOG_REQUIRED_COLUMNS = ("user_id", "event_type", "server_response", "response_details", "log_time")
 
-# Columns a store write requires of the other tables (their NOT NULL columns).
+# Columns that may not be NULL in a table, in alphabetical order for all but the log.
 REQUIRED_COLUMNS = {
     "logs": LOG_REQUIRED_COLUMNS,
-    "users": ("user_id",),
+    "users": ("created_at", "user_id"),
     "topics": ("id", "title"),
-    "messages": ("id", "content"),
+    "messages": ("content", "id"),
 }
 
 # The declared event-log schema an incoming frame is conformed to.

@@ -47,3 +47,23 @@ def remove_tree(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder."""
+    fs, hpath = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files of one folder to another on the same file system, which may hold files already.
+
+    A file is never written over: writers give every file a name of its own.
+    """
+    make_folder(spark, target)
+    fs, hpath = _fs(spark, source)
+    _, dest = _fs(spark, target)
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isFile() and not name.startswith((".", "_")) and not fs.rename(status.getPath(), dest.suffix(f"/{name}")):
+            raise OSError(f"could not move {status.getPath()} to {target}")
