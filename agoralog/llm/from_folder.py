@@ -104,8 +104,8 @@ def texts_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame
 
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """Two distinct sampled segmentations of every document."""
-    samples = segmentations.encode_samples(table(spark, folder, "documents"), segmentations.load_pieces(), k=2)
+    """Two distinct sampled segmentations of every document, decoded again as a check."""
+    samples = segmentations.encoded_and_checked(table(spark, folder, "documents"), segmentations.load_pieces(), k=2)
     return samples.withColumnRenamed("id", "doc_id")
 
 

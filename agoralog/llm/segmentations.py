@@ -16,7 +16,7 @@ from agoralog.llm.rolling import Rolling, mix, mix_one
 
 SPACE = 32
 MARK = "▁"
-WORDS_BYTES = 1 << 21  # texts that share their words' lattice; the walks over them go in smaller runs
+WORDS_BYTES = 1 << 20  # texts that share their words' lattice; the walks over them go in smaller runs
 LEAST_LOG = -40.0
 FALLBACK = -20.0  # log-probability of a byte that stands for itself
 
@@ -273,21 +273,22 @@ def _sampled(lattice: Lattice, begins: np.ndarray, words_at: np.ndarray, rows: p
             lists,
             pa.array(out["log_prob"], pa.float64()),
             pa.array(out["inclusion"], pa.float64()),
+            rows.column("key").take(pa.array(out["row"])),
         ],
-        names=["id", "sample", "pieces", "log_prob", "inclusion"],
+        names=["id", "sample", "pieces", "log_prob", "inclusion", "key"],
     )
 
 
 def encode_samples(
     docs: DataFrame, pieces: Pieces, k: int = 2, id_col: str = "doc_id", text_col: str = "text", seed: int = 0
 ) -> DataFrame:
-    """``(id, sample, pieces, log_prob, inclusion)``: up to ``k`` distinct segmentations of every text.
+    """``(id, sample, pieces, log_prob, inclusion, key)``: up to ``k`` distinct segmentations of every text.
 
     They are drawn without replacement in proportion to their probability;
     ``inclusion`` is the chance to be among those drawn, given the threshold.
     A text with fewer segmentations gives all of them. Each row's numbers come
     from ``seed`` and a key of its id and text, so results do not depend on how
-    rows are dealt out, and repeated rows get the same. Pieces never span the
+    rows are dealt out, and repeated rows get the same; ``key`` is that key. Pieces never span the
     end of a word. Characters without a piece are given byte by byte. A null or
     empty text has one segmentation without pieces. Other columns are ignored.
     """
@@ -306,18 +307,29 @@ def encode_samples(
                 yield _sampled(lattice, begins[part_at[0] : part_at[-1]], part_at - part_at[0], part, k, seed)
 
     id_type = source.schema["id"].dataType.simpleString()
-    return per_batch(source, run, f"id {id_type}, sample int, pieces array<int>, log_prob double, inclusion double")
+    return per_batch(source, run, f"id {id_type}, sample int, pieces array<int>, log_prob double, inclusion double, key long")
 
 
 def decode_pieces(encoded: DataFrame, pieces: Pieces, pieces_col: str = "pieces", text_col: str = "text") -> DataFrame:
     """``encoded`` with the text that its piece numbers spell, without the space put before the first word."""
-    texts = pieces.texts
+    texts = pa.array(pieces.texts, pa.large_binary())
 
     def run(batch: pa.RecordBatch):
-        lists = batch.column(pieces_col).to_pylist()
-        spelled = [b"".join([texts[i] for i in numbers or ()])[1:].decode("utf-8", "replace") for numbers in lists]
+        lists = batch.column(pieces_col)
+        ends = np.concatenate(([0], np.cumsum(np.asarray(lists.value_lengths().fill_null(0)))))
+        # Taken together, the pieces' bytes lie one after the other as the texts.
+        _, offsets, data = texts.take(lists.flatten()).buffers()
+        at = np.frombuffer(offsets, np.int64)[ends].tolist() if ends[-1] else [0] * len(ends)
+        data = memoryview(data) if data is not None else b""
+        spelled = [str(data[a + 1 : b], "utf-8", "replace") if b > a else "" for a, b in zip(at[:-1], at[1:])]
         yield pa.record_batch([*batch.columns, pa.array(spelled, pa.string())], names=[*batch.schema.names, text_col])
 
     kept = encoded.drop(text_col)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
     return per_batch(kept, run, f"{fields}, `{text_col}` string")
+
+
+def encoded_and_checked(docs: DataFrame, pieces: Pieces, k: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """:func:`encode_samples` with ``exact``: whether a sample's pieces, decoded again, spell its text."""
+    decoded = decode_pieces(encode_samples(docs, pieces, k, id_col, text_col), pieces)
+    return decoded.withColumn("exact", row_key("id", "text") == F.col("key")).drop("key", "text")
