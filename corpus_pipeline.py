@@ -59,8 +59,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def sample_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Two distinct sampled segmentations of each document."""
-    samples = segmentations.encode_samples(docs, segmentations.load_pieces(), k=2)
+    """Two distinct sampled segmentations of each document, decoded again as a check."""
+    samples = segmentations.encoded_and_checked(docs, segmentations.load_pieces(), k=2)
     return samples.withColumnRenamed("id", "doc_id")
 
 
