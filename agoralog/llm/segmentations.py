@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,6 @@ from agoralog.llm.rolling import Rolling, mix, mix_one
 
 SPACE = 32
 MARK = "▁"
-WORDS_BYTES = 1 << 20  # texts that share their words' lattice; the walks over them go in smaller runs
 LEAST_LOG = -40.0
 FALLBACK = -20.0  # log-probability of a byte that stands for itself
 
@@ -29,7 +29,7 @@ class Pieces(NamedTuple):
     score: np.ndarray
     longest: int
     byte_numbers: np.ndarray
-    texts: list[bytes]
+    texts: pa.Array
 
 
 def load_pieces(model_file: str | None = None, sharpness: float = 1.0) -> Pieces:
@@ -61,7 +61,7 @@ def load_pieces(model_file: str | None = None, sharpness: float = 1.0) -> Pieces
     order = np.argsort(hashes)
     number = np.array(list(beginnings.values()))[order]
     score = np.array([log_of.get(i, 0.0) for i in number.tolist()])
-    return Pieces(hashes[order], number, score, max(map(len, beginnings)), byte_numbers, texts)
+    return Pieces(hashes[order], number, score, max(map(len, beginnings)), byte_numbers, pa.array(texts, pa.large_binary()))
 
 
 class Lattice:
@@ -242,7 +242,16 @@ def _word_lattice(pieces: Pieces, data: np.ndarray, at: np.ndarray) -> tuple[Lat
     return Lattice(pieces, texts, starts, starts + size), starts[which], np.searchsorted(word, at)
 
 
-def _sampled(lattice: Lattice, begins: np.ndarray, words_at: np.ndarray, rows: pa.RecordBatch, k: int, seed: int) -> pa.RecordBatch:
+def _spelled(texts: pa.Array, lists: pa.Array) -> pa.Array:
+    """The bytes that each list of piece numbers stands for."""
+    ends = np.concatenate(([0], np.cumsum(np.asarray(lists.value_lengths().fill_null(0)))))
+    # Taken together, the pieces' bytes lie one after the other as the texts.
+    _, offsets, data = texts.take(lists.flatten()).buffers()
+    offsets = np.frombuffer(offsets, np.int64)[ends] if ends[-1] else ends
+    return pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(offsets), data or pa.py_buffer(b"")])
+
+
+def _sampled(pieces: Pieces, lattice: Lattice, begins: np.ndarray, words_at: np.ndarray, rows: pa.RecordBatch, k: int, seed: int) -> pa.RecordBatch:
     """Up to ``k`` distinct segmentations of each row's text, whose words begin at ``begins`` in the lattice."""
     seeds = mix(np.asarray(rows.column("key")).view(np.uint64) + np.uint64(seed))
     text = np.repeat(np.arange(len(rows)), np.diff(words_at))
@@ -273,22 +282,23 @@ def _sampled(lattice: Lattice, begins: np.ndarray, words_at: np.ndarray, rows: p
             lists,
             pa.array(out["log_prob"], pa.float64()),
             pa.array(out["inclusion"], pa.float64()),
-            rows.column("key").take(pa.array(out["row"])),
+            pc.equal(_spelled(pieces.texts, lists), rows.column("text").take(pa.array(out["row"])).cast(pa.large_binary())),
         ],
-        names=["id", "sample", "pieces", "log_prob", "inclusion", "key"],
+        names=["id", "sample", "pieces", "log_prob", "inclusion", "exact"],
     )
 
 
 def encode_samples(
     docs: DataFrame, pieces: Pieces, k: int = 2, id_col: str = "doc_id", text_col: str = "text", seed: int = 0
 ) -> DataFrame:
-    """``(id, sample, pieces, log_prob, inclusion, key)``: up to ``k`` distinct segmentations of every text.
+    """``(id, sample, pieces, log_prob, inclusion, exact)``: up to ``k`` distinct segmentations of every text.
 
     They are drawn without replacement in proportion to their probability;
     ``inclusion`` is the chance to be among those drawn, given the threshold.
     A text with fewer segmentations gives all of them. Each row's numbers come
     from ``seed`` and a key of its id and text, so results do not depend on how
-    rows are dealt out, and repeated rows get the same; ``key`` is that key. Pieces never span the
+    rows are dealt out, and repeated rows get the same. Every sample is decoded
+    again; ``exact`` tells that its pieces spell the text. Pieces never span the
     end of a word. Characters without a piece are given byte by byte. A null or
     empty text has one segmentation without pieces. Other columns are ignored.
     """
@@ -298,38 +308,20 @@ def encode_samples(
     )
 
     def run(batch: pa.RecordBatch):
-        for rows, data, at in blocks(batch, "text", WORDS_BYTES):
-            lattice, begins, words_at = _word_lattice(pieces, data, at)
-            first = 0
-            for part, _, _ in blocks(rows, "text"):
-                part_at = words_at[first : first + len(part) + 1]
-                first += len(part)
-                yield _sampled(lattice, begins[part_at[0] : part_at[-1]], part_at - part_at[0], part, k, seed)
+        for rows, data, at in blocks(batch, "text"):
+            yield _sampled(pieces, *_word_lattice(pieces, data, at), rows, k, seed)
 
     id_type = source.schema["id"].dataType.simpleString()
-    return per_batch(source, run, f"id {id_type}, sample int, pieces array<int>, log_prob double, inclusion double, key long")
+    return per_batch(source, run, f"id {id_type}, sample int, pieces array<int>, log_prob double, inclusion double, exact boolean")
 
 
 def decode_pieces(encoded: DataFrame, pieces: Pieces, pieces_col: str = "pieces", text_col: str = "text") -> DataFrame:
     """``encoded`` with the text that its piece numbers spell, without the space put before the first word."""
-    texts = pa.array(pieces.texts, pa.large_binary())
 
     def run(batch: pa.RecordBatch):
-        lists = batch.column(pieces_col)
-        ends = np.concatenate(([0], np.cumsum(np.asarray(lists.value_lengths().fill_null(0)))))
-        # Taken together, the pieces' bytes lie one after the other as the texts.
-        _, offsets, data = texts.take(lists.flatten()).buffers()
-        at = np.frombuffer(offsets, np.int64)[ends].tolist() if ends[-1] else [0] * len(ends)
-        data = memoryview(data) if data is not None else b""
-        spelled = [str(data[a + 1 : b], "utf-8", "replace") if b > a else "" for a, b in zip(at[:-1], at[1:])]
+        spelled = [text[1:].decode("utf-8", "replace") for text in _spelled(pieces.texts, batch.column(pieces_col)).to_pylist()]
         yield pa.record_batch([*batch.columns, pa.array(spelled, pa.string())], names=[*batch.schema.names, text_col])
 
     kept = encoded.drop(text_col)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
     return per_batch(kept, run, f"{fields}, `{text_col}` string")
-
-
-def encoded_and_checked(docs: DataFrame, pieces: Pieces, k: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """:func:`encode_samples` with ``exact``: whether a sample's pieces, decoded again, spell its text."""
-    decoded = decode_pieces(encode_samples(docs, pieces, k, id_col, text_col), pieces)
-    return decoded.withColumn("exact", row_key("id", "text") == F.col("key")).drop("key", "text")

@@ -257,9 +257,7 @@ def test_segmentations_are_distinct_exact_and_weighted_right(spark):
     encoded = segmentations.encode_samples(frame(spark, list(enumerate(texts))), pieces, k=3)
     rows = segmentations.decode_pieces(encoded, pieces).collect()
     assert {r.id for r in rows} == set(range(len(texts)))
-    assert all(r.text == (texts[r.id] or "") for r in rows)
-    checked = segmentations.encoded_and_checked(frame(spark, list(enumerate(texts))), pieces, k=3).collect()
-    assert len(checked) == len(rows) and all(r.exact for r in checked)
+    assert all(r.exact and r.text == (texts[r.id] or "") for r in rows)
     assert len({(r.id, tuple(r.pieces)) for r in rows}) == len(rows)
     many = segmentations.encode_samples(frame(spark, [(i, "thndouan") for i in range(3000)]), pieces, k=2).collect()
     first = [tuple(r.pieces) for r in many if r.sample == 1]
