@@ -6,9 +6,13 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+from agoralog import from_folder
 from agoralog.operators import generate, quality
 from agoralog.plans import generation
+from agoralog.plans.periods import observed_period
 from agoralog.schemas import LOG_COLUMNS
+from agoralog.session import work_area
+from agoralog.sources.tables import forum_tables
 
 END = dt.date(2026, 6, 30)
 DAYS = 10
@@ -79,6 +83,20 @@ def test_top_up_meets_every_minimum(users, events):
     assert after - before == topped.count() - events.count()
 
 
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_top_up_of_a_real_log_loses_no_valid_event(spark, data_root, which):
+    t = forum_tables(spark, f"{data_root}/{which}")
+    start, end = observed_period(t.logs, t.users)
+    topped = from_folder.top_up_quotas(spark, f"{data_root}/{which}")
+    path = work_area(spark, "topped") + "/logs"
+    topped.write.parquet(path)
+    topped = spark.read.parquet(path)
+    assert topped.count() > t.logs.count()
+    assert quality.check_quotas(topped, t.users, start, end).filter("check_name like 'min_%'").isEmpty()
+    before, after = quality.validate_logs(t.logs, t.users), quality.validate_logs(topped, t.users)
+    assert before.exceptAll(after).isEmpty()
+
+
 def test_generation_job_loads_a_valid_store(spark, tmp_path):
     loaded = generation.run_generation(spark, str(tmp_path / "store"), n_users=60, end=END, days=5)
     logs = loaded.logs.select(*LOG_COLUMNS)
