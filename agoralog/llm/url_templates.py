@@ -49,8 +49,9 @@ def path_templates(
     The tree grows from each host's root, one path segment a level. A segment
     stays as it is if it is common below its parent (``variable_share`` of the
     visits and at least ``least``) and its share of blocked addresses differs
-    from its siblings' by more than ``alike_z`` standard errors. All other
-    branches, variable or statistically alike, merge into one wildcard.
+    from its siblings' by more than ``alike_z`` standard errors, or if only one
+    of the two has labels at all. All other branches, variable or statistically
+    alike, merge into one wildcard.
     Segments below ``depth`` share their ancestor's template.
     """
     urls = urls.withColumn("template", F.lit("")).withColumn("segments", F.split(F.substring("path", 2, 1 << 30), "/"))
@@ -62,14 +63,13 @@ def path_templates(
         branches = urls.filter(F.col("segment").isNotNull()).groupBy(*branch).agg(*sums)
         parents = branches.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("n", "labelled", "blocked")])
         others = F.col("all_labelled") - F.col("labelled")
-        share = F.col("all_blocked") / F.col("all_labelled")
-        error = F.sqrt(share * (1 - share) * (1 / F.col("labelled") + 1 / others))
-        gap = F.abs(F.col("blocked") / F.col("labelled") - (F.col("all_blocked") - F.col("blocked")) / others)
+        share = F.try_divide("all_blocked", "all_labelled")
+        error = F.sqrt(share * (1 - share) * (F.try_divide(F.lit(1), "labelled") + F.try_divide(F.lit(1), others)))
+        gap = F.abs(F.try_divide("blocked", "labelled") - F.try_divide(F.col("all_blocked") - F.col("blocked"), others))
         kept = branches.join(parents, ["host", "template"]).filter(
             (F.col("n") >= F.greatest(F.lit(least), variable_share * F.col("all_n")))
-            & (F.col("labelled") > 0)
-            & (others > 0)
-            & (gap > alike_z * error)
+            & (F.coalesce(gap > alike_z * error, F.lit(False)) | ((F.col("labelled") > 0) != (others > 0)))
+            & (F.col("n") < F.col("all_n"))
         )
         urls = urls.join(kept.select(*branch, F.lit(True).alias("kept")), branch, "left").select(
             "host",
@@ -99,7 +99,7 @@ def judge_urls(
     for the rest: a path template is rejected if the share of blocked among
     its labelled addresses reaches ``reject_at``. The share is smoothed with
     ``weight`` addresses at the host's own smoothed share, and that with the
-    share of all labelled addresses. Without any label nothing is rejected.
+    share of all labelled addresses. A template without labels is never rejected.
     Null addresses and those without ``://`` have an empty host and path.
     Repeated rows and null ids stay as they are; other columns are ignored.
     """
@@ -119,7 +119,10 @@ def judge_urls(
     )
     purity = urls.groupBy("host", "template").agg(F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled"))
     purity = purity.join(hosts, "host").select(
-        "host", "template", ((F.col("blocked") + weight * F.col("host_share")) / (F.col("labelled") + weight)).alias("purity")
+        "host",
+        "template",
+        (F.col("labelled") > 0).alias("known"),
+        ((F.col("blocked") + weight * F.col("host_share")) / (F.col("labelled") + weight)).alias("purity"),
     )
     judged = urls.select("host", "path", "template").join(purity, ["host", "template"])
     return parsed.join(judged, ["host", "path"], "left").select(
@@ -127,7 +130,7 @@ def judge_urls(
         "host",
         "path",
         F.col("fit.rule").alias("rule"),
-        F.coalesce("fit.verdict", F.when(F.col("purity") >= reject_at, "block").otherwise("allow")).alias("verdict"),
+        F.coalesce("fit.verdict", F.when(F.col("known") & (F.col("purity") >= reject_at), "block").otherwise("allow")).alias("verdict"),
         "template",
         "purity",
     )

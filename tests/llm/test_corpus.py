@@ -144,6 +144,17 @@ def test_url_rules_and_templates(spark):
     assert (got[203].rule, got[None].rule, got[202].rule) == ("a.org/x/", "org/", None)
 
 
+def test_url_templates_are_rejected_by_their_own_labels_only(spark):
+    rules = (url_templates.UrlRule("block", "com", "/de/"), url_templates.UrlRule("block", "b.net", "/x/1"))
+    paths = {"a.com/de/x/": range(60), "a.com/en/x/": range(60), "b.net/x/": range(100, 190), "b.net/x/2": range(30), "b.net/y/": range(50)}
+    urls = [f"http://{path}{i}" for path, numbers in paths.items() for i in numbers]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    for row in url_templates.judge_urls(pages, rules).collect():
+        assert row.verdict == ("block" if row.path.startswith(("/de/", "/x/")) else "allow"), row
+        assert (row.rule is None) == (not row.path.startswith(("/de/", "/x/1")))
+    assert url_templates.judge_urls(pages.limit(0), rules).count() == 0
+
+
 def test_chain_marginals_match_enumeration():
     rng = np.random.default_rng(5)
     model, at = crf.Chain(np.zeros(1), rng.normal(size=(2, 2)), 0.4), np.array([0, 4, 4, 9])
