@@ -301,16 +301,19 @@ def detect_anomalies(
     max_error_rate: float = 0.5,
 ) -> DataFrame:
     """``(day, rule, value, threshold)`` for each day and rule strictly above its threshold."""
-    user_days = validated_user_days(logs, users, start, end, lookback_days=1)
-    per_day = (
-        user_days.filter((F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(end)))
+    # The days are joined, not filtered: a filter would move below one of the two branches that
+    # share the log's shuffle, and the log would be read and shuffled twice.
+    spine = logs.sparkSession.range(1).select(day_spine(start, end).alias("day"))
+    per_day = spine.join(
+        validated_user_days(logs, users, start, end, lookback_days=1)
         .groupBy("day")
         .agg(
             F.sum("events").alias("events"),
             F.sum("errors").alias("errors"),
             F.sum("messages").alias("messages"),
             F.sum("anon_messages").alias("anon_messages"),
-        )
+        ),
+        "day",
     )
     return anomalies_from_counts(per_day, max_anon_share, max_error_rate)
 

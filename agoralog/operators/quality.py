@@ -162,6 +162,9 @@ def keyed_previous_auth(
     by account (see :func:`ranked_previous_auth`).
     """
     rows = period_rows(logs.select(*LOG_COLUMNS), start, end).filter(passes_column_rules())
+    # Never NULL here. Said before the plan forks, it cannot be derived for one branch alone, which
+    # would then read and shuffle the log on its own.
+    rows = rows.withColumn("_day", F.to_date("log_time")).filter(F.col("_day").isNotNull())
     ctx = ranked_previous_auth(rows, lookback_days, users=users)
     return ctx.filter(F.col("_rank") == 1).drop("_rank")
 

@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pytest
+
+from agoralog import from_folder
 from agoralog.operators import metrics, quality
 from agoralog.plans.periods import observed_period
 from agoralog.sources.tables import forum_tables
@@ -45,3 +48,16 @@ def test_validation_is_idempotent_with_unbounded_lookback(spark, sf001):
     once = quality.validate_logs(t.logs, t.users).drop("username")
     twice = quality.validate_logs(once, t.users).drop("username")
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+@pytest.mark.parametrize("name", ["daily_metrics", "error_rate", "detect_anomalies", "daily_active_users", "visits"])
+def test_the_log_is_read_and_shuffled_once(spark, data_root, name):
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        result = getattr(from_folder, name)(spark, f"{data_root}/sf0.001")
+        result.collect()
+        plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    assert sum("FileScan" in line and "log_time" in line for line in plan.splitlines()) == 1
