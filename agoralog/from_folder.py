@@ -11,6 +11,7 @@ read back.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from agoralog.operators import (
     activity,
     approx,
+    arrivals,
     audit,
     generate,
     graph,
@@ -30,7 +32,7 @@ from agoralog.operators import (
     reconcile,
     sequence,
 )
-from agoralog.plans import acceptance, accounts, aggregation, generation, repairs, requests, restatements
+from agoralog.plans import acceptance, accounts, aggregation, generation, privacy, repairs, requests, restatements, topics
 from agoralog.plans.periods import observed_period
 from agoralog.schemas import LOG_COLUMNS
 from agoralog.session import work_area
@@ -469,3 +471,31 @@ def archive_log_months(spark: SparkSession, folder: str) -> DataFrame:
     root = work_area(spark, "months")
     store.write_logs_partitioned(t.logs, f"{root}/live")
     return archive.archive_log_months(spark, f"{root}/live", f"{root}/archive", dt.date(2026, 9, 1), keep_months=2)
+
+
+def next_topics(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return lifecycle.next_topics(activity.whole_log_events(t.logs, t.users), t.topics)
+
+
+def report_ready_times(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return arrivals.report_ready_times(activity.whole_log_events(t.logs, t.users))
+
+
+def sync_topics(spark: SparkSession, folder: str) -> DataFrame:
+    t = forum_tables(spark, folder)
+    return topics.sync_topics(t.topics, t.logs, t.users, work_area(spark, "topics"))
+
+
+def anonymize_dataset(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """Write copies of users and logs that name nobody; return the copied log. Without a secret, a random one is used once."""
+    t = forum_tables(spark, folder)
+    return privacy.anonymize_dataset(t.users, t.logs, secret or secrets.token_hex(32), work_area(spark, "anonymous")).logs
+
+
+def erase_blocked_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the tables with new ids for accounts that cannot be deleted; return these accounts and their row counts."""
+    t = forum_tables(spark, folder)
+    sources = (t.deletion_requests, t.users, t.logs, t.topics, t.messages)
+    return privacy.erase_blocked_accounts(*sources, secrets.token_hex(32), work_area(spark, "erased")).accounts

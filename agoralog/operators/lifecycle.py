@@ -21,6 +21,14 @@ def _starts(previous_end: str, start: str, idle_minutes: float):
     return F.when(gap <= F.lit(int(idle_minutes * 60_000_000)), 0).otherwise(1)
 
 
+def _in_stretches(events: DataFrame, idle_minutes: float) -> DataFrame:
+    """Events with the number of their stretch without a pause within the hour (``_stretch``)."""
+    in_hour = Window.partitionBy("_bucket", *BUCKET).orderBy("log_time")
+    return events.withColumn("_last", F.lag("log_time").over(in_hour)).withColumn(
+        "_stretch", F.sum(_starts("_last", "log_time", idle_minutes)).over(in_hour)
+    )
+
+
 def visits(events: DataFrame, idle_minutes: float = 30) -> DataFrame:
     """Each account's events grouped into visits that more than ``idle_minutes`` without an event separate.
 
@@ -28,10 +36,8 @@ def visits(events: DataFrame, idle_minutes: float = 30) -> DataFrame:
     two for every hour at half an hour's idle time, are then joined across hours
     and days.
     """
-    in_hour = Window.partitionBy("_bucket", *BUCKET).orderBy("log_time")
     stretches = (
-        events.withColumn("_last", F.lag("log_time").over(in_hour))
-        .withColumn("_stretch", F.sum(_starts("_last", "log_time", idle_minutes)).over(in_hour))
+        _in_stretches(events, idle_minutes)
         .groupBy("_bucket", *BUCKET, "_stretch")
         .agg(
             F.min("log_time").alias("start"),
@@ -68,6 +74,48 @@ def visits(events: DataFrame, idle_minutes: float = 30) -> DataFrame:
     )
 
 
+def next_topics(events: DataFrame, topics: DataFrame, k: int = 5, idle_minutes: float = 30) -> DataFrame:
+    """``(topic_id, rank, next_topic_id, readers)``: the ``k`` topics most accounts open next in the same visit.
+
+    Other events may lie between the two views. Topics marked as deleted are left
+    out, and topic ids match in any letter case. Steps within an hour come from
+    its events. Steps across hours come from the first and last view of each
+    stretch of events, so no task orders a busy account's whole history.
+    """
+    hour = ["_bucket", *BUCKET, "_stretch"]
+    earlier = Window.partitionBy(*hour).orderBy("log_time").rowsBetween(Window.unboundedPreceding, -1)
+    viewed = (F.col("event_type") == "view_topic") & (F.col("server_response") == "success")
+    marked = (
+        _in_stretches(events.withColumn("_view", F.when(viewed, F.lower("object_id"))), idle_minutes)
+        .withColumn("topic_id", F.last("_view", ignorenulls=True).over(earlier))
+        .withColumnRenamed("_view", "next_topic_id")
+    )
+    view_time = F.when(F.col("next_topic_id").isNotNull(), F.col("log_time"))
+    stretches = marked.groupBy(*hour).agg(
+        F.min("log_time").alias("start"),
+        F.max("log_time").alias("end"),
+        F.min_by("next_topic_id", view_time).alias("next_topic_id"),
+        F.max_by("next_topic_id", view_time).alias("_final"),
+    )
+    by_user = Window.partitionBy("user_id").orderBy("start")
+    in_visit = Window.partitionBy("user_id", "_visit").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    across = (
+        stretches.withColumn("_last", F.lag("end").over(by_user))
+        .withColumn("_visit", F.sum(_starts("_last", "start", idle_minutes)).over(by_user))
+        .withColumn("topic_id", F.last("_final", ignorenulls=True).over(in_visit))
+    )
+    step = ["user_id", "topic_id", "next_topic_id"]
+    steps = marked.select(*step).unionByName(across.select(*step)).filter(F.col("topic_id") != F.col("next_topic_id"))
+    readers = steps.distinct().groupBy("topic_id", "next_topic_id").agg(F.count(F.lit(1)).alias("readers"))
+    deleted = topics.filter("is_deleted").select(F.lower("id").alias("topic_id")).distinct()
+    open_ = readers.join(deleted, "topic_id", "left_anti").join(
+        deleted.withColumnRenamed("topic_id", "next_topic_id"), "next_topic_id", "left_anti"
+    )
+    ranked = Window.partitionBy("topic_id").orderBy(F.desc("readers"), "next_topic_id")
+    ranks = open_.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k)
+    return ranks.select("topic_id", F.col("rank").cast("long"), "next_topic_id", "readers")
+
+
 def registration_effect(events: DataFrame) -> DataFrame:
     """Per account with a successful registration: its events and messages before and after the first one.
 
@@ -136,13 +184,18 @@ def growth_accounting(events: DataFrame) -> DataFrame:
 
 _EVENTS = "WITH " + validated_sql(period=False, lookback_days=1)
 
-# Visits of the whole log, split after more than half an hour without an event.
-VISITS_SQL = (
+_NUMBERED_VISITS = (
     _EVENTS
     + """,
 g AS (SELECT *, coalesce(log_time - lag(log_time) OVER w > INTERVAL 30 MINUTE, TRUE) AS opens FROM v
       WINDOW w AS (PARTITION BY user_id ORDER BY log_time)),
-n AS (SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY log_time) AS visit FROM g)
+n AS (SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY log_time) AS visit FROM g)"""
+)
+
+# Visits of the whole log, split after more than half an hour without an event.
+VISITS_SQL = (
+    _NUMBERED_VISITS
+    + """
 SELECT user_id, min(log_time) AS visit_start, max(log_time) AS visit_end,
   date_diff('microsecond', min(log_time), max(log_time)) / 1000000.0 AS duration_sec, count(*) AS events,
   arg_min(event_type, log_time) AS entry_event, arg_max(event_type, log_time) AS exit_event,
@@ -150,6 +203,20 @@ SELECT user_id, min(log_time) AS visit_start, max(log_time) AS visit_end,
 FROM n GROUP BY user_id, visit"""
 )
 
+# The five topics most accounts open next in the same visit.
+NEXT_TOPICS_SQL = (
+    _NUMBERED_VISITS
+    + """,
+d AS (SELECT lower(id) AS id FROM topics WHERE is_deleted AND id IS NOT NULL),
+s AS (SELECT user_id, lower(object_id) AS topic_id,
+        lead(lower(object_id)) OVER (PARTITION BY user_id, visit ORDER BY log_time) AS next_topic_id
+      FROM n WHERE event_type = 'view_topic' AND server_response = 'success' AND object_id IS NOT NULL),
+c AS (SELECT topic_id, next_topic_id, count(DISTINCT user_id) AS readers FROM s
+      WHERE topic_id <> next_topic_id AND topic_id NOT IN (FROM d) AND next_topic_id NOT IN (FROM d) GROUP BY ALL)
+SELECT topic_id, row_number() OVER (PARTITION BY topic_id ORDER BY readers DESC, next_topic_id) AS rank, next_topic_id, readers
+FROM c QUALIFY rank <= 5"""
+)
+
 # Events before and after each account's first successful registration.
 REGISTRATION_EFFECT_SQL = (
     _EVENTS

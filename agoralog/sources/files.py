@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -55,15 +57,24 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
-def move_files(spark: SparkSession, source: str, target: str) -> None:
-    """Move the data files of one folder to another on the same file system, which may hold files already.
+def data_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """Name and size in bytes of each data file in a folder; none if the folder is missing."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return {}
+    found = {s.getPath().getName(): s.getLen() for s in fs.listStatus(hpath) if s.isFile()}
+    return {name: size for name, size in found.items() if not name.startswith((".", "_"))}
+
+
+def move_files(spark: SparkSession, source: str, target: str, names: Iterable[str] | None = None) -> None:
+    """Move the data files of one folder, or those named, to another on the same file system, which may hold files already.
 
     A file is never written over: writers give every file a name of its own.
     """
     make_folder(spark, target)
     fs, hpath = _fs(spark, source)
     _, dest = _fs(spark, target)
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isFile() and not name.startswith((".", "_")) and not fs.rename(status.getPath(), dest.suffix(f"/{name}")):
-            raise OSError(f"could not move {status.getPath()} to {target}")
+    held = data_files(spark, source)
+    for name in held if names is None else held.keys() & set(names):
+        if not fs.rename(hpath.suffix(f"/{name}"), dest.suffix(f"/{name}")):
+            raise OSError(f"could not move {source}/{name} to {target}")

@@ -80,7 +80,7 @@ def test_every_issue_between_log_and_tables(spark):
     logs = [
         event("create_topic", "A1"), event("create_topic", "a1", 2), event("create_topic", "lost"), event("write_message", "lost"),
         event("create_topic", "b1"), event("delete_topic", "B1", 9), event("create_topic", "refused", response="error"), event("delete_topic", "gone"),
-    ]
+    ]
     topics = [("a1", uid(2), "t", None, DAY), ("b1", uid(9), "t", None, DAY), ("old", None, "t", True, old), ("new", None, "t", True, DAY)]
     messages = [("a1", None, uid(1), "", None), ("m1", None, uid(1), "", DAY)]
     found = reconcile.reconcile_content(spark.createDataFrame(logs, LOGS), spark.createDataFrame(topics, TOPICS), spark.createDataFrame(messages, MESSAGES))
