@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -13,6 +15,7 @@ from agoralog.session import staged
 
 FAR = np.float32(np.inf)
 PRUNED_AT_ONCE = 200
+SEARCHED_AT_ONCE = 1000
 
 
 def beam_search(points: np.ndarray, edges: np.ndarray, start: int, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -26,7 +29,8 @@ def beam_search(points: np.ndarray, edges: np.ndarray, start: int, queries: np.n
     beam = np.full((n, width), -1, np.int64)
     away = np.full((n, width), FAR, np.float32)
     done = np.zeros((n, width), bool)
-    seen = np.zeros((n, len(points)), bool)
+    # Missing neighbours (-1) fall on the spare last place.
+    seen = np.zeros((n, len(points) + 1), bool)
     beam[:, 0], seen[:, start] = start, True
     away[:, 0] = lengths[start] - 2 * queries @ points[start]
     while True:
@@ -38,7 +42,7 @@ def beam_search(points: np.ndarray, edges: np.ndarray, start: int, queries: np.n
         done[live, at[live]] = True
         near = edges[beam[live, at[live]]]
         fresh = (near >= 0) & ~seen[live[:, None], near]
-        seen[live[:, None], near] |= near >= 0
+        seen[live[:, None], near] = True
         gap = lengths[near] - 2 * np.matmul(points[near], queries[live, :, None])[:, :, 0]
         gap = np.where(fresh, gap, FAR).astype(np.float32)
         all_away = np.concatenate((away[live], gap), axis=1)
@@ -101,7 +105,8 @@ def build_graph(points: np.ndarray, degree: int = 32, width: int = 48, slack: fl
         edges[batch] = robust_prune(points, batch, found, degree, slack)
         source, target = np.repeat(batch, degree), edges[batch].ravel()
         source, target = source[target >= 0], target[target >= 0]
-        by_target = np.argsort(target, kind="stable")
+        # Where too many points link to one, the nearest go on to its pruning.
+        by_target = np.lexsort((((points[source] - points[target]) ** 2).sum(axis=1), target))
         source, target = source[by_target], target[by_target]
         nodes, first, count = np.unique(target, return_index=True, return_counts=True)
         back = np.full((len(nodes), min(int(count.max()), 4 * degree)), -1, np.int64)
@@ -109,6 +114,9 @@ def build_graph(points: np.ndarray, degree: int = 32, width: int = 48, slack: fl
         fits = place < back.shape[1]
         back[np.repeat(np.arange(len(nodes)), count)[fits], place[fits]] = source[fits]
         both = -np.sort(-np.concatenate((edges[nodes], back), axis=1), axis=1)
+        # Two points that found each other are linked once.
+        both[:, 1:][both[:, 1:] == both[:, :-1]] = -1
+        both = -np.sort(-both, axis=1)
         crowded = both[:, degree] >= 0
         edges[nodes[~crowded]] = both[~crowded, :degree]
         edges[nodes[crowded]] = robust_prune(points, nodes[crowded], both[crowded], degree, slack)
@@ -119,6 +127,46 @@ def _matrix(column) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.float64)
 
 
+class _Shard:
+    """One shard's points and graph, ready for searches."""
+
+    def __init__(self, points: pd.DataFrame, longest: float):
+        self.exact, self.ids = _matrix(points["vector"]), points["ids"].to_numpy()
+        rest = np.sqrt(np.maximum(longest - (self.exact**2).sum(axis=1), 0.0))
+        self.near = np.concatenate((self.exact, rest[:, None]), axis=1).astype(np.float32)
+        self.edges = np.stack(points["edges"].to_numpy()).astype(np.int64)
+        self.start = int(points["entry"].to_numpy().astype(bool).argmax())
+
+    def search(self, asked: pd.DataFrame, k: int, width: int) -> pd.DataFrame:
+        """``(query_id, ids, score)`` of at least the ``k + 1`` nearest points found for each query."""
+        query = _matrix(asked["vector"])
+        beam, _ = beam_search(self.near, self.edges, self.start, np.pad(query, ((0, 0), (0, 1))).astype(np.float32), width)
+        score = np.where(beam >= 0, np.einsum("ijk,ik->ij", self.exact[beam], query), -np.inf)
+        # Every place that ties with the last one wanted goes on, so that ids decide.
+        last = np.sort(score, axis=1)[:, max(0, score.shape[1] - k - 1)]
+        row, place = np.nonzero((score >= last[:, None]) & (beam >= 0))
+        return pd.DataFrame({"query_id": asked["query_id"].to_numpy()[row].astype(np.int64), "ids": self.ids[beam[row, place]], "score": score[row, place]})
+
+
+def _search_shards(batches: Iterator[pd.DataFrame], longest: float, k: int, width: int) -> Iterator[pd.DataFrame]:
+    """Answer the queries of each shard from the points that come before them."""
+    key, parts, shard = None, [], None
+    for batch in batches:
+        for new_key, rows in batch.groupby(["size", "shard"]):
+            if new_key != key:
+                key, parts, shard = new_key, [], None
+            is_point = rows["place"].notna()
+            if is_point.any():
+                parts.append(rows[is_point])
+            asked = rows[~is_point]
+            if not parts and shard is None or asked.empty:
+                continue
+            if shard is None:
+                shard, parts = _Shard(pd.concat(parts), longest), []
+            for at in range(0, len(asked), SEARCHED_AT_ONCE):
+                yield shard.search(asked.iloc[at : at + SEARCHED_AT_ONCE], k, width)
+
+
 def nearest_by_product(
     vectors: DataFrame,
     queries: DataFrame,
@@ -126,7 +174,6 @@ def nearest_by_product(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     shard_rows: int = 6000,
-    query_rows: int = 4000,
     width: int = 96,
 ) -> DataFrame:
     """``(query_id, rank, id, score)``: for each query, the ``k`` rows with the largest inner product found.
@@ -141,8 +188,9 @@ def nearest_by_product(
     that can be among the nearest. Vectors are dealt to shards of about
     ``shard_rows`` by hash. One more component makes all vectors equally long,
     so that the largest product is the least distance, and each shard builds a
-    pruned graph over them. Queries search every shard in blocks of
-    ``query_rows``.
+    pruned graph over them. Every query searches every shard. A shard is read
+    once, however many queries there are, and only its own points and one batch of
+    queries are in memory at a time.
     """
     spark = vectors.sparkSession
     index = staged(_distinct(vectors, k + 1, id_col, vector_col), "vectors")
@@ -151,7 +199,6 @@ def nearest_by_product(
     if not facts.n:
         return spark.createDataFrame([], "query_id long, rank int, id long, score double")
     shards = math.ceil(facts.n / shard_rows)
-    query_blocks = math.ceil(max(1, wanted.count()) / query_rows)
     longest = float(facts.longest)
 
     def index_shard(rows: pd.DataFrame) -> pd.DataFrame:
@@ -167,38 +214,15 @@ def nearest_by_product(
         index.groupBy("size", "shard").applyInPandas(index_shard, f"{fields}, place long, entry boolean, edges array<int>"), "graph"
     )
 
-    def search(points: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        found = {"query_id": [], "ids": [], "score": []}
-        if len(points) and len(asked):
-            points = points.sort_values("place", ignore_index=True)
-            exact, ids = _matrix(points["vector"]), points["ids"].to_numpy()
-            rest = np.sqrt(np.maximum(longest - (exact**2).sum(axis=1), 0.0))
-            near = np.concatenate((exact, rest[:, None]), axis=1).astype(np.float32)
-            edges = np.stack(points["edges"].to_numpy()).astype(np.int64)
-            start = int(points["entry"].to_numpy().argmax())
-            for at in range(0, len(asked), 1000):
-                part = asked.iloc[at : at + 1000]
-                query = _matrix(part["vector"])
-                beam, _ = beam_search(near, edges, start, np.pad(query, ((0, 0), (0, 1))).astype(np.float32), width)
-                score = np.where(beam >= 0, np.einsum("ijk,ik->ij", exact[beam], query), -np.inf)
-                # Every place that ties with the last one wanted goes on, so that ids decide.
-                last = np.sort(score, axis=1)[:, max(0, score.shape[1] - k - 1)]
-                row, place = np.nonzero((score >= last[:, None]) & (beam >= 0))
-                found["query_id"].extend(part["query_id"].to_numpy()[row])
-                found["ids"].extend(ids[beam[row, place]])
-                found["score"].extend(score[row, place])
-        return pd.DataFrame(found)
-
-    numbered = wanted.select(F.col("id").alias("query_id"), "vector", F.size("vector").alias("size")).withColumn(
-        "block", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks))
-    )
-    asked = numbered.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>")))
-    held = graph.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)).cast("array<long>")))
-    keys = ["size", "shard", "block"]
-    hits = held.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(search, "query_id long, ids array<long>, score double")
+    asked = wanted.select(F.col("id").alias("query_id"), "vector", F.size("vector").alias("size"))
+    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>")))
+    # A shard's points come before its queries, which then pass by in batches.
+    both = graph.unionByName(asked, allowMissingColumns=True).repartition(shards, "size", "shard")
+    ordered = both.sortWithinPartitions("size", "shard", F.asc_nulls_last("place"))
+    found = ordered.mapInPandas(partial(_search_shards, longest=longest, k=k, width=width), "query_id long, ids array<long>, score double")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (
-        hits.select("query_id", F.explode("ids").alias("id"), "score")
+        found.select("query_id", F.explode("ids").alias("id"), "score")
         .filter(F.col("id") != F.col("query_id"))
         .withColumn("rank", F.row_number().over(ranked))
         .filter(F.col("rank") <= k)

@@ -310,3 +310,14 @@ def test_odd_rows_and_empty_tables(spark):
         kept = stage(spark, docs.withColumn("n_chars", F.length("text").cast("long")), "")
         assert len(kept.columns) == len(docs.columns) + 1 and 0 < kept.count() <= len(ODD)
     assert hashlib.sha256(b"").hexdigest() == hashlib.sha256(repeats.remove_repeats(docs).filter("id = 1").first().kept).hexdigest()
+
+
+def test_vector_search_without_rows_and_beside_other_columns(spark):
+    rows = [(n, [float(n % 7), 1.0, float(n % 3)], "made up", n) for n in range(30)] + [(30, None, "", 0), (None, [1.0, 1.0, 1.0], "", 0)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, shard string, place long")
+    found = vector_graph.nearest_by_product(table, table.filter("vec_id = 6 OR vec_id = 30"), k=40).orderBy("rank").collect()
+    want = sorted((-sum(a * b for a, b in zip(rows[6][1], r[1])), r[0]) for r in rows[:30] if r[0] != 6)
+    # All 21 different vectors are found, with up to 41 ids each, so every row is.
+    assert [(-r.score, r.id) for r in found] == want
+    for vectors, queries in ((table.limit(0), table), (table, table.limit(0)), (table.limit(0), table.limit(0))):
+        assert vector_graph.nearest_by_product(vectors, queries).isEmpty()
