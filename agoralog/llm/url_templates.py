@@ -41,50 +41,62 @@ def longest_rule(host: Column, path: Column, rules: tuple[UrlRule, ...]) -> Colu
     )
 
 
-def path_templates(
-    urls: DataFrame, depth: int = 3, variable_share: float = 0.05, least: int = 5, alike_z: float = 1.96
-) -> DataFrame:
+def path_templates(urls: DataFrame, least: int = 5, alike_z: float = 1.96) -> DataFrame:
     """``(host, path, template, n, labelled, blocked)`` for distinct ``(host, path, n, labelled, blocked)`` rows.
 
     The tree grows from each host's root, one path segment a level. A segment
-    stays as it is if it is common below its parent (``variable_share`` of the
-    visits and at least ``least``) and its share of blocked addresses differs
-    from its siblings' by more than ``alike_z`` standard errors, or if only one
-    of the two has labels at all. All other branches, variable or statistically
-    alike, merge into one wildcard.
-    Segments below ``depth`` share their ancestor's template.
+    stays as it is if it is common below its parent (at least ``least`` visits,
+    and no fewer than its siblings have on average) and its share of blocked
+    addresses differs from its siblings' by more than ``alike_z`` standard
+    errors, or if only one of the two has labels at all. All other branches,
+    variable or statistically alike, merge into one wildcard.
+
+    Levels are added until no template has more than ``least`` visits below it,
+    for then none can split. Segments below that share their ancestor's template.
     """
     urls = urls.withColumn("template", F.lit("")).withColumn("segments", F.split(F.substring("path", 2, 1 << 30), "/"))
-    for level in range(depth):
-        segment = F.get("segments", F.lit(level))
-        urls = urls.withColumn("segment", segment)
-        branch = ["host", "template", "segment"]
-        sums = [F.sum(c).alias(c) for c in ("n", "labelled", "blocked")]
-        branches = urls.filter(F.col("segment").isNotNull()).groupBy(*branch).agg(*sums)
-        parents = branches.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("n", "labelled", "blocked")])
-        others = F.col("all_labelled") - F.col("labelled")
-        share = F.try_divide("all_blocked", "all_labelled")
-        error = F.sqrt(share * (1 - share) * (F.try_divide(F.lit(1), "labelled") + F.try_divide(F.lit(1), others)))
-        gap = F.abs(F.try_divide("blocked", "labelled") - F.try_divide(F.col("all_blocked") - F.col("blocked"), others))
-        kept = branches.join(parents, ["host", "template"]).filter(
-            (F.col("n") >= F.greatest(F.lit(least), variable_share * F.col("all_n")))
-            & (F.coalesce(gap > alike_z * error, F.lit(False)) | ((F.col("labelled") > 0) != (others > 0)))
-            & (F.col("n") < F.col("all_n"))
-        )
-        urls = urls.join(kept.select(*branch, F.lit(True).alias("kept")), branch, "left").select(
-            "host",
-            "path",
-            "segments",
-            "n",
-            "labelled",
-            "blocked",
-            F.when(F.col("segment").isNull(), F.col("template"))
-            .otherwise(F.concat("template", F.lit("/"), F.when(F.col("kept"), F.col("segment")).otherwise("*")))
-            .alias("template"),
-        )
+    level = 0
+    while _can_split(urls, level, least):
+        urls = staged(_next_level(urls, level, least, alike_z), "templates")
+        level += 1
     return urls.drop("segments")
 
 
+def _can_split(urls: DataFrame, level: int, least: int) -> bool:
+    below = urls.filter(F.get("segments", F.lit(level)).isNotNull()).groupBy("host", "template").agg(F.sum("n").alias("n"))
+    return not below.filter(F.col("n") > least).isEmpty()
+
+
+def _next_level(urls: DataFrame, level: int, least: int, alike_z: float) -> DataFrame:
+    """Every template grown by one segment or wildcard, where the path has one more."""
+    urls = urls.withColumn("segment", F.get("segments", F.lit(level)))
+    branch = ["host", "template", "segment"]
+    sums = [F.sum(c).alias(c) for c in ("n", "labelled", "blocked")]
+    branches = urls.filter(F.col("segment").isNotNull()).groupBy(*branch).agg(*sums)
+    parents = branches.groupBy("host", "template").agg(
+        F.avg("n").alias("usual_n"), *[F.sum(c).alias(f"all_{c}") for c in ("n", "labelled", "blocked")]
+    )
+    others = F.col("all_labelled") - F.col("labelled")
+    share = F.try_divide("all_blocked", "all_labelled")
+    error = F.sqrt(share * (1 - share) * (F.try_divide(F.lit(1), "labelled") + F.try_divide(F.lit(1), others)))
+    gap = F.abs(F.try_divide("blocked", "labelled") - F.try_divide(F.col("all_blocked") - F.col("blocked"), others))
+    kept = branches.join(parents, ["host", "template"]).filter(
+        (F.col("n") >= F.greatest(F.lit(least), "usual_n"))
+        & (F.coalesce(gap > alike_z * error, F.lit(False)) | ((F.col("labelled") > 0) != (others > 0)))
+        & (F.col("n") < F.col("all_n"))
+    )
+    grown = F.concat("template", F.lit("/"), F.when(F.col("kept"), F.col("segment")).otherwise("*"))
+    return urls.join(kept.select(*branch, F.lit(True).alias("kept")), branch, "left").select(
+        "host",
+        "path",
+        "segments",
+        "n",
+        "labelled",
+        "blocked",
+        F.when(F.col("segment").isNull(), F.col("template")).otherwise(grown).alias("template"),
+    )
+
+
 def judge_urls(
     pages: DataFrame,
     rules: tuple[UrlRule, ...],
@@ -111,7 +123,7 @@ def judge_urls(
         F.count("fit").alias("labelled"),
         F.count_if(F.col("fit.verdict") == "block").alias("blocked"),
     )
-    urls = staged(path_templates(staged(urls, "urls")), "templates")
+    urls = path_templates(staged(urls, "urls"))
     total = urls.agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")).first()
     overall = total.blocked / total.labelled if total.labelled else 0.0
     hosts = urls.groupBy("host").agg(

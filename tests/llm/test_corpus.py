@@ -321,3 +321,22 @@ def test_vector_search_without_rows_and_beside_other_columns(spark):
     assert [(-r.score, r.id) for r in found] == want
     for vectors, queries in ((table.limit(0), table), (table, table.limit(0)), (table.limit(0), table.limit(0))):
         assert vector_graph.nearest_by_product(vectors, queries).isEmpty()
+
+
+def test_templates_reach_any_depth_and_any_number_of_branches(spark):
+    """Made-up addresses that differ in verdict at their fifth segment only, and a node with forty common branches."""
+    rules = (url_templates.UrlRule("block", "deep.test", "/a/b/c/d/bad/1"), url_templates.UrlRule("allow", "deep.test", "/a/b/c/d/good/"))
+    urls = [f"http://deep.test/a/b/c/d/{part}/{number}{i}" for part in ("bad", "good") for number in (1, 2) for i in range(100)]
+    wide = [url_templates.UrlRule("block" if n % 2 else "allow", "wide.test", f"/s{n}/1") for n in range(40)]
+    urls += [f"http://wide.test/s{n}/{number}{i}" for n in range(40) for number in (1, 2) for i in range(60 if number == 1 else 5)]
+    pages = spark.createDataFrame(list(enumerate([*urls, "http://deep.test/" + "x/" * 3000])), "page_id long, url string")
+    found = url_templates.judge_urls(pages, (*rules, *wide)).collect()
+    assert len(found) == len(urls) + 1
+    for row in found:
+        first = row.path.split("/")[1]
+        if row.host == "wide.test":
+            assert row.template == f"/{first}/*" and row.verdict == ("block" if int(first[1:]) % 2 else "allow")
+        elif first == "a":
+            assert row.template.split("/")[5] == row.path.split("/")[5] and row.verdict == ("block" if "/bad/" in row.path else "allow")
+        else:
+            assert row.verdict == "allow"
