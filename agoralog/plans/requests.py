@@ -102,7 +102,7 @@ def read_reports(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], REPORTS)
     done = spark.read.schema(COMPLETED).parquet(f"{root}/_completed").select("run_id")
     reports = spark.read.parquet(f"{root}/reports")
-    return reports.join(F.broadcast(done), "run_id", "left_semi").select("run_id", *DAILY_METRIC_COLUMNS)
+    return reports.join(done, "run_id", "left_semi").select("run_id", *DAILY_METRIC_COLUMNS)
 
 
 def scheduled_runs(requests: DataFrame) -> DataFrame:
@@ -118,15 +118,14 @@ def restate_late_days(logs: DataFrame, requests: DataFrame) -> DataFrame:
     """Reported days whose inputs (the day and the day before) gained rows after the scheduled run.
 
     ``run_at`` is the earliest scheduled run for exactly that day. Each log
-    row feeds its own day and the next; the scheduled-run table has one row
-    per calendar day, so joining it is a broadcast of a table bounded by the
-    calendar, not by the data.
+    row feeds its own day and the next. The scheduled-run table has one row
+    per calendar day, so Spark will normally find it small enough to broadcast.
     """
     runs = scheduled_runs(requests)
     fed = logs.filter(F.col("log_time").isNotNull()).select(
         F.explode(F.array(F.to_date("log_time"), F.date_add(F.to_date("log_time"), 1))).alias("day"), "loaded_at"
     )
-    late = fed.join(F.broadcast(runs), "day", "inner").filter(F.col("loaded_at") > F.col("run_at"))
+    late = fed.join(runs, "day", "inner").filter(F.col("loaded_at") > F.col("run_at"))
     return late.groupBy("day", "run_at").agg(F.count(F.lit(1)).alias("late_rows")).filter(F.col("late_rows") > 0)
 
 
