@@ -10,8 +10,8 @@ from agoralog import from_folder
 from agoralog.operators import generate, quality
 from agoralog.plans import generation
 from agoralog.plans.periods import observed_period
-from agoralog.schemas import LOG_COLUMNS
-from agoralog.session import work_area
+from agoralog.schemas import LOG_COLUMNS, LOGS
+from agoralog.session import FREE_SHUFFLES, work_area
 from agoralog.sources.tables import forum_tables
 
 END = dt.date(2026, 6, 30)
@@ -108,3 +108,13 @@ def test_generation_job_loads_a_valid_store(spark, tmp_path):
     start = END - dt.timedelta(days=4)
     misses = quality.check_quotas(logs, loaded.users, start, END).filter(F.col("check_name") != "message_split")
     assert misses.count() == 0
+
+
+def test_run_generation_keeps_each_event_once(spark, tmp_path):
+    """The folder of generated data holds one copy of the log, and the session's settings are as before."""
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    generation.run_generation(spark, str(tmp_path / "store"), n_users=20, end=END, days=2)
+    kept = [str(p) for p in (tmp_path / "store" / "_generated").iterdir() if p.name != "users"]
+    events = spark.read.schema(LOGS).parquet(*kept)
+    assert events.count() == events.distinct().count() > 0
+    assert spark.conf.get(FREE_SHUFFLES, None) == before
