@@ -118,3 +118,10 @@ def test_run_generation_keeps_each_event_once(spark, tmp_path):
     events = spark.read.schema(LOGS).parquet(*kept)
     assert events.count() == events.distinct().count() > 0
     assert spark.conf.get(FREE_SHUFFLES, None) == before
+
+
+def test_generate_events_shuffles_accounts_only(spark):
+    """Days and events are unfolded after the accounts are spread, so that neither is shuffled."""
+    events = generate.generate_events(generate.generate_users(spark, 20), END, 2)
+    plan = events._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.rindex("Generate ") < plan.index("Exchange")
