@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from agoralog.schemas import LOGS
 from agoralog.sources.files import data_files, move_files, path_exists, subfolders
-from agoralog.sources.store import read_store
+from agoralog.sources.store import STORE_SCHEMA, read_store
 
 PARTITION = "log_month="
 # Readers of the store skip folders that start with an underscore.
@@ -44,11 +44,14 @@ def compact_log_store(spark: SparkSession, store: str, file_mb: float = 128) ->
     before = _month_files(spark, store)
     least = int(file_mb * 2**20)
     run = f"{store}/{WORK}/{uuid.uuid4().hex}"
-    replaced = []
-    for month, files in before.items():
-        if _mergeable(list(files.values()), least):
+    chosen = {month: files for month, files in before.items() if _mergeable(list(files.values()), least)}
+    small = {month: files for month, files in chosen.items() if sum(files.values()) < least}
+    if small:
+        _merge_small(spark, store, [f"{store}/{month}/{name}" for month, files in small.items() for name in files], run)
+    for month, files in chosen.items():
+        if month not in small:
             _rewrite(spark, [f"{store}/{month}/{name}" for name in files], f"{run}/new", month, sum(files.values()), least)
-            replaced += [(month, name) for name in files]
+    replaced = [(month, name) for month, files in chosen.items() for name in files]
     if replaced:
         spark.createDataFrame(replaced, "month string, file string").coalesce(1).write.parquet(f"{run}/list")
         finish_compactions(spark, store)
@@ -59,6 +62,18 @@ def compact_log_store(spark: SparkSession, store: str, file_mb: float = 128) ->
     return events.join(files, "log_month").select("log_month", "events", "files_before", "files_after")
 
 
+def _merge_small(spark: SparkSession, store: str, paths: list[str], run: str) -> None:
+    """Write the rows of some files to one file for each of their months, in order of time.
+
+    All months share one pass: events with a wrong clock open hundreds of months that hold a few rows each.
+    """
+    rows = spark.read.schema(STORE_SCHEMA).option("basePath", store).parquet(*paths)
+    ordered = rows.repartition("log_month").sortWithinPartitions("log_month", "log_time")
+    ordered.write.partitionBy("log_month").parquet(f"{run}/merged")
+    for month in subfolders(spark, f"{run}/merged"):
+        move_files(spark, f"{run}/merged/{month}", f"{run}/new/{month}")
+
+
 def _rewrite(spark: SparkSession, paths: list[str], target: str, month: str, size: int, least: int) -> None:
     """Write the rows of some files in order of time to as many files as their size asks for.
 

@@ -169,3 +169,21 @@ def test_compaction_survives_a_stop_at_any_move(spark, tmp_path, monkeypatch, st
     compaction.compact_log_store(spark, root)
     stored, want = store.read_store(spark, root).drop("log_month"), logs.unionByName(late)
     assert stored.exceptAll(want).isEmpty() and want.exceptAll(stored).isEmpty()
+
+
+def test_compaction_takes_as_many_jobs_for_many_small_months(spark, tmp_path):
+    def jobs(months):
+        root = str(tmp_path / f"store-{months}")
+        rows = [(user, f"{month:02d}-10 0{user}:00:00", "view_topic", "success") for user in (1, 2) for month in range(1, months + 1)]
+        logs = log_rows(spark, rows)
+        for user in (1, 2):
+            store.write_logs_partitioned(logs.filter(F.col("user_id") == uid(user)).coalesce(1), root)
+        spark.sparkContext.setJobGroup(root, "compaction")
+        try:
+            compacted = compaction.compact_log_store(spark, root)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert [(r.events, r.files_after) for r in compacted.collect()] == [(2, 1)] * months
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(root))
+
+    assert jobs(2) == jobs(9) > 0
